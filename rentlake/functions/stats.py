@@ -59,3 +59,9 @@ def interpolated_percentile(c: Column, p: float) -> Column:
 def sample_stddev(c: Column) -> Column:
     """Sample standard deviation as decimal(24,6); NULL for one value."""
     return F.stddev_samp(c).cast("decimal(24,6)")
+
+
+def lower_median(column: str) -> Column:
+    """The lower median of a column: the value at zero-based position
+    floor((n - 1) / 2) in ascending order (exact, from value counts)."""
+    return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{column}`)")

@@ -100,9 +100,18 @@ def rank_desc(metric: str, *partition: str) -> Column:
     return F.rank().over(w).cast("bigint")
 
 
+def suburb_rows(silver: DataFrame) -> DataFrame:
+    """Silver rows that feed the suburb summary."""
+    return valid_listings(silver).where(F.col("has_valid_locality"))
+
+
 def suburb_summary(silver: DataFrame) -> DataFrame:
     """One row per (locality, state) of valid listings; NULL state is a group."""
-    rows = valid_listings(silver).where(F.col("has_valid_locality"))
+    return rank_suburbs(suburb_aggregates(suburb_rows(silver)))
+
+
+def suburb_aggregates(rows: DataFrame) -> DataFrame:
+    """The suburb summary without its rank column."""
     agg = rows.groupBy("locality", "state").agg(
         *rent_statistics(),
         round_half_up(sample_stddev(rent()), 2).alias("stddev_weekly_rent"),
@@ -139,10 +148,14 @@ def suburb_summary(silver: DataFrame) -> DataFrame:
         "pct_luxury",
         "market_signal",
         "last_ingested_at",
-        rank_desc("avg_weekly_rent", "state").alias("rent_rank_in_state"),
     )
 
 
+def rank_suburbs(agg: DataFrame) -> DataFrame:
+    """Add each suburb's rank by mean rent within its state."""
+    return agg.withColumn("rent_rank_in_state", rank_desc("avg_weekly_rent", "state"))
+
+
 def property_type_summary(silver: DataFrame) -> DataFrame:
     """One row per (property_type, state) of valid listings with a type."""
     rows = valid_listings(silver).where(F.col("property_type").isNotNull())

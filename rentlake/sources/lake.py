@@ -133,6 +133,18 @@ class Lake:
         df.write.mode("overwrite").parquet(self.path(layer, table))
         return self.read(layer, table)
 
+    def replace(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Replace a table with a result that may itself read the table.
+
+        Spark will not overwrite a path it is reading, so the result is
+        first written to a staging table beside it, then copied over the
+        target; the staging copy is kept as the previous run's snapshot.
+        """
+        staging = f"{table}__staging"
+        df.write.mode("overwrite").parquet(self.path(layer, staging))
+        self.read(layer, staging).write.mode("overwrite").parquet(self.path(layer, table))
+        return self.read(layer, table)
+
 
 def export_jdbc(
     df: DataFrame,
