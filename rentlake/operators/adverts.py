@@ -86,8 +86,9 @@ def price_history(seen: DataFrame) -> DataFrame:
     same whitespace-stripped text (NULL equal to NULL) form one version."""
     w = Window.partitionBy("listingId").orderBy(*ORDER)
     text = strip_whitespace(F.col("price_display"))
+    first = F.row_number().over(w) == F.lit(1)
     marked = seen.select("listingId", *ORDER, text.alias("price_text")).withColumn(
-        "starts", F.coalesce(~F.col("price_text").eqNullSafe(F.lag("price_text").over(w)), F.lit(True))
+        "starts", first | ~F.col("price_text").eqNullSafe(F.lag("price_text").over(w))
     )
     numbered = marked.withColumn("version", F.sum(F.col("starts").cast("int")).over(w))
     versions = numbered.where("starts").select("listingId", "version", "price_text", F.col("snapshot_date").alias("valid_from"))
