@@ -443,7 +443,7 @@ GROUP BY 1, 2"""
 
 DAYS_ON_MARKET_BY_STATE = "WITH " + SIGHTINGS + f"""
 , adverts AS (SELECT listingId, min(snapshot_date) AS first_seen, max(snapshot_date) AS last_seen,
-                     arg_max(state, (snapshot_date, delivered_at, drop_id, line_no)) AS last_state
+                     arg_max({{'state': state}}, (snapshot_date, delivered_at, drop_id, line_no)).state AS last_state
               FROM sightings GROUP BY listingId)
 SELECT {clean_state_sql('last_state', tokens=False)} AS state, count(*) AS adverts,
        CAST(quantile_disc(last_seen - first_seen, 0.5) AS INTEGER) AS median_days,

@@ -95,8 +95,8 @@ def load_spec(column_map: DataFrame, rules: DataFrame, dataset: str, **options)
     """Build the spec of ``dataset`` from the configuration tables.
 
     Repeated configuration rows are copies and count once.  Columns follow
-    their configured position; rules keep the table's order, which is the
-    order their warnings are joined in.
+    their configured position; rules are ordered by name, which is the order
+    their warnings are joined in.
     """
     cols = (
         column_map.where(F.col("dataset") == dataset)
@@ -105,12 +105,16 @@ def load_spec(column_map: DataFrame, rules: DataFrame, dataset: str, **options)
         .orderBy("position")
         .collect()
     )
-    # Rules keep the table's own order (a single small file, read in order).
-    rule_rows = _first_occurrences(
-        rules.where(F.col("dataset") == dataset)
-        .select("rule", "column_name", "check_type", "threshold", "action")
-        .collect(),
-        ["rule"],
+    # The rules table carries no order column, so rules run (and their
+    # warnings join) in rule-name order, whatever the table's row order.
+    rule_rows = sorted(
+        _first_occurrences(
+            rules.where(F.col("dataset") == dataset)
+            .select("rule", "column_name", "check_type", "threshold", "action")
+            .collect(),
+            ["rule"],
+        ),
+        key=lambda r: r.rule,
     )
     return DatasetSpec(
         name=dataset,
