@@ -54,9 +54,17 @@ MARKUP_PATTERN = "<[^>]*>"
 _WORD_START_SPLIT = r"(?<=[^\p{L}\p{Nd}])"
 
 
+# Longest null token in bytes; longer cells skip the token lookup.
+_MAX_TOKEN_BYTES = max(len(t.encode("utf-8")) for t in NULL_TOKENS)
+
+
 def null_if_token(c: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
-    """NULL when the cell equals one of ``tokens`` exactly, else the cell."""
-    return F.when(~c.isin(*tokens), c)
+    """NULL when the cell equals one of ``tokens`` exactly, else the cell.
+
+    The byte length (constant time) is tested first, so long cells such as
+    advert descriptions are never hashed for the lookup."""
+    longest = _MAX_TOKEN_BYTES if tokens is NULL_TOKENS else max(len(t.encode("utf-8")) for t in tokens)
+    return F.when((F.octet_length(c) > F.lit(longest)) | ~c.isin(*tokens), c)
 
 
 def strip_whitespace(c: Column, chars: str = PYTHON_WHITESPACE) -> Column:
@@ -69,8 +77,9 @@ def strip_markup(c: Column) -> Column:
 
     No space is inserted, entities are not decoded and script bodies stay,
     so '<p>a</p><p>b</p>' gives 'ab'.  A '<' without a later '>' stays.
+    Cells without '<' skip the regular expression.
     """
-    return F.regexp_replace(c, MARKUP_PATTERN, "")
+    return F.when(c.contains("<"), F.regexp_replace(c, MARKUP_PATTERN, "")).otherwise(c)
 
 
 def title_case_words(c: Column) -> Column:

@@ -43,7 +43,7 @@ class Feed:
 
     @property
     def lines(self) -> DataFrame:
-        return self.table(LINES)
+        return spread(self.table(LINES))
 
     @property
     def drops(self) -> DataFrame:
@@ -66,6 +66,22 @@ class Feed:
         return self.table(TESTS)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when its files yield fewer splits than
+    the cluster's default parallelism (a few large row groups).
+
+    Cleaning delivered text is CPU-bound, so idle cores cost more than one
+    round-robin exchange of a small input.  A large feed already splits into
+    many more partitions than cores, and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hash on the line keys: a retried task rebuilds the same partitions.
+        keys = [k for k in LINE_KEYS if k in df.columns]
+        return df.repartition(cores, *keys) if keys else df.repartition(cores)
+    return df
+
+
 def lines_with_files(lines: DataFrame, drops: DataFrame, *drop_cols: str) -> DataFrame:
     """Attach manifest columns (by default the file name) to every line.
 
