@@ -107,7 +107,7 @@ def warnings_column(df_columns: list[str], rules) -> Column:
 
 def bronze_rows(
     lines: DataFrame,
-    drops: DataFrame,
+    drops: DataFrame | None,
     spec: DatasetSpec,
     run_id: str,
     loaded_at: datetime | str,
@@ -118,10 +118,14 @@ def bronze_rows(
     ``_pipeline_run_id`` and ``_dq_warnings``.
 
     ``keep`` names extra line or manifest columns (``drop_id``, ``line_no``,
-    ``snapshot_date`` ...) to carry after the Bronze columns.
+    ``snapshot_date`` ...) to carry after the Bronze columns.  With
+    ``drops=None`` the lines already carry their file's ``file_name``.
     """
-    manifest_cols = tuple(c for c in keep if c in drops.columns and c not in ("drop_id",))
-    joined = lines_with_files(lines, drops, "file_name", *manifest_cols)
+    if drops is None:
+        joined = lines
+    else:
+        manifest_cols = tuple(c for c in keep if c in drops.columns and c not in ("drop_id", *lines.columns))
+        joined = lines_with_files(lines, drops, "file_name", *manifest_cols)
     carried = tuple(dict.fromkeys(("file_name", *keep)))
     mapped, _ = map_columns(joined, spec, keep=carried)
     cleaned = mapped.select(
