@@ -524,7 +524,20 @@ GOLD_INCREMENTAL_REFRESH = (
     + ")"
 )
 
+ADVERT_CLUSTERS = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT id, key FROM (
+    SELECT listingId AS id, 'u:' || split_part(url, '?', 1) AS key FROM rental_listings WHERE url IS NOT NULL
+    UNION ALL
+    SELECT listingId, 'd:' || description FROM rental_listings WHERE length(description) >= 200)),
+pairs AS (SELECT DISTINCT a.id AS a, b.id AS b FROM links a JOIN links b ON a.key = b.key),
+reach(a, b) AS (SELECT a, b FROM pairs UNION SELECT r.a, p.b FROM reach r JOIN pairs p ON r.b = p.a),
+nodes AS (SELECT DISTINCT listingId AS id FROM rental_listings)
+SELECT n.id AS listingId, coalesce(min(r.b), n.id) AS cluster_id, greatest(count(DISTINCT r.b), 1) AS cluster_size
+FROM nodes n LEFT JOIN reach r ON r.a = n.id GROUP BY n.id"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "advert_clusters": ADVERT_CLUSTERS,
     "bronze_ingest": BRONZE_INGEST,
     "silver_listings": SILVER_LISTINGS,
     "state_rent_ranking": STATE_RENT_RANKING,
