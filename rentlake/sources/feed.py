@@ -91,7 +91,9 @@ def lines_with_files(lines: DataFrame, drops: DataFrame, *drop_cols: str) -> Dat
     Lines whose file is missing from the manifest are kept with NULLs.
     """
     cols = drop_cols or ("file_name",)
-    manifest = drops.select("drop_id", *cols)
+    # drop_id is unique in the manifest; stating it lets Catalyst remove the
+    # join entirely from plans that never use the manifest's columns.
+    manifest = drops.select("drop_id", *cols).dropDuplicates(["drop_id"])
     return lines.join(manifest, on="drop_id", how="left")
 
 
