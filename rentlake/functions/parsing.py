@@ -3,7 +3,8 @@
 Each parser accepts only one clean shape and gives NULL for everything else,
 so a bad cell never aborts a job.  Values that pass the shape test but still
 cannot be represented (an 11-digit room count, 2026-02-30) also become NULL
-through ``try_cast``.
+through ``try_cast``, unless ``strict=True`` asks for the cast to fail the
+job instead, as a relational database would.
 """
 
 from __future__ import annotations
@@ -28,13 +29,17 @@ TIER_UNKNOWN = "Unknown"
 PRICE_TIERS: tuple[str, ...] = ("Budget", "Mid-Range", "Premium", "Luxury", "Unknown")
 
 
-def parse_price(text: Column) -> Column:
+def _cast(c: Column, to: str, strict: bool) -> Column:
+    return c.cast(to) if strict else c.try_cast(to)
+
+
+def parse_price(text: Column, strict: bool = False) -> Column:
     """Space-trimmed text of digits with optional '.digits' as decimal(18,4).
 
     '$550', '1,200', '-5', '.5', '5.' and '1e3' give NULL.
     """
     t = F.trim(text)
-    return F.when(t.rlike(PRICE_PATTERN), t.try_cast(RENT_TYPE))
+    return F.when(t.rlike(PRICE_PATTERN), _cast(t, RENT_TYPE, strict))
 
 
 def price_tier(rent: Column) -> Column:
@@ -50,19 +55,19 @@ def starts_with_digit(text: Column) -> Column:
     return F.coalesce(F.trim(text).rlike(r"\A[0-9]"), F.lit(False))
 
 
-def parse_count(text: Column) -> Column:
+def parse_count(text: Column, strict: bool = False) -> Column:
     """Room count: when the trimmed text starts with a digit, all of its digits
     joined and read as an integer ('3+' -> 3, '2-3' -> 23, '1.5' -> 15);
     otherwise NULL ('Studio', '', NULL)."""
     t = F.trim(text)
-    return F.when(t.rlike(r"\A[0-9]"), F.regexp_replace(t, "[^0-9]", "").try_cast("int"))
+    return F.when(t.rlike(r"\A[0-9]"), _cast(F.regexp_replace(t, "[^0-9]", ""), "int", strict))
 
 
-def parse_iso_date(text: Column) -> Column:
+def parse_iso_date(text: Column, strict: bool = False) -> Column:
     """The first ten characters as a date when the trimmed text starts
     YYYY-MM-DD; any time part is dropped; other formats give NULL."""
     t = F.trim(text)
-    return F.when(t.rlike(ISO_DATE_PREFIX), F.substring(t, 1, 10).try_cast("date"))
+    return F.when(t.rlike(ISO_DATE_PREFIX), _cast(F.substring(t, 1, 10), "date", strict))
 
 
 def amenity_items(text: Column) -> Column:

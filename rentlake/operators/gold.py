@@ -255,3 +255,13 @@ def state_rent_ranking(silver: DataFrame) -> DataFrame:
     return agg.select(
         "state", "avg_weekly_rent", "total_listings", rank_desc("avg_weekly_rent").alias("national_rent_rank")
     ).orderBy("national_rent_rank", "state")
+
+
+def ordered_report(summary: DataFrame, kind: str) -> DataFrame:
+    """A stored summary in report order: suburbs and states by mean rent,
+    highest first; property types by state, then mean rent.  NULL states
+    sort last, as they would in the analysts' database."""
+    if kind == "property_type":
+        return summary.orderBy(F.asc_nulls_last("state"), F.desc("avg_weekly_rent"), "property_type")
+    keys = ["locality", "state"] if kind == "suburb" else ["state"]
+    return summary.orderBy(F.desc("avg_weekly_rent"), *[F.asc_nulls_last(k) for k in keys])

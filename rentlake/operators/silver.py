@@ -61,9 +61,13 @@ def normalize_locality(c: Column) -> Column:
     return title_case_words(F.trim(c))
 
 
-def silver_rows(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Silver rows of Bronze rows; ``keep`` carries extra columns after them."""
-    rent = parse_price(F.col("price_display_raw"))
+def silver_rows(bronze: DataFrame, keep: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
+    """Silver rows of Bronze rows; ``keep`` carries extra columns after them.
+
+    With ``strict=True`` a value that has a valid shape but cannot be
+    represented (an 11-digit room count, 2026-02-30) fails the job instead of
+    becoming NULL."""
+    rent = parse_price(F.col("price_display_raw"), strict)
     typed = bronze.where(has_locality(F.col("locality"))).select(
         "_pipeline_run_id",
         "_ingested_at",
@@ -78,10 +82,10 @@ def silver_rows(bronze: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         F.trim("amenities_raw").alias("amenities"),
         F.trim("description_raw").alias("description"),
         F.trim("source_url").alias("source_url"),
-        parse_count(F.col("bedrooms_raw")).alias("bedrooms"),
-        parse_count(F.col("bathrooms_raw")).alias("bathrooms"),
-        parse_count(F.col("parking_raw")).alias("parking_spaces"),
-        parse_iso_date(F.col("listed_date_raw")).alias("listed_date"),
+        parse_count(F.col("bedrooms_raw"), strict).alias("bedrooms"),
+        parse_count(F.col("bathrooms_raw"), strict).alias("bathrooms"),
+        parse_count(F.col("parking_raw"), strict).alias("parking_spaces"),
+        parse_iso_date(F.col("listed_date_raw"), strict).alias("listed_date"),
         has_locality(F.col("locality")).alias("has_valid_locality"),
         starts_with_digit(F.col("bedrooms_raw")).alias("has_valid_bedrooms"),
         *[F.col(k) for k in keep],

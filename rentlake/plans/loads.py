@@ -180,13 +180,10 @@ def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def data_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The declared data tests over Silver and the three Gold tables.
 
-    Silver is written once to the lake and read back, so the four tables
-    are derived from one pass over the feed."""
+    Silver is built from the feed in one pass, written once to the lake and
+    read back for the Gold tables and the tests."""
     feed = open_feed(spark, tables_dir)
-    lake = fresh_lake(spark, "data-tests")
-    bronze = bronze_frame(feed)
-    lake.materialize(bronze, BRONZE, "rental_listings")
-    stored = build_models(lake)
+    stored = build_models(fresh_lake(spark, "data-tests"), bronze=bronze_frame(feed))
     return quality.data_test_report(stored, feed.tests)
 
 

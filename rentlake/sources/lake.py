@@ -101,9 +101,12 @@ class Lake:
         it is normal after an append.
         """
         check_strategy(strategy)
-        self.ensure_table(df.schema, layer, table)
+        # An absent table is created by this write, shaped like the frame;
+        # an existing one keeps its definition and the frame is aligned to it.
+        existing = self.exists(layer, table)
         obs = Observation(f"load_{layer}_{table}")
-        aligned = self._align(df, layer, table).observe(obs, F.count(F.lit(1)).alias("rows"))
+        source = self._align(df, layer, table) if existing else df
+        aligned = source.observe(obs, F.count(F.lit(1)).alias("rows"))
         mode = "overwrite" if strategy == TRUNCATE_AND_INSERT else "append"
         aligned.write.mode(mode).parquet(self.path(layer, table))
         written = int(obs.get["rows"])

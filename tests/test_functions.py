@@ -118,3 +118,12 @@ def test_median_rounds_half_up(spark, values, expected):
     df = spark.createDataFrame([(v,) for v in values], "x decimal(18,4)")
     got = df.agg(round_half_up(interpolated_percentile(F.col("x"), 0.5), 2).alias("m")).first().m
     assert got == expected
+
+
+def test_strict_parsing_fails_on_unrepresentable_values(spark):
+    df = spark.createDataFrame([("99999999999",)], "v string")
+    with pytest.raises(Exception):
+        df.select(parse_count(F.col("v"), strict=True)).collect()
+    dates = spark.createDataFrame([("2026-02-30",)], "v string")
+    with pytest.raises(Exception):
+        dates.select(parse_iso_date(F.col("v"), strict=True)).collect()

@@ -101,3 +101,10 @@ def test_market_signal_bands(spark):
         "Low Demand",
         "Sparse Market",
     ]
+
+
+def test_ordered_report_puts_null_state_last(spark):
+    ordered = gold.ordered_report(gold.property_type_summary(silver_case(spark)), "property_type").collect()
+    assert [(r.property_type, r.state) for r in ordered] == [("house", "NSW"), ("unit", "NSW"), ("house", None)]
+    states = gold.ordered_report(gold.state_summary(silver_case(spark)), "state").collect()
+    assert [r.state for r in states] == ["NSW", "VIC"]
