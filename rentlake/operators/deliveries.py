@@ -206,3 +206,26 @@ def listing_date_coverage(lines: DataFrame, drops: DataFrame) -> DataFrame:
         lower_median("age").cast("int").alias("median_age_days"),
     )
 
+
+
+def agency_data_quality(bronze: DataFrame) -> DataFrame:
+    """Data quality by sending agency: how many of each agency's lines lose
+    their price, locality, bedroom count or listing date to parsing, and the
+    share of complete lines (as for files).  Agencies are keyed by their
+    trimmed, lower-cased name; lines without an agency are left out."""
+    named = bronze.where(F.col("agency_name").isNotNull() & (F.trim("agency_name") != F.lit("")))
+    price_ok = parse_price(F.col("price_display_raw")).isNotNull()
+    locality_ok = has_locality(F.col("locality"))
+    bedrooms_ok = starts_with_digit(F.col("bedrooms_raw"))
+    date_text = F.trim("listed_date_raw")
+    date_bad = date_text.isNotNull() & (date_text != F.lit("")) & ~F.coalesce(date_text.rlike(ISO_DATE_PREFIX), F.lit(False))
+    complete = price_ok & F.col("property_type").isNotNull() & locality_ok & has_locality(F.col("state")) & bedrooms_ok
+    agg = named.groupBy(F.lower(F.trim("agency_name")).alias("agency_key")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(~price_ok).alias("bad_price_rows"),
+        F.count_if(~locality_ok).alias("no_locality_rows"),
+        F.count_if(~bedrooms_ok).alias("bad_bedroom_rows"),
+        F.count_if(date_bad).alias("bad_date_rows"),
+        F.count_if(F.coalesce(complete, F.lit(False))).alias("complete_rows"),
+    )
+    return agg.withColumn("complete_pct", (F.col("complete_rows") * F.lit(100.0) / F.col("rows")).cast("double"))

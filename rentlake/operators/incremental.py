@@ -26,17 +26,27 @@ def _null_safe_semi(left: DataFrame, keys: DataFrame, cols: tuple[str, ...], how
     return left.join(renamed, cond, how)
 
 
-def refresh_suburb_summary(previous: DataFrame, silver: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The suburb summary after ``arrived`` Silver rows were appended.
+def refresh_touched_states(previous: DataFrame, silver: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Summary rows of every state that received new rows, after ``arrived``
+    Silver rows were appended.
 
     ``previous`` is the stored summary before the append and ``silver`` all
-    Silver rows after it.
+    Silver rows after it.  Touched suburbs are re-aggregated from all their
+    rows; untouched suburbs of touched states are carried over; the touched
+    states are re-ranked.  Rows of other states are not returned, since
+    they do not change.
     """
     touched = suburb_rows(arrived).select(*KEYS).distinct()
     touched_states = touched.select("state").distinct()
     recomputed = suburb_aggregates(_null_safe_semi(suburb_rows(silver), touched, KEYS, "left_semi"))
     carried = _null_safe_semi(previous, touched, KEYS, "left_anti").drop("rent_rank_in_state")
     in_touched_states = _null_safe_semi(carried.unionByName(recomputed), touched_states, ("state",), "left_semi")
-    reranked = rank_suburbs(in_touched_states)
+    return rank_suburbs(in_touched_states).select(*previous.columns)
+
+
+def refresh_suburb_summary(previous: DataFrame, silver: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The whole suburb summary after the append: untouched states as they
+    were, touched states refreshed."""
+    touched_states = suburb_rows(arrived).select("state").distinct()
     untouched = _null_safe_semi(previous, touched_states, ("state",), "left_anti")
-    return untouched.unionByName(reranked.select(*previous.columns))
+    return untouched.unionByName(refresh_touched_states(previous, silver, arrived))

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rentlake.functions.parsing import amenity_items
-from rentlake.functions.stats import exact_mean, exact_pct, interpolated_percentile, round_half_up
+from rentlake.functions.stats import exact_mean, exact_pct, interpolated_percentile, lower_median, round_half_up
 
 RENT = "weekly_rent"
 
@@ -331,3 +331,18 @@ def rolling_median_rent(silver_dated: DataFrame, days: int = 28) -> DataFrame:
         F.sum("n").cast("bigint").alias("window_rows"),
         round_half_up(F.percentile(rent(), F.lit(0.5), F.col("n")).cast("decimal(24,6)"), 2).alias("median_weekly_rent"),
     )
+
+
+def listing_age_by_state(silver_dated: DataFrame) -> DataFrame:
+    """How long adverts had been listed when they were seen: per state, the
+    lines with a parsed listing date, the lower median and maximum age in
+    days at the file's snapshot day, and the lines dated after it."""
+    dated = silver_dated.where(F.col("listed_date").isNotNull()).select(
+        "state", F.datediff("snapshot_date", "listed_date").alias("age_days")
+    )
+    return dated.groupBy("state").agg(
+        F.count(F.lit(1)).alias("dated_rows"),
+        lower_median("age_days").cast("int").alias("median_age_days"),
+        F.max("age_days").cast("int").alias("max_age_days"),
+        F.count_if(F.col("age_days") < 0).alias("future_dated_rows"),
+    )

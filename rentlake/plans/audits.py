@@ -128,3 +128,8 @@ def listing_date_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listing-date parse coverage and range per delivered file."""
     feed = open_feed(spark, tables_dir)
     return deliveries.listing_date_coverage(feed.lines, feed.drops)
+
+
+def agency_data_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data quality of each sending agency's lines."""
+    return deliveries.agency_data_quality(bronze_frame(open_feed(spark, tables_dir)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rentlake.operators import quality
 from rentlake.operators.bronze import bronze_columns, load_bronze, timestamp_literal
-from rentlake.operators.incremental import refresh_suburb_summary
+from rentlake.operators.incremental import refresh_touched_states
 from rentlake.operators.silver import silver_rows
 from rentlake.operators.gold import suburb_summary
 from rentlake.plans.common import (
@@ -28,7 +28,7 @@ from rentlake.plans.common import (
     open_feed,
 )
 from rentlake.plans.medallion import GOLD_TABLES, SILVER_TABLE, build_models
-from rentlake.session import fresh_lake
+from rentlake.session import ensure_checkpoint_dir, fresh_lake
 from rentlake.sources.feed import Feed
 from rentlake.sources.lake import BRONZE, GOLD, SILVER, Lake, UnknownLoadStrategy
 from rentlake.spec import APPEND, TRUNCATE_AND_INSERT
@@ -187,27 +187,38 @@ def data_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.data_test_report(stored, feed.tests)
 
 
+SUBURB_TABLE = "gold_suburb_summary"
+
+
 def gold_incremental_refresh(spark: SparkSession, tables_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Build the suburb summary from files up to ``cutoff``, then append the
-    later files and refresh only the affected suburbs and states."""
+    later files and refresh only the affected suburbs and states.
+
+    The summary is stored partitioned by state.  The refresh recomputes the
+    touched suburbs, re-ranks the touched states, checkpoints that result
+    (cutting its lineage to the table it read) and replaces only those
+    states' partitions; every other state's files are left untouched."""
     feed = open_feed(spark, tables_dir)
     spec = feed_spec(feed)
     lake = fresh_lake(spark, "incremental")
+    ensure_checkpoint_dir(spark)
     early = feed.drops.where(F.col("snapshot_date") <= F.lit(cutoff)).select("drop_id")
     late = feed.drops.where(~(F.col("snapshot_date") <= F.lit(cutoff))).select("drop_id")
 
     batch1 = bronze_frame(feed, spec, lines=feed.lines.join(early, "drop_id", "left_semi"))
     lake.materialize(batch1, BRONZE, spec.bronze_table)
     silver = lake.materialize(silver_rows(lake.read(BRONZE, spec.bronze_table)), SILVER, SILVER_TABLE)
-    lake.materialize(suburb_summary(silver), GOLD, "gold_suburb_summary")
+    first = suburb_summary(silver)
+    schema = first.schema
+    lake.replace_partitions(first, GOLD, SUBURB_TABLE, "state")
 
     batch2 = bronze_frame(feed, spec, lines=feed.lines.join(late, "drop_id", "left_semi"))
     batch2.write.mode("append").parquet(lake.path(BRONZE, spec.bronze_table))
     arrived = silver_rows(batch2)
     arrived.write.mode("append").parquet(lake.path(SILVER, SILVER_TABLE))
-    previous = lake.read(GOLD, "gold_suburb_summary")
-    refreshed = refresh_suburb_summary(previous, lake.read(SILVER, SILVER_TABLE), arrived)
-    stored = lake.replace(refreshed, GOLD, "gold_suburb_summary")
-    return stored.select(
+    previous = lake.read(GOLD, SUBURB_TABLE, schema)
+    touched = refresh_touched_states(previous, lake.read(SILVER, SILVER_TABLE), arrived).checkpoint()
+    lake.replace_partitions(touched, GOLD, SUBURB_TABLE, "state")
+    return lake.read(GOLD, SUBURB_TABLE, schema).select(
         "locality", "state", "total_listings", "avg_weekly_rent", "median_weekly_rent", "market_signal", "rent_rank_in_state"
     )

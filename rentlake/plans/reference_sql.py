@@ -536,7 +536,31 @@ nodes AS (SELECT DISTINCT listingId AS id FROM rental_listings)
 SELECT n.id AS listingId, coalesce(min(r.b), n.id) AS cluster_id, greatest(count(DISTINCT r.b), 1) AS cluster_size
 FROM nodes n LEFT JOIN reach r ON r.a = n.id GROUP BY n.id"""
 
+AGENCY_DATA_QUALITY = WITH_BRONZE + f"""
+SELECT lower(trim(agency_name, ' ')) AS agency_key, count(*) AS rows,
+       count(*) FILTER (WHERE {price_parse('price_display_raw')} IS NULL) AS bad_price_rows,
+       count(*) FILTER (WHERE NOT coalesce(trim(locality, ' ') <> '', false)) AS no_locality_rows,
+       count(*) FILTER (WHERE NOT coalesce(regexp_matches(trim(bedrooms_raw, ' '), '^[0-9]'), false)) AS bad_bedroom_rows,
+       count(*) FILTER (WHERE trim(listed_date_raw, ' ') <> ''
+                        AND NOT regexp_matches(trim(listed_date_raw, ' '), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')) AS bad_date_rows,
+       count(*) FILTER (WHERE coalesce({price_parse('price_display_raw')} IS NOT NULL AND property_type IS NOT NULL
+                        AND trim(locality, ' ') <> '' AND trim(state, ' ') <> ''
+                        AND regexp_matches(trim(bedrooms_raw, ' '), '^[0-9]'), false)) AS complete_rows,
+       CAST(count(*) FILTER (WHERE coalesce({price_parse('price_display_raw')} IS NOT NULL AND property_type IS NOT NULL
+                        AND trim(locality, ' ') <> '' AND trim(state, ' ') <> ''
+                        AND regexp_matches(trim(bedrooms_raw, ' '), '^[0-9]'), false)) * 100.0 / count(*) AS DOUBLE) AS complete_pct
+FROM bronze WHERE agency_name IS NOT NULL AND trim(agency_name, ' ') <> ''
+GROUP BY 1"""
+
+LISTING_AGE_BY_STATE = WITH_SILVER_DATED + """
+SELECT state, count(*) AS dated_rows, CAST(quantile_disc(snapshot_date - listed_date, 0.5) AS INTEGER) AS median_age_days,
+       CAST(max(snapshot_date - listed_date) AS INTEGER) AS max_age_days,
+       count(*) FILTER (WHERE snapshot_date - listed_date < 0) AS future_dated_rows
+FROM silver WHERE listed_date IS NOT NULL GROUP BY state"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "agency_data_quality": AGENCY_DATA_QUALITY,
+    "listing_age_by_state": LISTING_AGE_BY_STATE,
     "advert_clusters": ADVERT_CLUSTERS,
     "bronze_ingest": BRONZE_INGEST,
     "silver_listings": SILVER_LISTINGS,

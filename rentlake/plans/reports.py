@@ -97,3 +97,8 @@ def monthly_suburb_rents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rolling_median_rent_28d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each state's median rent over a trailing 28-day window of snapshots."""
     return market.rolling_median_rent(_silver(spark, tables_dir, keep=("snapshot_date",)), days=28)
+
+
+def listing_age_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long adverts had been listed at their snapshot, per state."""
+    return market.listing_age_by_state(_silver(spark, tables_dir, keep=("snapshot_date",)))

@@ -122,9 +122,14 @@ class Lake:
 
     def replace_partitions(self, df: DataFrame, layer: str, table: str, partition_col: str) -> None:
         """Write ``df`` partitioned by ``partition_col``, replacing only the
-        partitions that ``df`` contains and leaving every other one alone."""
+        partitions that ``df`` contains and leaving every other one alone.
+
+        Rows are rebalanced on the partition column first, so each task
+        writes few partitions, and adaptive execution splits a partition
+        value that holds a large share of the rows across several tasks."""
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", partition_col)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
             .parquet(self.path(layer, table))
