@@ -2,21 +2,23 @@
 
 A sighting is a delivered line; sightings are ordered by their file's
 snapshot day, its arrival time, the file id and the line number.  A line
-written twice in the same file is one sighting.  Per-advert windows are
-bounded by the number of files an advert appears in; per-advert aggregates
+written twice in the same file is one sighting.  Per-advert aggregates
 (first and latest sighting, counts) use partial aggregation of ordered
-structs, so a re-listed advert never gathers its rows in one place.
+structs, and sequences of sightings (price versions and changes) use a
+range-partitioned neighbour scan, so no advert gathers its rows in one
+task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.functions.parsing import PRICE_PATTERN, RENT_TYPE
 from rentlake.functions.stats import lower_median
 from rentlake.functions.text import strip_whitespace
 from rentlake.operators.profiling import clean_state
+from rentlake.operators.sequences import with_neighbours
 
 ORDER = ("snapshot_date", "delivered_at", "drop_id", "line_no")
 CLOSED_AFTER_DAYS = 7
@@ -83,22 +85,22 @@ def current_adverts(state: DataFrame) -> DataFrame:
 
 def price_history(seen: DataFrame) -> DataFrame:
     """Versions of each advert's price text: consecutive sightings with the
-    same whitespace-stripped text (NULL equal to NULL) form one version."""
-    w = Window.partitionBy("listingId").orderBy(*ORDER)
-    text = strip_whitespace(F.col("price_display"))
-    first = F.row_number().over(w) == F.lit(1)
-    marked = seen.select("listingId", *ORDER, text.alias("price_text")).withColumn(
-        "starts", first | ~F.col("price_text").eqNullSafe(F.lag("price_text").over(w))
+    same whitespace-stripped text (NULL equal to NULL) form one version.
+
+    Neighbouring sightings come from a range-partitioned scan, not a window
+    per advert, so an advert with very many sightings is spread over tasks."""
+    texts = seen.select("listingId", *ORDER, strip_whitespace(F.col("price_display")).alias("price_text"))
+    paired = with_neighbours(texts, "listingId", list(ORDER), ["price_text"])
+    starts = paired.where(~F.col("has_prev") | ~F.col("price_text").eqNullSafe(F.col("prev_price_text")))
+    versions = with_neighbours(
+        starts.select("listingId", *ORDER, "price_text"), "listingId", list(ORDER), ["snapshot_date"]
     )
-    numbered = marked.withColumn("version", F.sum(F.col("starts").cast("int")).over(w))
-    versions = numbered.where("starts").select("listingId", "version", "price_text", F.col("snapshot_date").alias("valid_from"))
-    vw = Window.partitionBy("listingId").orderBy("version")
     return versions.select(
         "listingId",
         "price_text",
-        "valid_from",
-        F.lead("valid_from").over(vw).alias("valid_to"),
-        F.lead("version").over(vw).isNull().alias("is_current"),
+        F.col("snapshot_date").alias("valid_from"),
+        F.col("next_snapshot_date").alias("valid_to"),
+        (~F.col("has_next")).alias("is_current"),
     )
 
 
@@ -107,15 +109,14 @@ def price_changes(seen: DataFrame) -> DataFrame:
     priced = seen.select("listingId", *ORDER, parsed_price(F.col("price_display")).alias("price")).where(
         F.col("price").isNotNull()
     )
-    w = Window.partitionBy("listingId").orderBy(*ORDER)
-    paired = priced.select(
+    paired = with_neighbours(priced, "listingId", list(ORDER), ["snapshot_date", "price"])
+    return paired.where(F.col("has_prev") & (F.col("prev_price") != F.col("price"))).select(
         "listingId",
-        F.lag("snapshot_date").over(w).alias("from_date"),
+        F.col("prev_snapshot_date").alias("from_date"),
         F.col("snapshot_date").alias("to_date"),
-        F.lag("price").over(w).alias("from_price"),
+        F.col("prev_price").alias("from_price"),
         F.col("price").alias("to_price"),
     )
-    return paired.where(F.col("from_price").isNotNull() & (F.col("from_price") != F.col("to_price")))
 
 
 def days_on_market(seen: DataFrame, drops: DataFrame, closed_after_days: int = CLOSED_AFTER_DAYS) -> DataFrame:
