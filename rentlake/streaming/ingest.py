@@ -95,19 +95,29 @@ FIRST_SIGHTING_SCHEMA = (
 SEEN_SCHEMA = "seen boolean"
 
 
+ARRIVAL_ORDER = ["delivered_at", "drop_id", "line_no"]
+
+
 def _first_of_advert(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an advert's earliest line of this micro-batch unless it was seen."""
+    """Emit an advert's earliest line of this micro-batch unless it was seen.
+
+    The group's rows arrive in chunks; only the earliest row so far is kept,
+    so memory stays constant however many lines an advert has."""
     if state.exists:
         for _ in frames:
             pass
         return
-    parts = [f for f in frames if len(f)]
-    if not parts:
+    best = None
+    for frame in frames:
+        if not len(frame):
+            continue
+        head = frame.sort_values(ARRIVAL_ORDER, kind="stable").head(1)
+        if best is None or tuple(head[ARRIVAL_ORDER].iloc[0]) < tuple(best[ARRIVAL_ORDER].iloc[0]):
+            best = head
+    if best is None:
         return
-    rows = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
-    first = rows.sort_values(["delivered_at", "drop_id", "line_no"], kind="stable").head(1)
     state.update((True,))
-    yield first.rename(columns={"delivered_at": "first_delivered_at"})[
+    yield best.rename(columns={"delivered_at": "first_delivered_at"})[
         ["listingId", "drop_id", "line_no", "price_display", "url", "first_delivered_at"]
     ]
 
