@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlake.functions.parsing import PRICE_PATTERN, parse_count, parse_price, starts_with_digit
+from rentlake.functions.parsing import parse_count, parse_price, starts_with_digit
 from rentlake.functions.text import NULL_TOKENS, null_if_token, strip_markup, strip_whitespace, title_case_words
 from rentlake.operators.silver import has_locality, normalize_property_type, normalize_state
 from rentlake.spec import DatasetSpec
@@ -192,7 +192,6 @@ def clean_state(raw, tokens_as_null: bool = True):
 
 
 __all__ = [
-    "PRICE_PATTERN",
     "cells",
     "clean_state",
     "column_mapping",

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rentlake.spec import APPEND, LOAD_STRATEGIES, TRUNCATE_AND_INSERT
+from rentlake.spec import LOAD_STRATEGIES, TRUNCATE_AND_INSERT
 
 log = logging.getLogger(__name__)
 

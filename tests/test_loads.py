@@ -90,3 +90,21 @@ def test_partition_reload_replaces_one_day(spark, feed, data_dir):
     by_day = out.groupBy((F.col("snapshot_date") == F.lit(day)).alias("reloaded"), "_pipeline_run_id").count().collect()
     assert {(r.reloaded, r._pipeline_run_id) for r in by_day} == {(True, "run-0002"), (False, "run-0001")}
     assert out.count() == feed.lines.join(feed.drops.select("drop_id"), "drop_id").count()
+
+
+def test_refresh_stops_before_any_write_when_a_gate_fails(spark, data_dir, tmp_path):
+    from rentlake.plans.loads import refresh
+    from rentlake.sources.feed import Feed
+
+    # A feed folder whose listing table keeps only 50 of the sf0.001 lines.
+    source = os.path.join(data_dir, "sf0.001")
+    small = tmp_path / "feed"
+    for name in ("listing_drops", "ingest_runs", "dataset_columns", "quality_rules", "data_tests"):
+        spark.read.parquet(os.path.join(source, f"{name}.parquet")).write.parquet(str(small / f"{name}.parquet"))
+    spark.read.parquet(os.path.join(source, "rental_listings.parquet")).orderBy("drop_id", "line_no").limit(50).write.parquet(
+        str(small / "rental_listings.parquet")
+    )
+    lake = Lake(spark, str(tmp_path / "lake"))
+    with pytest.raises(IngestGateError):
+        refresh(Feed(spark, str(small)), lake)
+    assert not os.path.exists(tmp_path / "lake")
