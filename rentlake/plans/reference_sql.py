@@ -558,7 +558,67 @@ SELECT state, count(*) AS dated_rows, CAST(quantile_disc(snapshot_date - listed_
        count(*) FILTER (WHERE snapshot_date - listed_date < 0) AS future_dated_rows
 FROM silver WHERE listed_date IS NOT NULL GROUP BY state"""
 
+BRONZE_TEXT_COLUMNS = ", ".join(t for _, t in MAPPED)
+
+QUALITY_RULE_FLAGS = WITH_BRONZE + f"""
+, per_column AS (
+  SELECT column_name, count(*) FILTER (WHERE value IS NULL) AS nulls,
+         count(*) FILTER (WHERE value IS NULL OR trim(value, {WS}) = '') AS empties
+  FROM (SELECT {BRONZE_TEXT_COLUMNS} FROM bronze)
+       UNPIVOT INCLUDE NULLS (value FOR column_name IN ({BRONZE_TEXT_COLUMNS}))
+  GROUP BY column_name),
+rules AS (SELECT DISTINCT rule, column_name, check_type, threshold FROM quality_rules WHERE dataset = 'rental_listings')
+SELECT r.rule, r.check_type,
+       CASE WHEN r.check_type IN ('not_null', 'not_empty_string') AND c.column_name IS NOT NULL THEN 'checked'
+            WHEN r.check_type = 'min_row_count' THEN 'checked' ELSE 'skipped' END AS status,
+       CASE WHEN r.check_type = 'not_null' THEN c.nulls WHEN r.check_type = 'not_empty_string' THEN c.empties END AS flagged_rows,
+       CASE WHEN r.check_type IN ('not_null', 'not_empty_string') AND c.column_name IS NOT NULL THEN true
+            WHEN r.check_type = 'min_row_count' THEN (SELECT count(*) FROM bronze) >= coalesce(r.threshold, 100) END AS passed
+FROM rules r LEFT JOIN per_column c ON r.column_name = c.column_name"""
+
+
+def _model_cells(model: str, body: str, columns: list[str]) -> str:
+    cols = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in columns)
+    names = ", ".join(columns)
+    return (
+        f"SELECT '{model}' AS model, column_name, value FROM (SELECT {cols} FROM ({body})) "
+        f"UNPIVOT INCLUDE NULLS (value FOR column_name IN ({names}))"
+    )
+
+
+SILVER_TESTED = ["_pipeline_run_id", "_ingested_at", "price_tier", "property_type", "locality", "has_valid_price", "has_valid_locality"]
+SUBURB_TESTED = ["locality", "state", "total_listings", "avg_weekly_rent", "market_signal", "rent_rank_in_state"]
+PROPERTY_TESTED = ["property_type", "state"]
+STATE_TESTED = ["state", "total_listings", "national_rent_rank", "pct_of_national_market"]
+
+DATA_TEST_REPORT = WITH_SILVER + f"""
+, cells AS (
+  {_model_cells('stg_rentals', 'SELECT * FROM silver', SILVER_TESTED)}
+  UNION ALL {_model_cells('gold_suburb_summary', GOLD_SUBURB_SUMMARY[len(WITH_SILVER):], SUBURB_TESTED)}
+  UNION ALL {_model_cells('gold_property_type', GOLD_PROPERTY_TYPE[len(WITH_SILVER):], PROPERTY_TESTED)}
+  UNION ALL {_model_cells('gold_state_summary', GOLD_STATE_SUMMARY[len(WITH_SILVER):], STATE_TESTED)}),
+nulls AS (SELECT model, column_name, count(*) FILTER (WHERE value IS NULL) AS n FROM cells GROUP BY 1, 2),
+dupes AS (SELECT model, column_name, count(*) AS n FROM (
+            SELECT model, column_name, value FROM cells WHERE value IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) > 1)
+          GROUP BY 1, 2),
+tests AS (SELECT * FROM data_tests),
+failures AS (
+  SELECT t.test_name,
+         CASE t.test_type
+           WHEN 'not_null' THEN (SELECT n FROM nulls x WHERE x.model = t.model AND x.column_name = t.column_name)
+           WHEN 'unique' THEN coalesce((SELECT n FROM dupes x WHERE x.model = t.model AND x.column_name = t.column_name), 0)
+           WHEN 'accepted_values' THEN (SELECT count(DISTINCT value) FROM cells x
+                                        WHERE x.model = t.model AND x.column_name = t.column_name AND x.value IS NOT NULL
+                                          AND NOT list_contains(t.accepted_values, x.value))
+         END AS failures
+  FROM tests t)
+SELECT t.test_name, t.model, t.column_name, t.test_type, CAST(f.failures AS BIGINT) AS failures,
+       CASE WHEN f.failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM tests t JOIN failures f ON t.test_name = f.test_name"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "quality_rule_flags": QUALITY_RULE_FLAGS,
+    "data_test_report": DATA_TEST_REPORT,
     "agency_data_quality": AGENCY_DATA_QUALITY,
     "listing_age_by_state": LISTING_AGE_BY_STATE,
     "advert_clusters": ADVERT_CLUSTERS,
