@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from rentlake.operators import adverts
 from rentlake.plans.common import open_feed
+from rentlake.session import ensure_checkpoint_dir, fresh_lake
+from rentlake.sources.lake import GOLD, Lake
 
 
 def _seen(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
@@ -13,9 +16,45 @@ def _seen(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
     return adverts.sightings(feed.lines, feed.drops, *cols)
 
 
-def advert_current_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current-adverts table: the newest sighting of every advert wins."""
-    return adverts.current_adverts(adverts.advert_state(_seen(spark, tables_dir, "price_display")))
+STATE_TABLE = "advert_state"
+LEDGER_TABLE = "advert_merged_files"
+ARRIVAL_WAVES = 3
+
+
+def merge_arrivals(feed, lake: Lake, drop_ids: DataFrame) -> DataFrame:
+    """Merge the sightings of the files in ``drop_ids`` into the stored
+    advert state, skipping files the ledger shows as merged already, then
+    record them in the ledger.  Safe to re-run after a stop: a file is
+    merged once."""
+    spark = lake.spark
+    ensure_checkpoint_dir(spark)
+    if lake.exists(GOLD, LEDGER_TABLE):
+        drop_ids = drop_ids.join(lake.read(GOLD, LEDGER_TABLE), "drop_id", "left_anti")
+    fresh = adverts.sightings(feed.lines.join(drop_ids, "drop_id", "left_semi"), feed.drops, "price_display")
+    if lake.exists(GOLD, STATE_TABLE):
+        merged = adverts.merge_state(lake.read(GOLD, STATE_TABLE), fresh)
+    else:
+        merged = adverts.advert_state(fresh)
+    # Cut the lineage to the stored state before replacing it.
+    merged = merged.checkpoint()
+    merged.write.mode("overwrite").parquet(lake.path(GOLD, STATE_TABLE))
+    drop_ids.select("drop_id").write.mode("append").parquet(lake.path(GOLD, LEDGER_TABLE))
+    return lake.read(GOLD, STATE_TABLE)
+
+
+def advert_current_upsert(spark: SparkSession, tables_dir: str, waves: int = ARRIVAL_WAVES) -> DataFrame:
+    """Current-adverts table: the newest sighting of every advert wins.
+
+    Files are merged into the stored table in ``waves`` groups in order of
+    arrival, as successive runs would merge them."""
+    feed = open_feed(spark, tables_dir)
+    lake = fresh_lake(spark, "current-adverts")
+    order = Window.orderBy("delivered_at", "drop_id")
+    arrivals = feed.drops.select("drop_id", F.ntile(waves).over(order).alias("wave")).checkpoint()
+    state = None
+    for wave in range(1, waves + 1):
+        state = merge_arrivals(feed, lake, arrivals.where(F.col("wave") == wave).select("drop_id"))
+    return adverts.current_adverts(state)
 
 
 def advert_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:

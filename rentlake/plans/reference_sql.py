@@ -502,7 +502,7 @@ BRONZE_UPSERT_REJECTED = BRONZE_INGEST
 BRONZE_RESUME_AFTER_STOP = WITH_BRONZE.replace(
     "FROM rental_listings l LEFT JOIN listing_drops d ON l.drop_id = d.drop_id",
     "FROM rental_listings l LEFT JOIN listing_drops d ON l.drop_id = d.drop_id "
-    "WHERE l.drop_id NOT IN (SELECT drop_id FROM ingest_runs WHERE status = 'success')",
+    "WHERE d.drop_id IS NOT NULL AND l.drop_id NOT IN (SELECT drop_id FROM ingest_runs WHERE status = 'success')",
 ) + f"SELECT {BRONZE_COLS} FROM bronze"
 
 LOAD_RECONCILE = WITH_BRONZE + """
