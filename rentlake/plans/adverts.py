@@ -23,23 +23,34 @@ ARRIVAL_WAVES = 3
 
 def merge_arrivals(feed, lake: Lake, drop_ids: DataFrame) -> DataFrame:
     """Merge the sightings of the files in ``drop_ids`` into the stored
-    advert state, skipping files the ledger shows as merged already, then
-    record them in the ledger.  Safe to re-run after a stop: a file is
-    merged once."""
+    advert state and return the new state.
+
+    The state is versioned: batch ``k`` is a partition holding the whole
+    state after the k-th merge, and the ledger records ``(drop_id, batch)``
+    for every merged file.  The current state is the newest batch the
+    ledger confirms.  A merge writes batch ``k+1`` first and appends its
+    ledger rows last, so a run stopped between the two leaves an
+    unconfirmed partition that the next run simply rewrites: files already
+    in the ledger are skipped and no file is ever merged twice."""
     spark = lake.spark
     ensure_checkpoint_dir(spark)
+    state_path, ledger_path = lake.path(GOLD, STATE_TABLE), lake.path(GOLD, LEDGER_TABLE)
+    current, batch = None, 0
     if lake.exists(GOLD, LEDGER_TABLE):
-        drop_ids = drop_ids.join(lake.read(GOLD, LEDGER_TABLE), "drop_id", "left_anti")
+        ledger = lake.read(GOLD, LEDGER_TABLE)
+        batch = ledger.agg(F.max("batch")).first()[0] or 0
+        drop_ids = drop_ids.join(ledger.select("drop_id"), "drop_id", "left_anti")
+        if batch:
+            current = spark.read.parquet(state_path).where(F.col("batch") == F.lit(batch)).drop("batch")
     fresh = adverts.sightings(feed.lines.join(drop_ids, "drop_id", "left_semi"), feed.drops, "price_display")
-    if lake.exists(GOLD, STATE_TABLE):
-        merged = adverts.merge_state(lake.read(GOLD, STATE_TABLE), fresh)
-    else:
-        merged = adverts.advert_state(fresh)
-    # Cut the lineage to the stored state before replacing it.
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").parquet(lake.path(GOLD, STATE_TABLE))
-    drop_ids.select("drop_id").write.mode("append").parquet(lake.path(GOLD, LEDGER_TABLE))
-    return lake.read(GOLD, STATE_TABLE)
+    merged = adverts.merge_state(current, fresh) if current is not None else adverts.advert_state(fresh)
+    nxt = batch + 1
+    # Cut the lineage to the stored state before writing the next version.
+    merged.checkpoint().withColumn("batch", F.lit(nxt)).write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy("batch").parquet(state_path)
+    drop_ids.select("drop_id", F.lit(nxt).alias("batch")).write.mode("append").parquet(ledger_path)
+    return spark.read.parquet(state_path).where(F.col("batch") == F.lit(nxt)).drop("batch")
 
 
 def advert_current_upsert(spark: SparkSession, tables_dir: str, waves: int = ARRIVAL_WAVES) -> DataFrame:

@@ -37,3 +37,17 @@ def test_merge_order_and_resume(spark, data_dir, tmp_path):
     state = merge_arrivals(feed, lake, frame(first))
     assert bag(state) == one_shot
     assert state.agg(F.sum("sightings")).first()[0] == seen.count()
+
+
+def test_stop_before_ledger_write_is_redone(spark, data_dir, tmp_path):
+    feed = open_feed(spark, os.path.join(data_dir, "odd"))
+    one_shot = bag(adverts.advert_state(adverts.sightings(feed.lines, feed.drops, "price_display")))
+    ids = [r.drop_id for r in feed.drops.select("drop_id").collect()]
+    lake = Lake(spark, str(tmp_path / f"lake-{uuid.uuid4().hex}"))
+    everything = spark.createDataFrame([(v,) for v in ids], "drop_id bigint")
+    merge_arrivals(feed, lake, everything.limit(1))
+    # Simulate a stop after the state of batch 2 was written but before its ledger rows.
+    unconfirmed = adverts.advert_state(adverts.sightings(feed.lines, feed.drops, "price_display")).withColumn("batch", F.lit(2))
+    unconfirmed.write.mode("append").partitionBy("batch").parquet(lake.path("gold", "advert_state"))
+    state = merge_arrivals(feed, lake, everything)
+    assert bag(state) == one_shot
