@@ -12,12 +12,11 @@ from rentlake.functions.stats import lower_median
 from rentlake.functions.text import strip_whitespace
 from rentlake.functions.parsing import parse_price, starts_with_digit
 from rentlake.operators.silver import has_locality
+from rentlake.session import ensure_checkpoint_dir
 
 LATE_AFTER_HOURS = 48
 MICROS_PER_HOUR = 3_600_000_000.0
 MICROS_PER_DAY = 86_400_000_000
-# Range partitions for the distributed running maximum over arrivals.
-SCAN_PARTITIONS = 64
 
 
 def hours_after_snapshot(delivered_at: Column, snapshot_date: Column) -> Column:
@@ -52,7 +51,28 @@ def manifest_reconcile(drops: DataFrame, lines: DataFrame, runs: DataFrame) -> D
     )
 
 
-def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str, partitions: int = SCAN_PARTITIONS) -> DataFrame:
+def shuffle_partitions(df: DataFrame) -> int:
+    """The session's shuffle partition count, the sizing knob for range scans."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def arrival_waves(drops: DataFrame, waves: int) -> DataFrame:
+    """``drop_id`` and ``wave`` (1..waves): files split into ``waves`` groups of
+    roughly equal count in order of arrival.  Cut points come from one
+    approximate-quantile aggregate, so no task sees the whole manifest."""
+    t = F.unix_micros("delivered_at")
+    if waves <= 1:
+        return drops.select("drop_id", F.lit(1).alias("wave"))
+    cuts = drops.agg(F.percentile_approx(t, [i / waves for i in range(1, waves)], 10_000).alias("cuts"))
+    wave = F.lit(1)
+    for i in range(waves - 1):
+        wave = wave + (t > F.col("cuts")[i]).cast("int")
+    return drops.join(F.broadcast(cuts.withColumn("k", F.lit(1))), F.lit(1) == F.col("k")).select(
+        "drop_id", wave.alias("wave")
+    )
+
+
+def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str, partitions: int | None = None) -> DataFrame:
     """Add ``out``: the greatest ``value_col`` over rows whose ``order_col`` is
     strictly smaller (NULL if none).
 
@@ -63,7 +83,11 @@ def running_max_before(df: DataFrame, order_col: str, value_col: str, out: str,
     more than one range partition.
     """
     key = F.unix_micros(F.col(order_col)) if dict(df.dtypes)[order_col].startswith("timestamp") else F.col(order_col)
-    ranged = df.withColumn("_k", key).repartitionByRange(partitions, "_k").withColumn("_p", F.spark_partition_id())
+    partitions = partitions or shuffle_partitions(df)
+    # Materialised once: the range partitioner samples its bounds on every
+    # run, and both consumers below must see the same partitions.
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.withColumn("_k", key).repartitionByRange(partitions, "_k").withColumn("_p", F.spark_partition_id()).checkpoint()
     per_part = ranged.groupBy("_p").agg(F.max(value_col).alias("_pmax"))
     prefix = per_part.select(
         "_p", F.max("_pmax").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)).alias("_before")

@@ -15,11 +15,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_PARTITIONS = 64
+from rentlake.session import ensure_checkpoint_dir
 
 
-def _ranged(df: DataFrame, key: str, order: list[str], partitions: int) -> DataFrame:
-    return df.repartitionByRange(partitions, key, *order).withColumn("_p", F.spark_partition_id())
+def _ranged(df: DataFrame, key: str, order: list[str], partitions: int | None) -> DataFrame:
+    """Range-partition once and checkpoint: the partitioner samples its bounds
+    each time it runs, so both consumers (rows and partition edges) must read
+    the same materialised partitions."""
+    ensure_checkpoint_dir(df.sparkSession)
+    partitions = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(partitions, key, *order).withColumn("_p", F.spark_partition_id()).checkpoint()
 
 
 def _edge_struct(key: str, order: list[str], values: list[str]) -> Column:
@@ -33,12 +38,13 @@ def with_neighbours(
     values: list[str],
     prefix_prev: str = "prev_",
     prefix_next: str = "next_",
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add, for every value column ``v``, ``prev_v`` and ``next_v``: the value
     on the previous and next row of the same ``key`` in ``order`` (NULL at
     the ends), plus ``has_prev`` and ``has_next``.  Rows are unique in
-    ``(key, *order)``."""
+    ``(key, *order)``.  ``partitions`` defaults to the session's shuffle
+    partition count."""
     ranged = _ranged(df, key, order, partitions)
     local = Window.partitionBy("_p", key).orderBy(*order)
     marked = ranged.select(

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.operators import adverts
+from rentlake.operators.deliveries import arrival_waves
 from rentlake.plans.common import open_feed
 from rentlake.session import ensure_checkpoint_dir, fresh_lake
 from rentlake.sources.lake import GOLD, Lake
@@ -60,8 +61,7 @@ def advert_current_upsert(spark: SparkSession, tables_dir: str, waves: int = ARR
     arrival, as successive runs would merge them."""
     feed = open_feed(spark, tables_dir)
     lake = fresh_lake(spark, "current-adverts")
-    order = Window.orderBy("delivered_at", "drop_id")
-    arrivals = feed.drops.select("drop_id", F.ntile(waves).over(order).alias("wave")).checkpoint()
+    arrivals = arrival_waves(feed.drops, waves).checkpoint()
     state = None
     for wave in range(1, waves + 1):
         state = merge_arrivals(feed, lake, arrivals.where(F.col("wave") == wave).select("drop_id"))

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from rentlake.operators.sequences import with_neighbours
 
 
-def test_hot_key_spanning_partitions(spark):
+import pytest
+
+
+@pytest.mark.parametrize("partitions", [3, 8, 17])
+def test_hot_key_spanning_partitions(spark, partitions):
     # Made-up sequence: key 'hot' holds most rows, a few small keys around it.
     rows = [("hot", i, f"v{i % 7}") for i in range(3000)]
     rows += [(f"k{j}", i, None if i % 3 == 0 else f"w{i}") for j in range(20) for i in range(5)]
     df = spark.createDataFrame(rows, "key string, t int, v string")
-    got = with_neighbours(df, "key", ["t"], ["v"], partitions=8)
+    got = with_neighbours(df, "key", ["t"], ["v"], partitions=partitions)
     w = Window.partitionBy("key").orderBy("t")
     want = df.select(
         "key",
