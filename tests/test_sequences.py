@@ -3,15 +3,13 @@ also when one key spans many partitions."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rentlake.operators.sequences import with_neighbours
 
 
-import pytest
-
-
 @pytest.mark.parametrize("partitions", [3, 8, 17])
 def test_hot_key_spanning_partitions(spark, partitions):
     # Made-up sequence: key 'hot' holds most rows, a few small keys around it.
