@@ -16,7 +16,7 @@ from rentlake.operators import quality
 from rentlake.operators.bronze import bronze_columns, load_bronze, timestamp_literal
 from rentlake.operators.incremental import refresh_touched_states
 from rentlake.operators.silver import silver_rows
-from rentlake.operators.gold import suburb_summary
+from rentlake.operators.gold import property_type_summary, state_summary, suburb_summary
 from rentlake.plans.common import (
     DEFAULT_CUTOFF,
     DEFAULT_LOAD_TIME,
@@ -180,11 +180,19 @@ def medallion_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def data_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The declared data tests over Silver and the three Gold tables.
 
-    Silver is built from the feed in one pass, written once to the lake and
-    read back for the Gold tables and the tests."""
+    Silver is built from the feed in one pass and written once, since all
+    three Gold tables and its own tests read it; each Gold table is read by
+    its tests only, so it is computed inside the test aggregate, not stored."""
     feed = open_feed(spark, tables_dir)
-    stored = build_models(fresh_lake(spark, "data-tests"), bronze=bronze_frame(feed))
-    return quality.data_test_report(stored, feed.tests)
+    lake = fresh_lake(spark, "data-tests")
+    silver = lake.materialize(silver_rows(bronze_frame(feed)), SILVER, SILVER_TABLE)
+    models = {
+        SILVER_TABLE: silver,
+        "gold_suburb_summary": suburb_summary(silver),
+        "gold_property_type": property_type_summary(silver),
+        "gold_state_summary": state_summary(silver),
+    }
+    return quality.data_test_report(models, feed.tests)
 
 
 SUBURB_TABLE = "gold_suburb_summary"
