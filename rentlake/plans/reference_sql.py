@@ -616,7 +616,37 @@ SELECT t.test_name, t.model, t.column_name, t.test_type, CAST(f.failures AS BIGI
        CASE WHEN f.failures = 0 THEN 'pass' ELSE 'fail' END AS status
 FROM tests t JOIN failures f ON t.test_name = f.test_name"""
 
+BRONZE_SNAPSHOT_PARTITIONS = f"""
+WITH newest AS (SELECT max(snapshot_date) AS day FROM listing_drops),
+b1 AS ({warned(bronze_select(extra=', d.snapshot_date AS snapshot_date'))}),
+b2 AS ({warned(bronze_select(SECOND_RUN_ID, SECOND_LOAD_TIME, extra=', d.snapshot_date AS snapshot_date'))})
+SELECT {BRONZE_COLS}, snapshot_date FROM b1 WHERE snapshot_date <> (SELECT day FROM newest)
+UNION ALL
+SELECT {BRONZE_COLS}, snapshot_date FROM b2 WHERE snapshot_date = (SELECT day FROM newest)"""
+
+TRIMMED_MEAN_RENT_BY_STATE = WITH_SILVER.replace("WITH bronze AS", "WITH RECURSIVE bronze AS", 1) + """
+, v AS (SELECT state, CAST(weekly_rent AS DOUBLE) AS r FROM silver WHERE has_valid_price),
+steps AS (
+  SELECT state, -1e300 AS lo, 1e300 AS hi, 0 AS iterations, false AS done FROM v GROUP BY state
+  UNION ALL
+  SELECT s.state,
+         CASE WHEN g.n < 3 OR x.dropped = 0 THEN s.lo ELSE greatest(s.lo, g.m - 3 * g.sd) END,
+         CASE WHEN g.n < 3 OR x.dropped = 0 THEN s.hi ELSE least(s.hi, g.m + 3 * g.sd) END,
+         s.iterations + CASE WHEN g.n < 3 OR x.dropped = 0 THEN 0 ELSE 1 END,
+         g.n < 3 OR x.dropped = 0
+  FROM steps s,
+  LATERAL (SELECT count(*) AS n, avg(r) AS m, stddev_samp(r) AS sd
+           FROM v WHERE v.state IS NOT DISTINCT FROM s.state AND v.r BETWEEN s.lo AND s.hi) g,
+  LATERAL (SELECT count(*) AS dropped FROM v
+           WHERE v.state IS NOT DISTINCT FROM s.state AND v.r BETWEEN s.lo AND s.hi AND abs(v.r - g.m) > 3 * g.sd) x
+  WHERE NOT s.done)
+SELECT f.state, count(*) AS kept_rows, CAST(f.iterations AS INTEGER) AS iterations, avg(v.r) AS trimmed_mean
+FROM (SELECT * FROM steps WHERE done) f JOIN v ON v.state IS NOT DISTINCT FROM f.state AND v.r BETWEEN f.lo AND f.hi
+GROUP BY f.state, f.iterations"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "bronze_snapshot_partitions": BRONZE_SNAPSHOT_PARTITIONS,
+    "trimmed_mean_rent_by_state": TRIMMED_MEAN_RENT_BY_STATE,
     "quality_rule_flags": QUALITY_RULE_FLAGS,
     "data_test_report": DATA_TEST_REPORT,
     "agency_data_quality": AGENCY_DATA_QUALITY,

@@ -12,6 +12,7 @@ files behind.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -104,7 +105,7 @@ class Lake:
         # An absent table is created by this write, shaped like the frame;
         # an existing one keeps its definition and the frame is aligned to it.
         existing = self.exists(layer, table)
-        obs = Observation(f"load_{layer}_{table}")
+        obs = Observation(f"load_{layer}_{table}_{uuid.uuid4().hex}")
         source = self._align(df, layer, table) if existing else df
         aligned = source.observe(obs, F.count(F.lit(1)).alias("rows"))
         mode = "overwrite" if strategy == TRUNCATE_AND_INSERT else "append"
