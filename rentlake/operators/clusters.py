@@ -40,23 +40,37 @@ def spelling_key(c) -> "F.Column":
 
 
 MIN_FUZZY_LENGTH = 5
+# A spelling folds into another only if that one has at least this many
+# times its rows: typos are rare renderings of a common name.
+TYPO_FREQUENCY_RATIO = 2
+
+
+def word_initials(c) -> "F.Column":
+    """First letter of every word, lower-cased ('South Harrow Heights' -> 'shh')."""
+    return F.lower(F.regexp_replace(c, r"(?U)\b(\w)\w*|\W", "$1"))
 
 
 def locality_fuzzy_clusters(silver: DataFrame, min_length: int = MIN_FUZZY_LENGTH) -> DataFrame:
-    """Cluster suburb spellings within a state that are one edit apart (two
-    for names of ten characters or more), transitively, and name each
-    cluster by its most frequent spelling.
+    """Cluster misspelt suburb names within a state under their most frequent
+    spelling.
 
-    Candidate pairs come from a deletion neighbourhood: each reduced name
-    and every copy of it with one character deleted become join keys, so two
+    A typo here is one dropped or added character, or two swapped characters,
+    that keeps every word's first letter; the misspelt form must also be at
+    most half as common as the form it folds into.  Substitutions are not
+    treated as typos, since suburb names that differ by one letter
+    ('Harrowvale', 'Tarrowvale'; '-dale', '-vale') are usually different
+    suburbs.  Candidate pairs come from a deletion neighbourhood: each reduced
+    name and every copy of it with one character deleted are join keys, so
     names meet only if they share such a variant -- never all pairs of a
-    state.  Pairs are then confirmed by edit distance.
+    state.  Links point from the rarer spelling to the commoner one and are
+    closed transitively.
     """
     names = (
         silver.where(F.col("state").isNotNull() & F.col("locality").isNotNull())
         .groupBy("state", "locality")
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("reduced", spelling_key(F.col("locality")))
+        .withColumn("initials", word_initials(F.col("locality")))
         .withColumn("node", F.concat_ws("\u0001", "state", "locality"))
     )
     n = F.length("reduced")
@@ -67,19 +81,32 @@ def locality_fuzzy_clusters(silver: DataFrame, min_length: int = MIN_FUZZY_LENGT
         ),
     )
     variants = names.where(n >= min_length).select(
-        "state", "node", "reduced", F.explode(F.array_distinct(deletions)).alias("variant")
+        "state", "node", "reduced", "initials", "rows", F.explode(F.array_distinct(deletions)).alias("variant")
     )
     a, b = variants.alias("a"), variants.alias("b")
     pairs = (
         a.join(b, (F.col("a.state") == F.col("b.state")) & (F.col("a.variant") == F.col("b.variant")))
-        .where(F.col("a.node") < F.col("b.node"))
-        .select(F.col("a.node").alias("n1"), F.col("b.node").alias("n2"), F.col("a.reduced").alias("r1"), F.col("b.reduced").alias("r2"))
+        .where((F.col("a.node") != F.col("b.node")) & (F.col("a.initials") == F.col("b.initials")))
+        .where(F.col("b.rows") >= F.col("a.rows") * F.lit(TYPO_FREQUENCY_RATIO))
+        .select(
+            F.col("a.node").alias("rare"),
+            F.col("b.node").alias("common"),
+            F.col("a.reduced").alias("r1"),
+            F.col("b.reduced").alias("r2"),
+        )
         .distinct()
     )
-    limit = F.when(F.greatest(F.length("r1"), F.length("r2")) >= 10, F.lit(2)).otherwise(F.lit(1))
-    close = pairs.where(F.levenshtein("r1", "r2") <= limit)
-    links = close.select(F.col("n1").alias("id"), F.concat(F.lit("p:"), "n1", F.lit("|"), "n2").alias("key")).unionByName(
-        close.select(F.col("n2").alias("id"), F.concat(F.lit("p:"), "n1", F.lit("|"), "n2").alias("key"))
+    same_length = F.length("r1") == F.length("r2")
+    one_indel = (F.abs(F.length("r1") - F.length("r2")) == 1) & (F.levenshtein("r1", "r2") == 1)
+    swapped = (
+        same_length
+        & (F.levenshtein("r1", "r2") == 2)
+        & (F.array_sort(F.split("r1", "")) == F.array_sort(F.split("r2", "")))
+    )
+    typos = pairs.where(one_indel | swapped)
+    key = F.concat(F.lit("t:"), "rare", F.lit("|"), "common")
+    links = typos.select(F.col("rare").alias("id"), key.alias("key")).unionByName(
+        typos.select(F.col("common").alias("id"), key.alias("key"))
     )
     labels = connected_components(names.select(F.col("node").alias("id")), links)
     clustered = names.join(labels.withColumnRenamed("id", "node"), "node")

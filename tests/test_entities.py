@@ -42,11 +42,15 @@ def test_heavy_hitter_agencies_cover_two_percent(spark, data_dir):
 
 def test_fuzzy_clusters_fold_one_edit_spellings(spark):
     # Made-up suburb spellings: two typos of one name, one distinct name, another state.
-    rows = [("Marrowick", "NSW")] * 5 + [("Marowick", "NSW")] * 2 + [("Marrowik", "NSW")] + [("Dunmore", "NSW")] * 3
+    rows = [("Marrowick", "NSW")] * 5 + [("Marowick", "NSW")] * 2 + [("Marrowikc", "NSW")] + [("Dunmore", "NSW")] * 3
     rows += [("Marowick", "VIC")]
+    # Different suburbs one letter apart stay apart.
+    rows += [("Tarrowvale", "NSW")] * 9 + [("Harrowvale", "NSW")] + [("Tarrowdale", "NSW")]
     silver = spark.createDataFrame(rows, "locality string, state string")
     got = {(r.state, r.locality): r.canonical_locality for r in locality_fuzzy_clusters(silver).collect()}
     assert got[("NSW", "Marowick")] == "Marrowick"
-    assert got[("NSW", "Marrowik")] == "Marrowick"
+    assert got[("NSW", "Marrowikc")] == "Marrowick"
     assert got[("NSW", "Dunmore")] == "Dunmore"
     assert got[("VIC", "Marowick")] == "Marowick"
+    assert got[("NSW", "Harrowvale")] == "Harrowvale"
+    assert got[("NSW", "Tarrowdale")] == "Tarrowdale"
