@@ -49,3 +49,11 @@ def test_gold_pre_aggregates_and_skips_the_manifest(spark, data_dir):
     assert "partial_percentile" in plan and "partial_sum" in plan
     assert "Join" not in plan
     assert "EvalPython" not in plan
+
+
+def test_command_line_runs_a_job(spark, data_dir, tmp_path):
+    from rentlake.__main__ import main
+
+    out = str(tmp_path / "ranking")
+    main(["medallion.state_rent_ranking", os.path.join(data_dir, "sf0.001"), "--output", out])
+    assert spark.read.parquet(out).count() > 0
