@@ -127,7 +127,8 @@ def late_file_alerts(drops: DataFrame, late_after_hours: float = LATE_AFTER_HOUR
 def run_history_daily(runs: DataFrame) -> DataFrame:
     """Load attempts per UTC day: outcomes, lower-median duration, rows written."""
     status = F.col("status")
-    seconds = F.floor((F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1_000_000)).cast("bigint")
+    # Whole seconds, truncated toward zero.
+    seconds = ((F.unix_micros("finished_at") - F.unix_micros("started_at")) / F.lit(1_000_000)).cast("bigint")
     dated = runs.select(
         utc_day(F.col("started_at")).alias("day"),
         "status",
