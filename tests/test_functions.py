@@ -1,4 +1,6 @@
-"""Cell-level behaviour of the text, parsing and statistics expressions."""
+"""Cell-level behaviour of the text, parsing and statistics expressions.
+
+All cell values below are made up for the tests."""
 
 from __future__ import annotations
 

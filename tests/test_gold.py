@@ -14,6 +14,7 @@ SILVER_SCHEMA = (
 
 
 def silver_case(spark):
+    """Silver-shaped listings made up for these tests, with hand-worked results."""
     import datetime as dt
 
     t = dt.datetime(2026, 3, 1)
