@@ -123,3 +123,22 @@ def locality_fuzzy_clusters(silver: DataFrame, min_length: int = MIN_FUZZY_LENGT
         F.col("rows").cast("bigint"),
         F.col("cluster_rows").cast("bigint"),
     )
+
+
+def cross_posted_adverts(lines: DataFrame, drops: DataFrame) -> DataFrame:
+    """Advert clusters of two or more ids, with the agencies that posted
+    them: one row per cluster with its size, the number of distinct agencies
+    (trimmed, lower-cased names), and the first and last snapshot day on
+    which any of its adverts was seen."""
+    clusters = advert_clusters(lines).where(F.col("cluster_size") >= 2)
+    sightings = lines.select(
+        "listingId", "drop_id", F.lower(F.trim("agencyName")).alias("agency")
+    ).join(drops.select("drop_id", "snapshot_date"), "drop_id")
+    joined = sightings.join(clusters, "listingId")
+    agency = F.when(F.col("agency") != F.lit(""), F.col("agency"))
+    return joined.groupBy("cluster_id").agg(
+        F.max("cluster_size").alias("cluster_size"),
+        F.count_distinct(agency).alias("agencies"),
+        F.min("snapshot_date").alias("first_seen"),
+        F.max("snapshot_date").alias("last_seen"),
+    )

@@ -32,3 +32,9 @@ def heavy_hitter_agencies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def locality_fuzzy_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Misspelt suburb names within a state, clustered to a canonical name."""
     return clusters.locality_fuzzy_clusters(silver_frame(open_feed(spark, tables_dir)))
+
+
+def cross_posted_adverts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of advert ids for one property, with how many agencies posted them."""
+    feed = open_feed(spark, tables_dir)
+    return clusters.cross_posted_adverts(feed.lines, feed.drops)

@@ -644,7 +644,23 @@ SELECT f.state, count(*) AS kept_rows, CAST(f.iterations AS INTEGER) AS iteratio
 FROM (SELECT * FROM steps WHERE done) f JOIN v ON v.state IS NOT DISTINCT FROM f.state AND v.r BETWEEN f.lo AND f.hi
 GROUP BY f.state, f.iterations"""
 
+CROSS_POSTED_ADVERTS = ADVERT_CLUSTERS.replace(
+    "SELECT n.id AS listingId, coalesce(min(r.b), n.id) AS cluster_id, greatest(count(DISTINCT r.b), 1) AS cluster_size\n"
+    "FROM nodes n LEFT JOIN reach r ON r.a = n.id GROUP BY n.id",
+    """, clusters AS (
+  SELECT n.id AS listingId, coalesce(min(r.b), n.id) AS cluster_id, greatest(count(DISTINCT r.b), 1) AS cluster_size
+  FROM nodes n LEFT JOIN reach r ON r.a = n.id GROUP BY n.id)
+SELECT c.cluster_id, max(c.cluster_size) AS cluster_size,
+       count(DISTINCT CASE WHEN lower(trim(l.agencyName, ' ')) <> '' THEN lower(trim(l.agencyName, ' ')) END) AS agencies,
+       min(d.snapshot_date) AS first_seen, max(d.snapshot_date) AS last_seen
+FROM rental_listings l JOIN listing_drops d ON l.drop_id = d.drop_id
+JOIN clusters c ON c.listingId = l.listingId
+WHERE c.cluster_size >= 2
+GROUP BY c.cluster_id""",
+)
+
 REFERENCE_SQL: dict[str, str] = {
+    "cross_posted_adverts": CROSS_POSTED_ADVERTS,
     "bronze_snapshot_partitions": BRONZE_SNAPSHOT_PARTITIONS,
     "trimmed_mean_rent_by_state": TRIMMED_MEAN_RENT_BY_STATE,
     "quality_rule_flags": QUALITY_RULE_FLAGS,
