@@ -1,14 +1,11 @@
-"""Connected components over a bipartite graph of nodes and shared keys.
-
-Nodes (advert ids, suburb spellings ...) are linked when they share a key (a
-URL, a long description, a spelling variant).  Components are found by
-min-label propagation through the keys: every round, each key takes the
-least label of its nodes and each node the least label of its keys.  Both
-steps are grouped minima, which Spark pre-aggregates per task, so a key
-shared by a third of all nodes costs no more than any other.  No pairs of
-nodes are ever formed.  The label table is checkpointed every round to the
-session's shared checkpoint folder, so lineage stays short and a lost
-executor recomputes from the last round.
+"""Connected components of large graphs by alternating star contraction.
+
+Each round links every node to the least node it can see (once looking at
+larger neighbours, once at smaller ones), which halves the length of chains:
+the number of rounds grows with the logarithm of a chain's length, not with
+the length itself.  All steps are grouped minima, which Spark pre-aggregates
+per task, and equi-joins, whose hot keys adaptive execution can split.  Every
+round is written to the session's shared folder, so lineage stays short.
 """
 
 from __future__ import annotations
@@ -18,37 +15,54 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rentlake.session import ensure_checkpoint_dir
+from rentlake.session import stored
 
 log = logging.getLogger(__name__)
 
-MAX_ROUNDS = 200
+
+def _contract(edges: DataFrame) -> DataFrame:
+    """One large-star and one small-star step on edges (``a`` > ``b``)."""
+    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+    roots = large.groupBy("a").agg(F.min("b").alias("m"))
+    below = large.join(roots, "a").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return below.union(roots.select("a", F.col("m").alias("b"))).distinct()
+
+
+def edge_components(edges: DataFrame) -> DataFrame:
+    """Label the nodes of ``edges`` (columns ``a``, ``b``, either order).
+
+    Returns ``id``, ``component`` (the least node reachable) for every node
+    that is not itself the least of its component.
+    """
+    ordered = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
+    ordered, rounds = stored(ordered, "components"), 0
+    # Settled once every node has one link and no linked node is itself a root.
+    while (
+        ordered.groupBy("a").count().where("count > 1").limit(1).count()
+        or ordered.join(ordered.select(F.col("b").alias("a")).distinct(), "a", "left_semi").limit(1).count()
+    ):
+        ordered, rounds = stored(_contract(ordered), "components"), rounds + 1
+    log.info("components settled after %d rounds", rounds)
+    return ordered.select(F.col("a").alias("id"), F.col("b").alias("component"))
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Label every node with the least node id of its component.
 
-    ``nodes`` has column ``id``; ``links`` has ``id`` and ``key`` (one row
-    per node and key it carries).  Returns ``id``, ``component``.
+    Nodes (advert ids, suburb spellings ...) are linked when they share a key
+    (a URL, a long description, a spelling variant).  ``nodes`` has column
+    ``id``; ``links`` has ``id`` and ``key`` (one row per node and key it
+    carries).  Each node is linked to the least node of its keys, so no pairs
+    are formed.  Returns ``id``, ``component``.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
-    edges = links.select("id", "key").distinct().checkpoint()
-    labels = nodes.select("id").distinct().select("id", F.col("id").alias("label")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        key_label = edges.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_label, "key").groupBy("id").agg(F.min("key_label").alias("offer"))
-        updated = labels.join(offered, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "before"), "id").where(
-            F.col("label") != F.col("before")
-        ).count()
-        labels = updated
-        if changed == 0:
-            log.info("components settled after %d rounds", round_no)
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    links = stored(links.select("id", "key").distinct(), "links")
+    least = links.groupBy("key").agg(F.min("id").alias("least"))
+    edges = links.join(least, "key").select(F.col("id").alias("a"), F.col("least").alias("b"))
+    return nodes.select("id").distinct().join(edge_components(edges), "id", "left").select(
+        "id", F.coalesce("component", "id").alias("component")
+    )
 
 
 def with_component_sizes(labels: DataFrame) -> DataFrame:

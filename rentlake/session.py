@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.sources.lake import Lake
 
@@ -54,3 +54,14 @@ def fresh_lake(spark: SparkSession, purpose: str = "lake") -> Lake:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path under the shared folder (streaming checkpoints, landing areas)."""
     return f"{shared_dir(spark).rstrip('/')}/rentlake/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once under the shared folder and read back.
+
+    Cuts lineage: later steps read the files, which every executor can reach,
+    and a lost executor recomputes nothing before them.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
