@@ -143,6 +143,15 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents with a score of at least 0.5, with their columns.
+
+    Of rows that repeat an id all stay if one is good.
+    """
+    good = score_quality(docs, labels).where("predicted = 1").select(F.col("doc_id").alias("_good")).distinct()
+    return docs.join(good, docs["doc_id"].cast("long").eqNullSafe(F.col("_good")), "left_semi")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality scores of all documents, learned from the labels table."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
