@@ -6,8 +6,9 @@ passage that repeats an item in full thus scores 1 for it.  Every document is
 cut into overlapping passages and each passage is a query for all items above
 the threshold, answered with block-max WAND: weights have maxima by term and
 by block of postings, and items that cannot reach the threshold are skipped
-unscored.  Passages whose term maxima already add up to too little, nearly
-all, are dismissed together in numpy.
+unscored.  Most passages cannot reach it for any item: the maxima of their
+terms over each range of items are added up in numpy for all passages of a
+batch, and only where a sum is high enough does the search begin.
 
 A hit is then verified word by word: both the question (all sentences but the
 last) and the answer (the last one) must largely occur in the passage in their
@@ -33,6 +34,7 @@ from rentlake.llm.words import split_words
 
 K1, B = 1.2, 0.75
 POSTINGS_A_BLOCK = 32
+ITEM_RANGES = 64
 LEAKS = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double, first_word long"
 _EDGES = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _SENTENCE = re.compile(r"(?<=[.?!])\s+")
@@ -66,6 +68,7 @@ class BenchmarkIndex:
     """Inverted index of benchmark items; its memory is in proportion to their words."""
 
     def __init__(self, items: list[tuple[int, str]]):
+        items = sorted(items, key=lambda item: (len(item[1]), item))  # items of like length have like weights
         self.item_ids, texts = [item_id for item_id, _ in items], [_text_terms(text) for _, text in items]
         frequency = Counter(term for terms in texts for term in set(terms))
         mean = sum(map(len, texts)) / max(1, len(texts))
@@ -85,7 +88,10 @@ class BenchmarkIndex:
             Postings(*found[term], [max(found[term][1][k : k + POSTINGS_A_BLOCK]) for k in range(0, len(found[term][1]), POSTINGS_A_BLOCK)], max(found[term][1]))
             for term in self.terms
         ]
-        self.most = np.array([postings.most for postings in self.postings] + [0.0])
+        self.range_most = np.zeros((len(self.terms), ITEM_RANGES), np.float32)
+        for k, postings in enumerate(self.postings):
+            ranges = np.array(postings.items) * ITEM_RANGES // len(items)
+            np.maximum.at(self.range_most[k], ranges, np.array(postings.weights, np.float32))
         self.parts = []
         for _, text in items:
             sentences = [terms for sentence in _SENTENCE.split(text) if (terms := _text_terms(sentence))]
@@ -93,9 +99,20 @@ class BenchmarkIndex:
             self.parts.append((_pairs(question), _pairs(sentences[-1]) if len(sentences) > 1 else set()))
         self.longest = max(map(len, texts), default=0)
 
-    def above(self, query: list[int], threshold: float) -> Iterator[tuple[int, float]]:
-        """(item, score) of all items that reach ``threshold`` for the distinct terms of ``query``."""
-        cursors = [[self.postings[term].items[0], 0, self.postings[term]] for term in query]
+    def range_start(self, k: int) -> int:
+        """First item of range ``k``."""
+        return -(-k * len(self.item_ids) // ITEM_RANGES)
+
+    def above(self, query: list[int], threshold: float, first: int = 0, last: int | None = None) -> Iterator[tuple[int, float]]:
+        """(item, score) of the items from ``first`` up to ``last`` (exclusive) that reach
+        ``threshold`` for the distinct terms of ``query``."""
+        last = len(self.item_ids) if last is None else last
+        cursors = []
+        for term in query:
+            postings = self.postings[term]
+            at = bisect_left(postings.items, first)
+            if at < len(postings.items) and postings.items[at] < last:
+                cursors.append([postings.items[at], at, postings])
         while cursors:
             cursors.sort(key=lambda cursor: cursor[0])
             bound, pivot = 0.0, -1
@@ -124,12 +141,12 @@ class BenchmarkIndex:
                 following = max(item + 1, min([end + 1 for end in ends] + rest, default=len(self.item_ids)))
             for cursor in ahead:
                 cursor[1] = bisect_left(cursor[2].items, following, cursor[1])
-                cursor[0] = cursor[2].items[cursor[1]] if cursor[1] < len(cursor[2].items) else -1
-            cursors = [cursor for cursor in cursors if cursor[0] >= 0]
+                cursor[0] = cursor[2].items[cursor[1]] if cursor[1] < len(cursor[2].items) else last
+            cursors = [cursor for cursor in cursors if cursor[0] < last]
 
 
 def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.5, items_a_pass: int = 50_000
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6, overlap: float = 0.5, items_a_pass: int = 50_000
 ) -> DataFrame:
     """One row per document and benchmark item that it repeats, by the best passage.
 
@@ -152,20 +169,25 @@ def find_leaks(
 def _search(docs: DataFrame, index: BenchmarkIndex, threshold: float, overlap: float) -> DataFrame:
     step = max(index.longest, 16)  # passages of two steps: every item fits whole into one
 
-    def passages(offsets: np.ndarray, term: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(text, first word, last word) of the passages whose term maxima reach the threshold."""
+    def passages(offsets: np.ndarray, term: np.ndarray) -> Iterator[tuple[int, int, int, list[int]]]:
+        """(text, first word, last word, ranges) of the passages whose maxima reach the threshold for some range of items."""
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         steps = -(-np.diff(offsets) // step)
         before = np.concatenate(([0], np.cumsum(steps)))
         known = np.flatnonzero(term >= 0)
         cell = before[text[known]] + (known - offsets[text[known]]) // step
         distinct = np.unique(cell * (len(index.terms) + 1) + term[known])
-        most = np.bincount(distinct // (len(index.terms) + 1), index.most[distinct % (len(index.terms) + 1)], before[-1] + 1)
+        cell, term = np.divmod(distinct, len(index.terms) + 1)
+        most = np.zeros((before[-1] + 1, ITEM_RANGES), np.float32)
+        first = np.flatnonzero(np.diff(cell, prepend=-1))
+        if len(first):
+            most[cell[first]] = np.add.reduceat(index.range_most[term], first)
         owner = np.repeat(np.arange(len(steps)), steps)
-        following = np.where(np.append(owner[1:], -1) == owner, most[1:], 0.0)
-        for k in np.flatnonzero(most[:-1] + following >= threshold).tolist():
+        goes_on = np.append(owner[1:], -1)[: len(owner)] == owner
+        reach = most[:-1] + most[1:] * goes_on[:, None] >= threshold - 1e-4
+        for k in np.flatnonzero(reach.any(1)).tolist():
             begin = offsets[owner[k]] + (k - before[owner[k]]) * step
-            yield int(owner[k]), int(begin), int(min(begin + 2 * step, offsets[owner[k] + 1]))
+            yield int(owner[k]), int(begin), int(min(begin + 2 * step, offsets[owner[k] + 1])), np.flatnonzero(reach[k]).tolist()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = pa.array(index.terms, pa.string())
@@ -175,9 +197,9 @@ def _search(docs: DataFrame, index: BenchmarkIndex, threshold: float, overlap: f
             names = terms_of(coded.dictionary)
             place = pc.fill_null(pc.index_in(names, terms), -1).to_numpy()[coded.indices.to_numpy()]
             best: dict[tuple[int, int], tuple[float, float, float, int]] = {}
-            for text, begin, end in passages(offsets, place):
-                query = np.unique(place[begin:end])
-                hits = list(index.above(query[query >= 0].tolist(), threshold))
+            for text, begin, end, ranges in passages(offsets, place):
+                query = sorted(set(place[begin:end].tolist()) - {-1})
+                hits = [hit for k in ranges for hit in index.above(query, threshold, index.range_start(k), index.range_start(k + 1))]
                 if not hits:
                     continue
                 said_terms = [term for term in names.take(coded.indices[begin:end]).to_pylist() if term]
