@@ -42,6 +42,7 @@ from rentlake.session import stored
 CELL_BITS, CELL_ROWS = 20, 64
 BLOCK = 2048
 FILTER_BITS = 1 << 23
+FREQUENT = 1_000_000
 SETS = "row long, doc_id long, n int, set_high long, set_low long, prefix array<long>, bits binary"
 
 
@@ -117,19 +118,48 @@ def document_sets(docs: DataFrame, frequencies: np.ndarray, words: int, percent:
     return docs.mapInArrow(describe, SETS)
 
 
-def prefix_blocks(members: DataFrame) -> DataFrame:
-    """(``token``, ``doc_id``): members that meet others under a prefix shingle."""
-    keyed = members.select("doc_id", "n", "prefix", F.xxhash64("prefix").alias("prefix_key"))
-    groups = keyed.groupBy("prefix_key", "n").agg(F.min("doc_id").alias("grp"), F.count(F.lit(1)).alias("members"))
-    postings = (
-        keyed.join(groups, ["prefix_key", "n"]).where("doc_id = grp")
-        .select("grp", "members", F.posexplode("prefix").alias("place", "token"))
-        .select("grp", "token", F.expr("place = 0 AND members > 1").alias("inside"))
-    )
-    # A shingle matters where groups meet; members of one group meet under their first.
-    met = postings.groupBy("token").agg(F.count(F.lit(1)).alias("groups"), F.max("inside").alias("several"))
-    kept = postings.join(met.where("groups > 1 OR several"), "token").where("groups > 1 OR inside").select("token", "grp")
-    return kept.join(keyed.join(groups, ["prefix_key", "n"]).select("grp", "doc_id"), "grp").select("token", "doc_id")
+def postings(leaders: DataFrame, frequencies: np.ndarray) -> DataFrame:
+    """(``token``, ``grp``) of the prefix shingles under which groups meet, or several members of one group.
+
+    ``leaders`` has ``grp``, ``members`` and ``prefix`` of one document a
+    group.  Postings of a shingle pass one task as a sorted stream, except
+    that frequent shingles, which certainly repeat, are spread and kept
+    unseen.
+    """
+    frequent = max(FREQUENT, 4 * int(frequencies.mean()))
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("prefix")
+            token, lengths = lists.flatten(), np.diff(lists.offsets.to_numpy())
+            grp = np.repeat(batch.column("grp").to_numpy(), lengths)
+            first = np.zeros(len(token), bool)
+            first[(np.cumsum(lengths) - lengths)[lengths > 0]] = True
+            inside = first & (np.repeat(batch.column("members").to_numpy(), lengths) > 1)
+            cell = (token.to_numpy().view(np.uint64) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+            salt = np.where(frequencies[cell] > frequent, 1 + grp % 1024, 0)
+            arrays = [token, pa.array(grp), pa.array(inside), pa.array(salt, pa.int32())]
+            yield pa.RecordBatch.from_arrays(arrays, ["token", "grp", "inside", "salt"])
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: pa.RecordBatch | None = None  # the final row waits for its successor
+        before = None
+        for batch in chain(batches, [None]):
+            rows = [part for part in (last, batch) if part is not None]
+            if not rows:
+                return
+            table = pa.Table.from_batches(rows).combine_chunks()
+            done = table.num_rows - (batch is not None)
+            token = table["token"].to_numpy()
+            same = token[1:] == token[:-1]
+            meets = np.append(same, False) | np.insert(same, 0, before is not None and token[0] == before)
+            kept = meets | table["inside"].to_numpy() | (table["salt"].to_numpy() > 0)
+            before = token[done - 1] if done else before
+            last = table.slice(done).to_batches()[0] if batch is not None else None
+            yield from table.slice(0, done).filter(pa.array(kept[:done])).select(["token", "grp"]).to_batches()
+
+    posted = leaders.select("grp", "members", "prefix").mapInArrow(post, "token long, grp long, inside boolean, salt int")
+    return posted.repartition("token", "salt").sortWithinPartitions("token").mapInArrow(keep, "token long, grp long")
 
 
 def _near(n: np.ndarray, bits: list[bytes], component: np.ndarray, percent: int, most: int) -> Iterator[tuple[int, np.ndarray, bool]]:
@@ -212,15 +242,15 @@ def candidate_pairs(blocks: DataFrame, members: DataFrame, percent: int, most: i
     return dealt.mapInArrow(search, "token long, a long, b long")
 
 
-def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` may be in ``ids``: a scan-side filter before a join.
+def likely_rows(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose ``key`` may be in ``ids``: a scan-side filter before a join.
 
     The ids are folded into FILTER_BITS bits, so what is broadcast has the
     same size for any number of ids.
     """
 
     def with_bit(rows: DataFrame) -> DataFrame:
-        bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+        bit = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
         return rows.withColumns({"_bucket": F.shiftright(bit, 15), "_bit": bit.bitwiseAND(F.lit(32767))})
 
     filled = with_bit(ids).groupBy("_bucket").agg(F.call_function("bitmap_construct_agg", F.col("_bit")).alias("_bits"))
@@ -259,13 +289,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     Repeated rows share their component.  Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    sets = stored(document_sets(texts, shingle_frequencies(texts, words), words, percent), "shingle-sets")
-    same = ["set_high", "set_low", "n"]
-    first = F.min(F.struct("doc_id", "row")).alias("first")
-    distinct = sets.where("n > 0 AND doc_id IS NOT NULL").groupBy(*same).agg(first).select(*same, "first.*")
-    members = stored(sets.join(distinct.select("row"), "row", "left_semi").drop(*same[:2], "row"), "members")
-
-    blocks, labels, links, most = stored(prefix_blocks(members), "blocks"), None, None, 1
+    frequencies = shingle_frequencies(texts, words)
+    sets = stored(document_sets(texts, frequencies, words, percent), "shingle-sets")
+
+    same, first = ["set_high", "set_low", "n"], F.min(F.struct("doc_id", "row")).alias("first")
+    keyed = sets.where("n > 0 AND doc_id IS NOT NULL").select("row", "doc_id", *same, F.xxhash64("prefix").alias("prefix_key"))
+    distinct = stored(keyed.groupBy(*same, "prefix_key").agg(first).select(*same, "prefix_key", "first.*"), "distinct-sets")
+    groups = distinct.groupBy("prefix_key", "n").agg(first, F.count(F.lit(1)).alias("members"))
+    groups = stored(groups.select("prefix_key", "n", "first.row", F.col("first.doc_id").alias("grp"), "members"), "groups")
+    posted = postings(sets.select("row", "prefix").join(groups.select("row", "grp", "members"), "row"), frequencies)
+    expanded = distinct.join(groups.select("prefix_key", "n", "grp"), ["prefix_key", "n"]).select("grp", "doc_id")
+    blocks = stored(posted.join(expanded, "grp").select("token", "doc_id"), "blocks")
+    met = distinct.select("doc_id", "row").join(blocks.select("doc_id").distinct(), "doc_id")
+    members = stored(likely_rows(sets.select("row", "n", "bits"), met, "row").join(met, "row").select("doc_id", "n", "bits"), "members")
+
+    labels, links, most = None, None, 1
     while True:
         component = F.col("doc_id") if labels is None else F.coalesce("component", "doc_id")
         labelled = blocks if labels is None else blocks.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
