@@ -30,6 +30,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ from rentlake.llm.words import distinct_per_text, hash_words, mix, split_words,
 from rentlake.operators.graph import edge_components
 from rentlake.session import stored
 
-CELL_BITS, CELL_ROWS = 20, 64
+CELL_BITS, CELL_ROWS = 21, 64
 BLOCK = 2048
 FILTER_BITS = 1 << 23
 FREQUENT = 1_000_000
@@ -63,26 +64,26 @@ def shingle_frequencies(docs: DataFrame, words: int) -> np.ndarray:
             _, hashes = window_hashes(offsets, hash_words(found), words)
             cells += np.bincount((hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(cells))
         if cells.any():
-            counts = [row.tobytes() for row in cells.reshape(CELL_ROWS, width)]
+            counts = [zstandard.compress(row.tobytes()) for row in cells.reshape(CELL_ROWS, width)]
             salt = pa.array(np.full(CELL_ROWS, TaskContext.get().partitionId() % 64), pa.int32())
             yield pa.RecordBatch.from_arrays([pa.array(range(CELL_ROWS), pa.int32()), salt, pa.array(counts)], ["cell", "salt", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(counts.as_py(), np.int64) for counts in table["counts"])
-        return pa.table({"cell": table["cell"][:1], "salt": table["salt"][:1], "counts": [total.tobytes()]})
+        total = sum(np.frombuffer(zstandard.decompress(counts.as_py()), np.int64) for counts in table["counts"])
+        return pa.table({"cell": table["cell"][:1], "salt": table["salt"][:1], "counts": [zstandard.compress(total.tobytes())]})
 
     schema = "cell int, salt int, counts binary"
     partial = docs.select("text").mapInArrow(count, schema).groupBy("cell", "salt").applyInArrow(add, schema)
     rows = partial.groupBy("cell").applyInArrow(add, schema).collect()  # CELL_ROWS rows of fixed size
     cells = np.zeros((CELL_ROWS, width), np.int64)
     for row in rows:
-        cells[row["cell"]] = np.frombuffer(row["counts"], np.int64)
+        cells[row["cell"]] = np.frombuffer(zstandard.decompress(row["counts"]), np.int64)
     return np.minimum(cells.ravel(), np.iinfo(np.uint32).max).astype(np.uint32)
 
 
 def _parity_bits(shingles: np.ndarray) -> bytes:
-    """Bit k is set when an odd number of shingles falls on it; about four bits a shingle."""
-    width = 1 << max(8, int(4 * len(shingles)).bit_length())
+    """Bit k is set when an odd number of shingles falls on it; one to two bits a shingle."""
+    width = 1 << max(8, len(shingles).bit_length())
     odd = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -118,11 +119,11 @@ def document_sets(docs: DataFrame, frequencies: np.ndarray, words: int, percent:
     return docs.mapInArrow(describe, SETS)
 
 
-def postings(leaders: DataFrame, frequencies: np.ndarray) -> DataFrame:
-    """(``token``, ``grp``) of the prefix shingles under which groups meet, or several members of one group.
+def postings(leaders: DataFrame, frequencies: np.ndarray, percent: int) -> DataFrame:
+    """(``token``, ``grp``) of the prefix shingles under which groups of fitting sizes meet, or several members of one group.
 
-    ``leaders`` has ``grp``, ``members`` and ``prefix`` of one document a
-    group.  Postings of a shingle pass one task as a sorted stream, except
+    ``leaders`` has ``grp``, ``n``, ``members`` and ``prefix`` of one document
+    a group.  Postings of a shingle pass one task as a sorted stream, except
     that frequent shingles, which certainly repeat, are spread and kept
     unseen.
     """
@@ -138,28 +139,30 @@ def postings(leaders: DataFrame, frequencies: np.ndarray) -> DataFrame:
             inside = first & (np.repeat(batch.column("members").to_numpy(), lengths) > 1)
             cell = (token.to_numpy().view(np.uint64) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
             salt = np.where(frequencies[cell] > frequent, 1 + grp % 1024, 0)
-            arrays = [token, pa.array(grp), pa.array(inside), pa.array(salt, pa.int32())]
-            yield pa.RecordBatch.from_arrays(arrays, ["token", "grp", "inside", "salt"])
+            n = np.repeat(batch.column("n").to_numpy(), lengths)
+            arrays = [token, pa.array(grp), pa.array(n), pa.array(inside), pa.array(salt, pa.int32())]
+            yield pa.RecordBatch.from_arrays(arrays, ["token", "grp", "n", "inside", "salt"])
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: pa.RecordBatch | None = None  # the final row waits for its successor
-        before = None
+        waits = False  # whether that row already met its predecessor
         for batch in chain(batches, [None]):
             rows = [part for part in (last, batch) if part is not None]
             if not rows:
                 return
             table = pa.Table.from_batches(rows).combine_chunks()
             done = table.num_rows - (batch is not None)
-            token = table["token"].to_numpy()
-            same = token[1:] == token[:-1]
-            meets = np.append(same, False) | np.insert(same, 0, before is not None and token[0] == before)
+            token, n = table["token"].to_numpy(), table["n"].to_numpy().astype(np.int64)
+            fits = (token[1:] == token[:-1]) & (100 * n[:-1] >= percent * n[1:])
+            meets = np.append(fits, False) | np.insert(fits, 0, waits)
             kept = meets | table["inside"].to_numpy() | (table["salt"].to_numpy() > 0)
-            before = token[done - 1] if done else before
+            waits = bool(meets[-1])
             last = table.slice(done).to_batches()[0] if batch is not None else None
             yield from table.slice(0, done).filter(pa.array(kept[:done])).select(["token", "grp"]).to_batches()
 
-    posted = leaders.select("grp", "members", "prefix").mapInArrow(post, "token long, grp long, inside boolean, salt int")
-    return posted.repartition("token", "salt").sortWithinPartitions("token").mapInArrow(keep, "token long, grp long")
+    schema = "token long, grp long, n int, inside boolean, salt int"
+    posted = leaders.select("grp", "n", "members", "prefix").mapInArrow(post, schema)
+    return posted.repartition("token", "salt").sortWithinPartitions("token", "n").mapInArrow(keep, "token long, grp long")
 
 
 def _near(n: np.ndarray, bits: list[bytes], component: np.ndarray, percent: int, most: int) -> Iterator[tuple[int, np.ndarray, bool]]:
@@ -297,7 +300,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     distinct = stored(keyed.groupBy(*same, "prefix_key").agg(first).select(*same, "prefix_key", "first.*"), "distinct-sets")
     groups = distinct.groupBy("prefix_key", "n").agg(first, F.count(F.lit(1)).alias("members"))
     groups = stored(groups.select("prefix_key", "n", "first.row", F.col("first.doc_id").alias("grp"), "members"), "groups")
-    posted = postings(sets.select("row", "prefix").join(groups.select("row", "grp", "members"), "row"), frequencies)
+    leaders = sets.select("row", "prefix").join(groups.select("row", "n", "grp", "members"), "row")
+    posted = postings(leaders, frequencies, percent)
     expanded = distinct.join(groups.select("prefix_key", "n", "grp"), ["prefix_key", "n"]).select("grp", "doc_id")
     blocks = stored(posted.join(expanded, "grp").select("token", "doc_id"), "blocks")
     met = distinct.select("doc_id", "row").join(blocks.select("doc_id").distinct(), "doc_id")
