@@ -57,8 +57,9 @@ def interpolated_percentile(c: Column, p: float) -> Column:
 
 
 def sample_stddev(c: Column) -> Column:
-    """Sample standard deviation as decimal(24,6); NULL for one value."""
-    return F.stddev_samp(c).cast("decimal(24,6)")
+    """Sample standard deviation; NULL for one value.  Twelve places hold all
+    that the double can tell, so that rounding happens only once."""
+    return F.stddev_samp(c).cast("decimal(34,12)")
 
 
 def lower_median(column: str) -> Column:

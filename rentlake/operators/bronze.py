@@ -201,8 +201,14 @@ def gate_figures(bronze: DataFrame, spec: DatasetSpec) -> GateFigures:
     )
 
 
-def enforce_gates(figures: GateFigures, spec: DatasetSpec, required: list[str], present: list[str]) -> None:
-    """Raise before any write when a blocking gate fails; log the rest."""
+def enforce_gates(
+    figures: GateFigures, spec: DatasetSpec, required: list[str], present: list[str], whole: bool = True
+) -> None:
+    """Raise before any write when a blocking gate fails; log the rest.
+
+    The least number of rows is asked of a ``whole`` dataset only, not of the
+    few files that a partial load brings.
+    """
     for rule, n in figures.flagged.items():
         log.info("%s: rule %s flagged %d rows", spec.name, rule, n)
     for rule in spec.rules:
@@ -210,7 +216,7 @@ def enforce_gates(figures: GateFigures, spec: DatasetSpec, required: list[str],
             log.warning("%s: rule %s has unsupported check %r; skipped", spec.name, rule.rule, rule.check_type)
     log.info("%s: %d rows, %d with warnings", spec.name, figures.total_rows, figures.warned_rows)
     min_rules = spec.min_row_rules or [QualityRule("row_count_minimum", None, MIN_ROW_COUNT, DEFAULT_MIN_ROWS, RAISE_ERROR)]
-    for rule in min_rules:
+    for rule in min_rules if whole else []:
         threshold = DEFAULT_MIN_ROWS if rule.threshold is None else rule.threshold
         if figures.total_rows < threshold:
             msg = f"{spec.name}: {figures.total_rows} rows is below the minimum of {threshold} ({rule.rule})"
@@ -245,6 +251,7 @@ def load_bronze(
     lake: Lake,
     strategy: str | None = None,
     table: str | None = None,
+    whole: bool = True,
 ) -> IngestResult:
     """Gate, then load Bronze rows into ``bronze.<table>``.
 
@@ -257,6 +264,6 @@ def load_bronze(
     check_strategy(strategy)
     figures = gate_figures(bronze, spec)
     required = [spec.key_column, "_ingested_at", "_source_file", "_pipeline_run_id", "_dq_warnings"]
-    enforce_gates(figures, spec, required, bronze.columns)
+    enforce_gates(figures, spec, required, bronze.columns, whole)
     result = lake.load(bronze.select(*bronze_columns(spec)), BRONZE, table or spec.bronze_table, strategy)
     return IngestResult(figures, result)

@@ -243,8 +243,16 @@ def approx_rent_deciles_by_state(silver: DataFrame, accuracy: int = QUANTILE_ACC
 
 
 def sampled_state_mean_rent(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Mean rent per state from a Bernoulli row sample, with its standard error."""
-    sample = valid(silver).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Mean rent per state from a Bernoulli row sample, with its standard error.
+
+    A row is drawn by a hash of the seed, its ``drop_id`` and ``line_no`` and
+    its number among copies of that line, so the same seed draws the same rows
+    however the data are partitioned.
+    """
+    copies = Window.partitionBy("drop_id", "line_no").orderBy("weekly_rent", "state")
+    draw = F.xxhash64(F.lit(seed), "drop_id", "line_no", F.row_number().over(copies))
+    rows = valid(silver).select("drop_id", "line_no", "state", "weekly_rent").withColumn("draw", F.pmod(draw, F.lit(1_000_000_000)))
+    sample = rows.where(F.col("draw") < int(fraction * 1_000_000_000))
     agg = sample.groupBy("state").agg(
         F.count(F.lit(1)).alias("sampled_rows"),
         F.avg(rent().cast("double")).alias("est_mean"),

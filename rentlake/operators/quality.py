@@ -162,7 +162,19 @@ def freshness(
     else 'pass' (a limit itself gets the milder grade); with no successful
     load the age is NULL and the grade is 'error'.
     """
-    newest = runs.where(F.col("status") == F.lit("success")).agg(F.max("finished_at").alias("loaded_at"))
+    done = runs.where(F.col("status") == F.lit("success"))
+    return table_freshness(done, "finished_at", as_of, warn_after_hours, error_after_hours)
+
+
+def table_freshness(
+    table: DataFrame,
+    loaded_at: str,
+    as_of: datetime | str,
+    warn_after_hours: float = FRESHNESS_WARN_HOURS,
+    error_after_hours: float = FRESHNESS_ERROR_HOURS,
+) -> DataFrame:
+    """Grade any table by the greatest time in its ``loaded_at`` column, as ``freshness`` does."""
+    newest = table.agg(F.max(loaded_at).alias("loaded_at"))
     age = (F.unix_micros(timestamp_literal(as_of)) - F.unix_micros(F.col("loaded_at"))) / F.lit(3_600_000_000.0)
     graded = newest.select("loaded_at", age.cast("double").alias("age_hours"))
     status = (

@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rentlake.operators import deliveries, profiling, quality
+from rentlake.operators.bronze import load_bronze
 from rentlake.operators.silver import dropped_rows
 from rentlake.plans.common import DEFAULT_AS_OF, bronze_frame, feed_spec, open_feed, silver_frame
+from rentlake.session import fresh_lake
+from rentlake.sources.lake import BRONZE
+from rentlake.spec import TRUNCATE_AND_INSERT
+
+# Load time and reference time of the Bronze freshness report.
+BRONZE_LOADED_AT = datetime(2026, 5, 1, tzinfo=timezone.utc)
+BRONZE_AS_OF = datetime(2026, 5, 2, 6, tzinfo=timezone.utc)
 
 
 def config_column_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,6 +102,16 @@ def source_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.freshness(open_feed(spark, tables_dir).runs, DEFAULT_AS_OF)
 
 
+def bronze_table_freshness(
+    spark: SparkSession, tables_dir: str, loaded_at: datetime = BRONZE_LOADED_AT, as_of: datetime = BRONZE_AS_OF
+) -> DataFrame:
+    """Age grade of the stored Bronze table by its own newest load time."""
+    feed, lake = open_feed(spark, tables_dir), fresh_lake(spark, "freshness")
+    spec = feed_spec(feed)
+    load_bronze(bronze_frame(feed, spec, loaded_at=loaded_at), spec, lake, TRUNCATE_AND_INSERT)
+    return quality.table_freshness(lake.read(BRONZE, spec.bronze_table), "_ingested_at", as_of)
+
+
 def drop_manifest_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each delivered file: lines present versus declared, and load status."""
     feed = open_feed(spark, tables_dir)

@@ -35,16 +35,9 @@ def open_feed(spark: SparkSession, tables_dir: str) -> Feed:
     return Feed(spark, tables_dir)
 
 
-# Specs already read in this process, by session, feed folder and dataset.
-# The configuration tables are deployment settings, read once per session.
-_SPECS: dict[tuple, DatasetSpec] = {}
-
-
 def feed_spec(feed: Feed, dataset: str = DATASET, **options) -> DatasetSpec:
-    key = (feed.spark.sparkContext.applicationId, feed.base, dataset, tuple(sorted(options.items())))
-    if key not in _SPECS:
-        _SPECS[key] = load_spec(feed.column_map, feed.rules, dataset, **options)
-    return _SPECS[key]
+    """The dataset's configuration as it stands now: a changed rule takes effect at once."""
+    return load_spec(feed.column_map, feed.rules, dataset, **options)
 
 
 def bronze_frame(

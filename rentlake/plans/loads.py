@@ -28,7 +28,7 @@ from rentlake.plans.common import (
     open_feed,
 )
 from rentlake.plans.medallion import GOLD_TABLES, SILVER_TABLE, build_models
-from rentlake.session import ensure_checkpoint_dir, fresh_lake
+from rentlake.session import ensure_checkpoint_dir, fresh_lake, stored
 from rentlake.sources.feed import Feed
 from rentlake.sources.lake import BRONZE, GOLD, SILVER, Lake, UnknownLoadStrategy
 from rentlake.spec import APPEND, TRUNCATE_AND_INSERT
@@ -73,12 +73,23 @@ def pending_drops(drops: DataFrame, runs: DataFrame) -> DataFrame:
 
 def resume_pending(feed: Feed, lake: Lake, run_id: str = DEFAULT_RUN_ID, loaded_at=DEFAULT_LOAD_TIME) -> DataFrame:
     """Append the Bronze rows of every pending file and record one new
-    successful run per loaded file.  Returns the appended rows' table."""
+    successful run per loaded file.  Returns the appended rows' table.
+
+    Runs recorded in the lake count as well as the feed's own log, so a
+    second resume adds nothing; with nothing pending the table stays as it is.
+    """
     spec = feed_spec(feed)
     pending = pending_drops(feed.drops, feed.runs).select("drop_id")
+    if lake.exists(META, RUNS_TABLE):
+        pending = pending_drops(pending, lake.read(META, RUNS_TABLE))
+    # Held as rows: the run log they are read from is appended to below.
+    pending = stored(pending, "pending-files")
+    if feed.lines.join(pending, "drop_id", "left_semi").isEmpty():
+        lake.ensure_table(bronze_frame(feed, spec).select(*bronze_columns(spec)).schema, BRONZE, spec.bronze_table)
+        return lake.read(BRONZE, spec.bronze_table)
     lines = feed.lines.join(pending, "drop_id", "left_semi")
     bronze = bronze_frame(feed, spec, run_id, loaded_at, keep=("drop_id",), lines=lines)
-    load_bronze(bronze.select(*bronze_columns(spec)), spec, lake, APPEND)
+    load_bronze(bronze.select(*bronze_columns(spec)), spec, lake, APPEND, whole=False)
     written = bronze.groupBy("drop_id").agg(F.count(F.lit(1)).alias("rows_written"))
     runs = written.select(
         F.concat(F.lit(f"{run_id}-"), F.col("drop_id").cast("string")).alias("run_id"),
@@ -113,7 +124,7 @@ def load_by_snapshot_day(feed: Feed, lake: Lake, day: date | None, run_id: str,
         lines = lines.join(files, "drop_id", "left_semi")
     bronze = bronze_frame(feed, spec, run_id, loaded_at, keep=("snapshot_date",), lines=lines)
     figures = quality.gate_summary(bronze, spec).first()
-    if not figures.row_count_ok:
+    if day is None and not figures.row_count_ok:
         raise RuntimeError(f"{spec.name}: {figures.total_rows} rows is below the minimum row count")
     lake.replace_partitions(bronze.select(*bronze_columns(spec), "snapshot_date"), BRONZE, spec.bronze_table, "snapshot_date")
 
@@ -126,10 +137,10 @@ def bronze_snapshot_partitions(spark: SparkSession, tables_dir: str, day: date |
     load_by_snapshot_day(feed, lake, None, DEFAULT_RUN_ID, DEFAULT_LOAD_TIME)
     reload_day = day or latest_snapshot_day(feed.drops)
     load_by_snapshot_day(feed, lake, reload_day, SECOND_RUN_ID, SECOND_LOAD_TIME)
-    stored = lake.spark.read.option("basePath", lake.path(BRONZE, "rental_listings")).parquet(
+    reloaded = lake.spark.read.option("basePath", lake.path(BRONZE, "rental_listings")).parquet(
         lake.path(BRONZE, "rental_listings")
     )
-    return stored.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+    return reloaded.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
 
 
 def load_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,13 +207,19 @@ def data_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 SUBURB_TABLE = "gold_suburb_summary"
+STATE_KEY = "state_key"
+
+
+def with_state_key(summary: DataFrame) -> DataFrame:
+    return summary.withColumn(STATE_KEY, F.coalesce(F.concat(F.lit("state-"), F.col("state")), F.lit("none")))
 
 
 def gold_incremental_refresh(spark: SparkSession, tables_dir: str, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Build the suburb summary from files up to ``cutoff``, then append the
     later files and refresh only the affected suburbs and states.
 
-    The summary is stored partitioned by state.  The refresh recomputes the
+    The summary is stored partitioned by a key of the state, which tells a
+    blank state from none (folder names alone would not).  The refresh recomputes the
     touched suburbs, re-ranks the touched states, checkpoints that result
     (cutting its lineage to the table it read) and replaces only those
     states' partitions; every other state's files are left untouched."""
@@ -218,15 +235,15 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str, cutoff: date
     silver = lake.materialize(silver_rows(lake.read(BRONZE, spec.bronze_table)), SILVER, SILVER_TABLE)
     first = suburb_summary(silver)
     schema = first.schema
-    lake.replace_partitions(first, GOLD, SUBURB_TABLE, "state")
+    lake.replace_partitions(with_state_key(first), GOLD, SUBURB_TABLE, STATE_KEY)
 
     batch2 = bronze_frame(feed, spec, lines=feed.lines.join(late, "drop_id", "left_semi"))
     batch2.write.mode("append").parquet(lake.path(BRONZE, spec.bronze_table))
     arrived = silver_rows(batch2)
     arrived.write.mode("append").parquet(lake.path(SILVER, SILVER_TABLE))
-    previous = lake.read(GOLD, SUBURB_TABLE, schema)
+    previous = lake.read(GOLD, SUBURB_TABLE, schema).select(*schema.names)
     touched = refresh_touched_states(previous, lake.read(SILVER, SILVER_TABLE), arrived).checkpoint()
-    lake.replace_partitions(touched, GOLD, SUBURB_TABLE, "state")
+    lake.replace_partitions(with_state_key(touched), GOLD, SUBURB_TABLE, STATE_KEY)
     return lake.read(GOLD, SUBURB_TABLE, schema).select(
         "locality", "state", "total_listings", "avg_weekly_rent", "median_weekly_rent", "market_signal", "rent_rank_in_state"
     )

@@ -173,7 +173,7 @@ SELECT *, rank() OVER (PARTITION BY state ORDER BY avg_weekly_rent DESC) AS rent
 FROM (SELECT locality, locality AS suburb, state, count(*) AS total_listings,
              {mean('weekly_rent', 2)} AS avg_weekly_rent, {median('weekly_rent')} AS median_weekly_rent,
              min(weekly_rent) AS min_weekly_rent, max(weekly_rent) AS max_weekly_rent,
-             CAST(round(CAST(stddev_samp(weekly_rent) AS DECIMAL(24,6)), 2) AS DECIMAL(24,2)) AS stddev_weekly_rent,
+             CAST(round(CAST(stddev_samp(weekly_rent) AS DECIMAL(34,12)), 2) AS DECIMAL(24,2)) AS stddev_weekly_rent,
              {mean_times('weekly_rent', 52)} AS avg_annual_rent,
              count(DISTINCT property_type) AS property_type_count,
              mode(property_type ORDER BY property_type) AS dominant_property_type,

@@ -81,7 +81,7 @@ def approx_rent_deciles_by_state(spark: SparkSession, tables_dir: str) -> DataFr
 
 def sampled_state_mean_rent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State mean rent estimated from a 1% row sample, with standard error."""
-    return market.sampled_state_mean_rent(_silver(spark, tables_dir), seed=SAMPLE_SEED)
+    return market.sampled_state_mean_rent(_silver(spark, tables_dir, keep=("drop_id", "line_no")), seed=SAMPLE_SEED)
 
 
 def trimmed_mean_rent_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
