@@ -37,6 +37,7 @@ log = logging.getLogger(__name__)
 
 META = "meta"
 RUNS_TABLE = "ingest_runs"
+PLANNED_TABLE = "planned_runs"
 
 
 def bronze_append_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,14 +72,37 @@ def pending_drops(drops: DataFrame, runs: DataFrame) -> DataFrame:
     return drops.join(done, "drop_id", "left_anti")
 
 
+def _rows(lake: Lake, table: str) -> int:
+    return lake.read(BRONZE, table).count() if lake.exists(BRONZE, table) else 0
+
+
+def record_planned_runs(lake: Lake, table: str) -> None:
+    """Log the planned runs whose rows have reached Bronze.
+
+    A load writes its plan, then its rows in one commit, then this log.  If it
+    stopped in between, the table's growth since the plan tells whether the
+    rows arrived.  Expects one load at a time.
+    """
+    if not lake.exists(META, PLANNED_TABLE):
+        return
+    planned = lake.read(META, PLANNED_TABLE)
+    if lake.exists(META, RUNS_TABLE):
+        planned = planned.join(lake.read(META, RUNS_TABLE).select("drop_id"), "drop_id", "left_anti")
+    landed = stored(planned.where(F.col("rows_before") < _rows(lake, table)).drop("rows_before"), "landed-runs")
+    if not landed.isEmpty():
+        landed.write.mode("append").parquet(lake.path(META, RUNS_TABLE))
+
+
 def resume_pending(feed: Feed, lake: Lake, run_id: str = DEFAULT_RUN_ID, loaded_at=DEFAULT_LOAD_TIME) -> DataFrame:
     """Append the Bronze rows of every pending file and record one new
     successful run per loaded file.  Returns the appended rows' table.
 
     Runs recorded in the lake count as well as the feed's own log, so a
-    second resume adds nothing; with nothing pending the table stays as it is.
+    second resume adds nothing, also when the first was stopped before its
+    runs were recorded; with nothing pending the table stays as it is.
     """
     spec = feed_spec(feed)
+    record_planned_runs(lake, spec.bronze_table)
     pending = pending_drops(feed.drops, feed.runs).select("drop_id")
     if lake.exists(META, RUNS_TABLE):
         pending = pending_drops(pending, lake.read(META, RUNS_TABLE))
@@ -89,7 +113,6 @@ def resume_pending(feed: Feed, lake: Lake, run_id: str = DEFAULT_RUN_ID, loaded_
         return lake.read(BRONZE, spec.bronze_table)
     lines = feed.lines.join(pending, "drop_id", "left_semi")
     bronze = bronze_frame(feed, spec, run_id, loaded_at, keep=("drop_id",), lines=lines)
-    load_bronze(bronze.select(*bronze_columns(spec)), spec, lake, APPEND, whole=False)
     written = bronze.groupBy("drop_id").agg(F.count(F.lit(1)).alias("rows_written"))
     runs = written.select(
         F.concat(F.lit(f"{run_id}-"), F.col("drop_id").cast("string")).alias("run_id"),
@@ -99,9 +122,11 @@ def resume_pending(feed: Feed, lake: Lake, run_id: str = DEFAULT_RUN_ID, loaded_
         F.lit("success").alias("status"),
         F.lit(APPEND).alias("load_strategy"),
         F.col("rows_written").cast("bigint"),
+        F.lit(_rows(lake, spec.bronze_table)).cast("bigint").alias("rows_before"),
     )
-    lake.ensure_table(runs.schema, META, RUNS_TABLE)
-    runs.write.mode("append").parquet(lake.path(META, RUNS_TABLE))
+    lake.materialize(runs, META, PLANNED_TABLE)
+    load_bronze(bronze.select(*bronze_columns(spec)), spec, lake, APPEND, whole=False)
+    record_planned_runs(lake, spec.bronze_table)
     return lake.read(BRONZE, spec.bronze_table)
 
 

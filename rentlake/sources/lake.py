@@ -69,10 +69,13 @@ class Lake:
         return reader.parquet(self.path(layer, table))
 
     def exists(self, layer: str, table: str) -> bool:
+        """Whether the table's folder holds data files; one that cannot be read raises."""
         try:
             self.spark.read.parquet(self.path(layer, table)).schema
-        except AnalysisException:
-            return False
+        except AnalysisException as err:
+            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
         return True
 
     def ensure_table(self, schema: StructType, layer: str, table: str) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rentlake.functions.stats import round_half_up, sample_stddev
 from rentlake.operators import market
-from rentlake.plans import audits, medallion
+from rentlake.plans import audits, loads, medallion
 from rentlake.plans.common import feed_spec, open_feed, silver_frame
 from rentlake.plans.loads import gold_incremental_refresh, resume_pending
 from rentlake.session import fresh_lake
@@ -39,6 +39,25 @@ def test_second_resume_adds_nothing(spark, small_feed):
     assert resume_pending(feed, lake).count() == first
 
 
+@pytest.mark.parametrize("stopped", ["load_bronze", "record_planned_runs"])
+def test_stopped_resume_is_finished_once(spark, small_feed, monkeypatch, stopped):
+    feed, lake = open_feed(spark, small_feed), fresh_lake(spark, "stopped")
+    calls, step = [], getattr(loads, stopped)
+
+    def stops(*args, **kwargs):  # before the rows are written, or before their runs are recorded
+        calls.append(stopped)
+        if len(calls) == (1 if stopped == "load_bronze" else 2):
+            raise KeyboardInterrupt
+        return step(*args, **kwargs)
+
+    monkeypatch.setattr(loads, stopped, stops)
+    with pytest.raises(KeyboardInterrupt):
+        resume_pending(feed, lake)
+    expected = resume_pending(feed, fresh_lake(spark, "whole")).count()
+    assert resume_pending(feed, lake).count() == expected
+    assert resume_pending(feed, lake).count() == expected
+
+
 @pytest.mark.parametrize("lines", [5, 0])
 def test_few_or_no_pending_lines_are_no_error(spark, small_feed, own_feed, lines):
     runs = spark.read.parquet(f"{small_feed}/ingest_runs.parquet").where("status = 'success'")
