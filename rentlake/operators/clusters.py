@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rentlake.operators.graph import connected_components, with_component_sizes
+from rentlake.session import stored
 
 LONG_DESCRIPTION = 200
 
@@ -39,7 +40,6 @@ def spelling_key(c) -> "F.Column":
     return F.regexp_replace(F.lower(c), r"[^\p{L}\p{Nd}]", "")
 
 
-MIN_FUZZY_LENGTH = 5
 # A spelling folds into another only if that one has at least this many
 # times its rows: typos are rare renderings of a common name.
 TYPO_FREQUENCY_RATIO = 2
@@ -50,11 +50,12 @@ def word_initials(c) -> "F.Column":
     return F.lower(F.regexp_replace(c, r"(?U)\b(\w)\w*|\W", "$1"))
 
 
-def locality_fuzzy_clusters(silver: DataFrame, min_length: int = MIN_FUZZY_LENGTH) -> DataFrame:
+def locality_fuzzy_clusters(silver: DataFrame) -> DataFrame:
     """Cluster misspelt suburb names within a state under their most frequent
     spelling.
 
-    A typo here is one dropped or added character, or two swapped characters,
+    Names that differ only in case, spaces, hyphens or other marks are the
+    same name.  A typo here is one dropped or added character, or two swapped characters,
     that keeps every word's first letter; the misspelt form must also be at
     most half as common as the form it folds into.  Substitutions are not
     treated as typos, since suburb names that differ by one letter
@@ -65,29 +66,32 @@ def locality_fuzzy_clusters(silver: DataFrame, min_length: int = MIN_FUZZY_LENGT
     state.  Links point from the rarer spelling to the commoner one and are
     closed transitively.
     """
-    names = (
+    names = stored(
         silver.where(F.col("state").isNotNull() & F.col("locality").isNotNull())
         .groupBy("state", "locality")
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("reduced", spelling_key(F.col("locality")))
         .withColumn("initials", word_initials(F.col("locality")))
-        .withColumn("node", F.concat_ws("\u0001", "state", "locality"))
+        .withColumn("node", F.concat_ws("\u0001", "state", "locality")),
+        "locality-names",
     )
     n = F.length("reduced")
     deletions = F.transform(
         F.sequence(F.lit(0), n),
         lambda i: F.when(i == 0, F.col("reduced")).otherwise(
-            F.concat(F.substring(F.col("reduced"), 1, i - 1), F.substring(F.col("reduced"), i + 1, 1 << 20))
+            F.concat(F.substring(F.col("reduced"), F.lit(1), i - 1), F.substring(F.col("reduced"), i + 1, n))
         ),
     )
-    variants = names.where(n >= min_length).select(
+    variants = names.where(n > 0).select(
         "state", "node", "reduced", "initials", "rows", F.explode(F.array_distinct(deletions)).alias("variant")
     )
     a, b = variants.alias("a"), variants.alias("b")
+    same_initials = F.col("a.initials") == F.col("b.initials")
+    much_rarer = F.col("b.rows") >= F.col("a.rows") * F.lit(TYPO_FREQUENCY_RATIO)
     pairs = (
         a.join(b, (F.col("a.state") == F.col("b.state")) & (F.col("a.variant") == F.col("b.variant")))
-        .where((F.col("a.node") != F.col("b.node")) & (F.col("a.initials") == F.col("b.initials")))
-        .where(F.col("b.rows") >= F.col("a.rows") * F.lit(TYPO_FREQUENCY_RATIO))
+        .where(F.col("a.node") != F.col("b.node"))
+        .where((F.col("a.reduced") == F.col("b.reduced")) | (same_initials & much_rarer))
         .select(
             F.col("a.node").alias("rare"),
             F.col("b.node").alias("common"),
@@ -103,7 +107,7 @@ def locality_fuzzy_clusters(silver: DataFrame, min_length: int = MIN_FUZZY_LENGT
         & (F.levenshtein("r1", "r2") == 2)
         & (F.array_sort(F.split("r1", "")) == F.array_sort(F.split("r2", "")))
     )
-    typos = pairs.where(one_indel | swapped)
+    typos = pairs.where((F.col("r1") == F.col("r2")) | one_indel | swapped)
     key = F.concat(F.lit("t:"), "rare", F.lit("|"), "common")
     links = typos.select(F.col("rare").alias("id"), key.alias("key")).unionByName(
         typos.select(F.col("common").alias("id"), key.alias("key"))
