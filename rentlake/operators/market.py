@@ -327,18 +327,18 @@ def rolling_median_rent(silver_dated: DataFrame, days: int = 28) -> DataFrame:
 
     Rows are reduced to a (state, day, rent) histogram; each histogram entry
     is copied to the window ends it falls in (at most ``days`` of them) and
-    the weighted exact median is taken per (state, window end)."""
+    the weighted exact median is taken per (state, window end).  Window ends
+    without rows of their own day are left out."""
     rows = valid(silver_dated).where(F.col("state").isNotNull())
     hist = rows.groupBy("state", "snapshot_date", RENT).agg(F.count(F.lit(1)).alias("n"))
-    ends = rows.select("state", F.col("snapshot_date").alias("end_date")).distinct()
-    spread = hist.select(
-        "state", RENT, "n", F.explode(F.sequence("snapshot_date", F.date_add("snapshot_date", days - 1))).alias("end_date")
-    )
-    windowed = spread.join(ends, ["state", "end_date"])
-    return windowed.groupBy("state", F.col("end_date").alias("snapshot_date")).agg(
+    ends = F.sequence("snapshot_date", F.date_add("snapshot_date", days - 1))
+    spread = hist.select("state", RENT, "n", F.posexplode(ends).alias("days_before", "end_date"))
+    windowed = spread.groupBy("state", F.col("end_date").alias("snapshot_date")).agg(
         F.sum("n").cast("bigint").alias("window_rows"),
         round_half_up(F.percentile(rent(), F.lit(0.5), F.col("n")).cast("decimal(24,6)"), 2).alias("median_weekly_rent"),
+        F.min("days_before").alias("latest"),
     )
+    return windowed.where("latest = 0").drop("latest")
 
 
 def listing_age_by_state(silver_dated: DataFrame) -> DataFrame:

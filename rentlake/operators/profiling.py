@@ -1,9 +1,8 @@
 """Profiles and parse audits of the raw feed and of Bronze.
 
-All of them are aggregations; wide profiles reshape cells into
-``(column_name, value)`` pairs first so that one grouped aggregate covers
-every column, instead of one distinct-count pass (or an ``Expand``) per
-column.
+All of them are aggregations.  The exact profile reshapes cells into one row
+per column first, so that one grouped aggregate covers every column instead of
+one distinct-count pass each; such rows carry digests and lengths, never text.
 """
 
 from __future__ import annotations
@@ -16,17 +15,22 @@ from rentlake.functions.text import NULL_TOKENS, null_if_token, strip_markup, st
 from rentlake.operators.silver import has_locality, normalize_property_type, normalize_state
 from rentlake.spec import DatasetSpec
 
-# Relative standard error of the HyperLogLog++ sketches; 1% keeps estimates
-# within 5% of the exact count with a wide margin.
-SKETCH_RSD = 0.01
+# Each distinct-value sketch has 2**14 registers: a standard error of 0.8%,
+# which keeps estimates within 5% of the exact count with a wide margin.
+SKETCH_LOG_REGISTERS = 14
 
 AU_STATE_CODES = ("NSW", "VIC", "QLD", "WA", "SA", "TAS", "ACT", "NT")
 
 
-def cells(df: DataFrame, columns: list[str], *keep: str) -> DataFrame:
-    """Reshape ``columns`` into ``(column_name, value)`` rows (string values)."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in columns])
-    return df.select(*keep, F.inline(pairs))
+def cell_digests(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per cell of ``columns``: ``column_name``, the text's ``length``
+    and 16-byte ``digest``, both NULL for a NULL cell."""
+
+    def cell(name: str):
+        text = F.col(f"`{name}`")
+        return F.struct(F.lit(name).alias("column_name"), F.length(text).alias("length"), F.unhex(F.md5(text)).alias("digest"))
+
+    return df.select(F.inline(F.array(*[cell(c) for c in columns])))
 
 
 def column_mapping(column_map: DataFrame, lines: DataFrame) -> DataFrame:
@@ -86,28 +90,35 @@ def warnings_by_file(bronze: DataFrame, spec: DatasetSpec) -> DataFrame:
 
 def column_profile(bronze: DataFrame) -> DataFrame:
     """Nulls, blanks, exact distinct values and length range of every string
-    column (one grouped aggregate over all columns' cells)."""
+    column, in one pass that shuffles digests instead of texts."""
     string_cols = [f.name for f in bronze.schema.fields if f.dataType.simpleString() == "string"]
-    v = F.col("value")
-    return cells(bronze, string_cols).groupBy("column_name").agg(
+    return cell_digests(bronze, string_cols).groupBy("column_name").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(v.isNull()).alias("nulls"),
-        F.count_if(v == F.lit("")).alias("blanks"),
-        F.count_distinct(v).alias("distinct_values"),
-        F.min(F.length(v)).cast("int").alias("min_length"),
-        F.max(F.length(v)).cast("int").alias("max_length"),
+        F.count_if(F.col("length").isNull()).alias("nulls"),
+        F.count_if(F.col("length") == 0).alias("blanks"),
+        F.count_distinct("digest").alias("distinct_values"),
+        F.min("length").alias("min_length"),
+        F.max("length").alias("max_length"),
     )
 
 
 def column_profile_approx(lines: DataFrame) -> DataFrame:
     """Rows, NULL cells and sketch-estimated distinct values of every raw
-    column in one pass."""
-    v = F.col("value")
-    return cells(lines, lines.columns).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(v.isNull()).alias("nulls"),
-        F.approx_count_distinct(v, SKETCH_RSD).alias("est_distinct"),
-    )
+    column: one plain aggregate with a sketch per column, turned into rows."""
+    figures = [F.count(F.lit(1)).alias("rows")]
+    for i, name in enumerate(lines.columns):
+        text = F.col(f"`{name}`").cast("string")
+        figures += [F.count(text).alias(f"filled{i}"), F.hll_sketch_agg(text, SKETCH_LOG_REGISTERS).alias(f"sketch{i}")]
+    rows = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.col("rows"),
+            (F.col("rows") - F.col(f"filled{i}")).alias("nulls"),
+            F.hll_sketch_estimate(f"sketch{i}").alias("est_distinct"),
+        )
+        for i, name in enumerate(lines.columns)
+    ]
+    return lines.agg(*figures).select(F.inline(F.array(*rows)))
 
 
 def room_count_audit(bronze: DataFrame, column: str = "bedrooms_raw") -> DataFrame:
@@ -192,7 +203,7 @@ def clean_state(raw, tokens_as_null: bool = True):
 
 
 __all__ = [
-    "cells",
+    "cell_digests",
     "clean_state",
     "column_mapping",
     "column_profile",

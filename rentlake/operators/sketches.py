@@ -1,56 +1,23 @@
-"""Frequency sketches: heavy hitters without a group-by over every key.
-
-Each partition keeps a Misra-Gries summary of at most ``counters`` keys
-(every key whose local frequency exceeds 1/(counters+1) of the partition
-survives).  Summaries are mergeable: summed per key across partitions, the
-top ``counters`` keys contain every key above 1/(counters+1) of all rows.
-Only those candidates -- a set of proven size -- are then counted exactly
-in a second pass, through a broadcast semi-join.
-"""
+"""Frequency sketches: heavy hitters without a group-by over every key."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_COUNTERS = 200
-SUMMARY_SCHEMA = "key string, weight bigint"
-
-
-def _reduce(counts: dict, counters: int) -> dict:
-    """Keep at most ``counters`` keys: subtract the (counters+1)-th largest
-    count from every count and drop keys that fall to zero or below."""
-    if len(counts) <= counters:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[counters]
-    return {k: v - cut for k, v in counts.items() if v > cut}
-
-
-def misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    summary: dict = {}
-    for batch in batches:
-        local = batch["key"].dropna().value_counts()
-        for key, n in local.items():
-            summary[key] = summary.get(key, 0) + int(n)
-        summary = _reduce(summary, counters)
-    yield pd.DataFrame({"key": list(summary.keys()), "weight": list(summary.values())}, columns=["key", "weight"])
-
-
-def heavy_hitters(keys: DataFrame, top: int, counters: int = DEFAULT_COUNTERS) -> DataFrame:
-    """The ``top`` most frequent values of column ``key`` with exact counts.
-
-    Every key holding more than 1/(counters+1) of the rows is a candidate,
-    so with ``counters`` well above ``top`` no heavy key is missed."""
-    summaries = keys.select("key").mapInPandas(lambda it: misra_gries(it, counters), SUMMARY_SCHEMA)
-    candidates = (
-        summaries.groupBy("key")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(F.desc("weight"), "key")
-        .limit(counters)
-        .select("key")
+# Keys a sketch follows at once.  Counts are off by at most about 3.5 / TRACKED
+# of the rows (0.035%), and exact while there are fewer distinct keys than this.
+TRACKED = 10_000
+
+
+def heavy_hitters(keys: DataFrame, top: int, tracked: int = TRACKED) -> DataFrame:
+    """The ``top`` most frequent values of column ``key`` with estimated
+    counts ``n``, from one pass.  NULL keys are left out; ties go to the
+    lowest key."""
+    found = keys.where("key IS NOT NULL").agg(F.expr(f"approx_top_k(key, {tracked}, {tracked})").alias("found"))
+    return (
+        found.select(F.inline("found"))
+        .select(F.col("item").alias("key"), F.col("count").alias("n"))
+        .orderBy(F.desc("n"), "key")
+        .limit(top)
     )
-    exact = keys.join(F.broadcast(candidates), "key", "left_semi").groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-    return exact.orderBy(F.desc("n"), "key").limit(top)
