@@ -7,9 +7,9 @@ boilerplate; they are removed, and a document of which little remains is
 rejected.
 
 Copies of a document repeat all of its lines without making them boilerplate.
-Each document therefore carries a signature that copies mostly share, and a
-line only exceeds the limits when the documents that hold it are for the most
-part different texts.
+Each line therefore carries a signature of the rest of its document, which
+copies mostly share, and a line only exceeds the limits when the documents that
+hold it are for the most part different texts besides.
 """
 
 from __future__ import annotations
@@ -25,26 +25,45 @@ from pyspark.sql import functions as F
 
 from rentlake.llm.batches import by_bytes
 from rentlake.llm.statistics import repeated_before, text_lines, text_statistics
-from rentlake.llm.words import hash_words, split_words
+from rentlake.llm.words import hash_words, split_words, window_hashes
 from rentlake.session import scratch_path
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURED = (
-    "row long, doc_id long, host string, text_key long, signature long, "
+    "row long, doc_id long, host string, text_key long, "
     + ", ".join(f"{name} long" for name in COUNTS)
-    + ", lines array<struct<line: long, place: int, words: int, again: boolean>>"
+    + ", lines array<struct<line: long, place: int, words: int, again: boolean, rest: long>>"
 )
 
 
+def _rest_signatures(offsets: np.ndarray, word_offsets: np.ndarray, words: pa.Array) -> np.ndarray:
+    """For each line the least hash of the three-word windows in its text's other lines, 0 if there are none.
+
+    Lines with the same least hash, such as repeats, do not count as others.
+    """
+    if len(offsets) < 2 or not len(words):
+        return np.zeros(len(word_offsets) - 1, np.int64)
+    window_offsets, windows = window_hashes(word_offsets, hash_words(words), 3)
+    least = np.minimum.reduceat(windows, window_offsets[:-1])  # every line holds a word
+    begins, lines = offsets[:-1][np.diff(offsets) > 0], np.diff(offsets)[np.diff(offsets) > 0]
+    none = np.iinfo(np.uint64).max
+    first = np.repeat(np.minimum.reduceat(least, begins), lines)
+    second = np.repeat(np.minimum.reduceat(np.where(least == first, none, least), begins), lines)
+    rest = np.where(least == first, second, first)
+    return np.where(rest == none, 0, rest).astype(np.uint64).view(np.int64)
+
+
 def _line_structs(texts: pa.Array) -> pa.Array:
     offsets, places, lines = text_lines(texts)
-    hashes = hash_words(pc.ascii_trim_whitespace(pc.utf8_lower(lines)))
-    word_offsets, _ = split_words(lines)
+    lines = pc.utf8_lower(lines)
+    hashes = hash_words(pc.ascii_trim_whitespace(lines))
+    word_offsets, words = split_words(lines)
     fields = {
         "line": pa.array(hashes.view(np.int64)),
         "place": pa.array(places, pa.int32()),
         "words": pa.array(np.diff(word_offsets), pa.int32()),
         "again": pa.array(repeated_before(offsets, hashes)),
+        "rest": pa.array(_rest_signatures(offsets, word_offsets, words)),
     }
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
@@ -58,7 +77,7 @@ def measure(docs: DataFrame) -> DataFrame:
             found = text_statistics(batch.column("text"))
             columns = {"row": pa.array(np.arange(row, row + batch.num_rows))}
             columns |= {name: batch.column(name) for name in ("doc_id", "host", "text_key")}
-            columns |= {name: pa.array(found[name]) for name in ("signature", *COUNTS)}
+            columns |= {name: pa.array(found[name]) for name in COUNTS}
             yield pa.RecordBatch.from_pydict(columns | {"lines": _line_structs(batch.column("text"))})
             row += batch.num_rows
 
@@ -72,9 +91,9 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def common_lines(measured: DataFrame, max_documents: int) -> DataFrame:
     """Lines (``host``, ``line``) of over ``max_documents`` different documents of a host."""
-    lines = measured.select("host", "signature", F.explode("lines").alias("l")).where("NOT l.again")
+    lines = measured.select("host", F.explode("lines").alias("l")).where("NOT l.again")
     return (
-        lines.groupBy("host", "l.line", "signature").agg(F.count(F.lit(1)).alias("n"))
+        lines.groupBy("host", "l.line", "l.rest").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("documents"))
         .where((F.col("texts") > max_documents) & (2 * F.col("texts") > F.col("documents")))
         .select("host", "line")
@@ -105,7 +124,7 @@ def apply_rules(
     )
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     judged = (
-        measured.drop("lines", "signature").join(removed, "row", "left")
+        measured.drop("lines").join(removed, "row", "left")
         .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
         .withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
         .withColumn("base_failed", (words < min_words) | (100 * repeats > max_repeat_pct * words))

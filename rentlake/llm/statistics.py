@@ -67,8 +67,7 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     """One value per text and statistic; null texts count as empty.
 
     ``n_repeat_words`` counts the words inside any three-word window that the
-    text holds at least twice; ``signature`` is the least hash of those
-    windows, which copies with small changes mostly share.
+    text holds at least twice.
     """
     texts = pc.fill_null(texts, "")
     offsets, data = text_bytes(texts)
@@ -95,10 +94,6 @@ def text_statistics(texts: pa.Array) -> dict[str, np.ndarray]:
     for k in range(3):
         covered[repeated + k] = True
     found["n_repeat_words"] = per_text(word_offsets, covered[: len(hashes)])
-    signature = np.zeros(len(texts), np.uint64)
-    if len(windows):
-        signature[n_windows > 0] = np.minimum.reduceat(windows, window_offsets[:-1][n_windows > 0])
-    found["signature"] = signature.view(np.int64)
 
     line_offsets, _, lines = text_lines(texts)
     found["n_lines"] = np.diff(line_offsets)
