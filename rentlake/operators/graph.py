@@ -30,6 +30,13 @@ def _contract(edges: DataFrame) -> DataFrame:
     return below.union(roots.select("a", F.col("m").alias("b"))).distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every linked node has one link and is itself the root of none."""
+    ends = edges.selectExpr("a AS id", "1 AS up", "0 AS down").union(edges.selectExpr("b", "0", "1"))
+    nodes = ends.groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up > 1 OR (up = 1 AND down = 1)").limit(1).count() == 0
+
+
 def edge_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of ``edges`` (columns ``a``, ``b``, either order).
 
@@ -38,11 +45,7 @@ def edge_components(edges: DataFrame) -> DataFrame:
     """
     ordered = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     ordered, rounds = stored(ordered, "components"), 0
-    # Settled once every node has one link and no linked node is itself a root.
-    while (
-        ordered.groupBy("a").count().where("count > 1").limit(1).count()
-        or ordered.join(ordered.select(F.col("b").alias("a")).distinct(), "a", "left_semi").limit(1).count()
-    ):
+    while not _settled(ordered):
         ordered, rounds = stored(_contract(ordered), "components"), rounds + 1
     log.info("components settled after %d rounds", rounds)
     return ordered.select(F.col("a").alias("id"), F.col("b").alias("component"))
