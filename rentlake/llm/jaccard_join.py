@@ -112,7 +112,7 @@ def document_sets(docs: DataFrame, frequencies: np.ndarray, words: int, percent:
             arrays = [
                 pa.array(np.arange(row, row + len(sizes))), batch.column("doc_id"), pa.array(sizes, pa.int32()), pa.array(high.view(np.int64)), pa.array(low.view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes))), pa.array(bits, pa.binary()),
-            ]
+            ]
             yield pa.RecordBatch.from_arrays(arrays, ["row", "doc_id", "n", "set_high", "set_low", "prefix", "bits"])
             row += len(sizes)
 
@@ -168,7 +168,7 @@ def postings(leaders: DataFrame, frequencies: np.ndarray, percent: int) -> DataF
 def _near(n: np.ndarray, bits: list[bytes], component: np.ndarray, percent: int, most: int) -> Iterator[tuple[int, np.ndarray, bool]]:
     """For each member of a block its nearest candidates in other components, and whether it has more."""
     order = np.argsort(n, kind="stable")
-    n, component, bits = n[order], component[order], [bits[k] for k in order]
+    n, component, bits = n[order].astype(np.int64), component[order], [bits[k] for k in order]
     widths = np.array([len(b) for b in bits])
     folded: dict[int, np.ndarray] = {}
     for width in np.unique(widths):  # at this width: its own bitmaps and the next wider ones folded
@@ -177,30 +177,37 @@ def _near(n: np.ndarray, bits: list[bytes], component: np.ndarray, percent: int,
             row = np.frombuffer(bits[k], np.uint64)
             rows[k] = row if len(row) == width // 8 else row[: width // 8] ^ row[width // 8 :]
         folded[width] = rows
-    pairs: list[list[tuple[int, int]]] = [[] for _ in bits]
     for k in range(len(bits)):
-        end = int(np.searchsorted(n, 100 * n[k] // percent, "right"))
-        others = np.arange(k + 1, end)
+        begin = np.searchsorted(n, -(-percent * n[k] // 100))
+        others = np.arange(begin, np.searchsorted(n, 100 * n[k] // percent, "right"))
         others = others[component[others] != component[k]]
-        if len(others):
-            rows = folded[widths[k]]
-            apart = np.bitwise_count(rows[others] ^ rows[k]).sum(1)
-            close = apart * (100 + percent) <= (100 - percent) * (n[others] + n[k])
-            for other, distance in zip(others[close].tolist(), apart[close].tolist(), strict=True):
-                pairs[k].append((distance, other))
-                pairs[other].append((distance, k))
-    for k, found in enumerate(pairs):
-        if found:
-            nearest = sorted(found)[:most]
-            yield int(order[k]), order[[other for _, other in nearest]], len(found) > most
+        if not len(others):
+            continue
+        split = np.searchsorted(widths[others], widths[k])  # widths rise with n; narrower bitmaps come first
+        apart = np.concatenate([
+            np.bitwise_count(folded[width][part] ^ folded[width][k]).sum(1)
+            for width, part in ((widths[k] // 2, others[:split]), (widths[k], others[split:])) if len(part)
+        ])
+        close = apart * (100 + percent) <= (100 - percent) * (n[others] + n[k])
+        found = others[close][np.argsort(apart[close], kind="stable")]
+        if len(found):
+            yield int(order[k]), order[found[:most]], len(found) > most
+
+
+def open_blocks(blocks: DataFrame) -> DataFrame:
+    """The rows of ``blocks`` (``token``, ``doc_id``, ``component``) whose block spans several components, with its ``size``."""
+    sizes = blocks.groupBy("token").agg(
+        F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    return blocks.join(sizes.where("low != high").select("token", "size"), "token")
 
 
 def candidate_pairs(blocks: DataFrame, members: DataFrame, percent: int, most: int) -> DataFrame:
     """Nearest unlinked candidates of each block's members.
 
-    ``blocks`` has ``token``, ``doc_id``, ``component``.  Returns ``a``, ``b``
-    for a candidate pair and, where a member has candidates beyond ``most``, a
-    row with its ``token`` and ``a``.
+    ``blocks`` comes from ``open_blocks``.  Returns ``a``, ``b`` for a candidate
+    pair and, where a member has candidates beyond ``most``, a row with its
+    ``token`` and ``a``.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,20 +235,16 @@ def candidate_pairs(blocks: DataFrame, members: DataFrame, percent: int, most: i
                 columns = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, ["token", "a", "b"])
 
-    sizes = blocks.groupBy("token").agg(
-        F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
-    )
-    opened = blocks.join(sizes.where("low != high").select("token", "size"), "token")
     chunks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
     meets = F.transform(
         F.sequence(F.lit(0), F.col("chunks") - 1), lambda other: F.least(own, other) * F.col("chunks") + F.greatest(own, other)
     )
     dealt = (
-        opened.withColumn("chunks", chunks).select("token", "doc_id", "component", F.explode(meets).alias("part"))
+        blocks.withColumn("chunks", chunks).select("token", "doc_id", "component", F.explode(meets).alias("part"))
         .join(members.select("doc_id", "n", "bits"), "doc_id")
         .repartition("token", "part").sortWithinPartitions("token", "part")
-    )
+    )
     return dealt.mapInArrow(search, "token long, a long, b long")
 
 
@@ -307,18 +310,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     met = distinct.select("doc_id", "row").join(blocks.select("doc_id").distinct(), "doc_id")
     members = stored(likely_rows(sets.select("row", "n", "bits"), met, "row").join(met, "row").select("doc_id", "n", "bits"), "members")
 
-    labels, links, most = None, None, 1
+    # Every member starts alone.  Labels are links to the least member, so each round adds its links to them.
+    labels, most = stored(distinct.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("component")).where("false"), "labels"), 1
+    opened = open_blocks(blocks.withColumn("component", F.col("doc_id")))
     while True:
-        component = F.col("doc_id") if labels is None else F.coalesce("component", "doc_id")
-        labelled = blocks if labels is None else blocks.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        found = stored(
-            candidate_pairs(labelled.select("token", "doc_id", component.alias("component")), members, percent, most), "candidates"
-        )
-        similar = verified_links(found.where("b IS NOT NULL").select("a", "b").distinct(), texts, words, percent)
-        links = stored(similar if links is None else links.union(similar), "links")
-        labels = edge_components(links)
-        blocks = found.where("b IS NULL").select("token", F.col("a").alias("doc_id")).distinct()
-        if blocks.isEmpty():
+        found = stored(candidate_pairs(opened, members, percent, most), "candidates")
+        similar = stored(verified_links(found.where("b IS NOT NULL").select("a", "b").distinct(), texts, words, percent), "links")
+        if not similar.isEmpty():
+            labels = edge_components(similar.union(labels))
+        rest = found.where("b IS NULL").select("token", F.col("a").alias("doc_id")).distinct()
+        rest = rest.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        opened = stored(open_blocks(rest.select("token", "doc_id", F.coalesce("component", "doc_id").alias("component"))), "blocks")
+        if opened.isEmpty():
             break
         most *= 8
 

@@ -32,7 +32,7 @@ SCRIPT_RANGES = [
     (0x3130, 12), (0x3190, 0), (0x3400, 15), (0xA000, 16), (0xAC00, 12), (0xD7B0, 0), (0xF900, 15), (0xFB00, 1),
     (0xFB1D, 5), (0xFB50, 6), (0xFE00, 0), (0xFE70, 6), (0xFF00, 0), (0xFF66, 14), (0xFFA0, 12), (0xFFE0, 0),
     (0x10000, 17), (0x1F000, 0), (0x20000, 15), (0xE0000, 0),
-]
+]
 N_SCRIPTS = 18
 _STARTS, _SCRIPTS = (np.array(column) for column in zip(*SCRIPT_RANGES, strict=True))
 

@@ -28,7 +28,7 @@ BLOCKS = {
     "address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figure",
     "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table",
     "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
-}
+}
 TEXT_ELEMENTS = {"p", "pre", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that a new one of the same kind closes.
@@ -156,7 +156,7 @@ def main_text(page: str | None) -> str:
     return "\n\n".join(
         text for element, text, _ in blocks
         if element.within or not whole and element.branch is not None and element.branch.worth() >= enough
-    )
+    )
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

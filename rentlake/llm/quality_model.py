@@ -24,7 +24,7 @@ from rentlake.session import scratch_path
 FEATURES = (
     "log_words", "word_length", "capitals", "symbols", "pipes", "shouts", "stops", "digits", "accents",
     "words_a_line", "repeated_lines", "repeated_words", "new_words", "twin_words",
-)
+)
 
 
 def document_features(texts: pa.Array) -> np.ndarray:
@@ -37,7 +37,7 @@ def document_features(texts: pa.Array) -> np.ndarray:
         s["n_pipes"] / words, s["n_shouts"] / words, s["n_stops"] / words, s["n_digits"] / chars, plain / chars,
         np.log1p(s["n_words"] / lines), s["n_dup_lines"] / lines, s["n_repeat_words"] / words,
         s["n_new_words"] / words, s["n_twin_words"] / words,
-    ]
+    ]
     return np.column_stack(columns)
 
 

@@ -97,7 +97,7 @@ def common_lines(measured: DataFrame, max_documents: int) -> DataFrame:
         .groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("documents"))
         .where((F.col("texts") > max_documents) & (2 * F.col("texts") > F.col("documents")))
         .select("host", "line")
-    )
+    )
 
 
 def apply_rules(
@@ -121,14 +121,14 @@ def apply_rules(
     removed = (
         lines.join(common_lines(measured, max_documents), ["host", "line"])
         .groupBy("row").agg(F.sum("words").alias("n_removed_words"), F.collect_list("place").alias("removed"))
-    )
+    )
     words, repeats = F.col("n_words"), F.col("n_repeat_words")
     judged = (
         measured.drop("lines").join(removed, "row", "left")
         .withColumn("n_removed_words", F.coalesce("n_removed_words", F.lit(0)))
         .withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
         .withColumn("base_failed", (words < min_words) | (100 * repeats > max_repeat_pct * words))
-    )
+    )
     left = 100 * (words - F.col("n_removed_words")) >= min_left_pct * words
     return judged.withColumn("kept", ~F.col("base_failed") & left).select(
         "doc_id", *COUNTS, "base_failed", "kept", "n_removed_words", "removed", "text_key"

@@ -61,7 +61,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .select("host", "path", F.explode(expressions).alias("expression"))
         .withColumn("digest", F.sha2("expression", 256))
         .withColumn("short", F.substring("digest", 1, 8))
-    )
+    )
     hashed = (
         rules.select(F.concat("host", "path").alias("rule"), F.length("host").alias("host_length"), "verdict")
         .withColumn("rule_digest", F.sha2("rule", 256))
@@ -72,7 +72,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         expanded.join(hashed, "short").where("digest = rule_digest")
         .groupBy("host", "path").agg(best.alias("best"))
         .select("host", "path", "best.rule", "best.verdict")
-    )
+    )
     return urls.join(judged, ["host", "path"], "left").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )

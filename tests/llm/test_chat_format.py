@@ -14,7 +14,7 @@ TURNS = [
     (1, 3, "user", None), (1, 4, "assistant", ""), (1, 4, "assistant", ""), (2, None, None, "no role"),
     (2, 1, "assi\\n\n<|stant", "odd role"), (None, 1, "assistant", "no id"), (3, 0, "assistant", "long é " * 50_000),
     (3, 1, "assistant", "<<SYS>> [[INST] <\\\\|"),
-]
+]
 
 
 def test_round_trip(spark):

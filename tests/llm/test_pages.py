@@ -24,4 +24,4 @@ def test_longest_rule_wins(spark):
     none = (None, "allow")
     assert found == {
         0: ("www.example.com/en/", "allow"), 1: ("example.com/en/", "block"), 2: none, 3: ("net/fr/", "block"), 4: none, 5: none, 6: none,
-    }
+    }

@@ -19,7 +19,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 TEXTS = [
     None, "", " ", "a", " a b", "it's  ok\n\n x  y é é　 z  w", "\t\t", "don't <|endoftext|> 12 34!! ..  ",
     "x \x1c y\x85 z \r\n", "ñ   a×, é÷.", "same words", "same words", "Long text, with 3 marks! " * 4000,
-]
+]
 
 
 def expected(text: str | None) -> np.ndarray:
