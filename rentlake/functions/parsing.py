@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rentlake.functions.text import PYTHON_WHITESPACE
+
 RENT_TYPE = "decimal(18,4)"
 
 # Digits with an optional fractional part and nothing else.
@@ -70,6 +72,39 @@ def parse_iso_date(text: Column, strict: bool = False) -> Column:
     return F.when(t.rlike(ISO_DATE_PREFIX), _cast(F.substring(t, 1, 10), "date", strict))
 
 
+# Optional white space between the parts of a price or date.
+_GAP = f"[{PYTHON_WHITESPACE}]*"
+_SPACE = f"[{PYTHON_WHITESPACE}]+"
+# '$1,250.50 per week': amount, then an optional weekly or monthly period.
+WRITTEN_PRICE = (
+    rf"(?i)\A{_GAP}\$?{_GAP}((?:[0-9]{{1,3}}(?:,[0-9]{{3}})+|[0-9]+)(?:\.[0-9]+)?){_GAP}"
+    rf"(?:(pw|per{_SPACE}week|/{_GAP}week)|(pm|per{_SPACE}month|/{_GAP}month))?{_GAP}\z"
+)
+DAY_FIRST_DATE = rf"\A{_GAP}([0-9]{{1,2}}){_GAP}/{_GAP}([0-9]{{1,2}}){_GAP}/{_GAP}([0-9]{{4}}){_GAP}\z"
+YEAR_FIRST_DATE = rf"\A{_GAP}([0-9]{{4}}){_GAP}-{_GAP}([0-9]{{1,2}}){_GAP}-{_GAP}([0-9]{{1,2}}){_GAP}\z"
+
+
+def parse_written_price(text: Column) -> Column:
+    """Weekly rent of a price as people write it ('$550 pw', '$2,383 / month').
+
+    A monthly amount counts as amount x 12 / 52.  Ranges and words give NULL.
+    """
+    amount = F.regexp_replace(F.regexp_extract(text, WRITTEN_PRICE, 1), ",", "").try_cast("decimal(28,10)")
+    monthly = F.regexp_extract(text, WRITTEN_PRICE, 3) != F.lit("")
+    weekly = F.when(monthly, F.round(amount * F.lit(12) / F.lit(52), 4)).otherwise(F.round(amount, 4))
+    return F.when(text.rlike(WRITTEN_PRICE), weekly.try_cast(RENT_TYPE))
+
+
+def parse_written_date(text: Column) -> Column:
+    """A date written D/M/YYYY or YYYY-M-D; impossible dates and other text give NULL."""
+
+    def dated(pattern: str, year: int, month: int, day: int) -> Column:
+        parts = [F.regexp_extract(text, pattern, k) for k in (year, month, day)]
+        return F.when(text.rlike(pattern), F.concat_ws("-", *parts).try_cast("date"))
+
+    return F.coalesce(dated(DAY_FIRST_DATE, 3, 2, 1), dated(YEAR_FIRST_DATE, 1, 2, 3))
+
+
 def amenity_items(text: Column) -> Column:
     """Distinct amenity items of a free-text list.
 

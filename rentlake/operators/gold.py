@@ -156,6 +156,33 @@ def rank_suburbs(agg: DataFrame) -> DataFrame:
     return agg.withColumn("rent_rank_in_state", rank_desc("avg_weekly_rent", "state"))
 
 
+CHANGE_WATCHED = ("total_listings", "avg_weekly_rent", "market_signal", "rent_rank_in_state")
+
+
+def suburb_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What differs between two suburb summaries: suburbs only ``after`` has
+    ('new'), and those with another count, mean rent, signal or rank
+    ('changed').  A NULL state matches a NULL state."""
+    old = before.select(F.col("locality").alias("_locality"), F.col("state").alias("_state"), *[F.col(c).alias(f"_{c}") for c in CHANGE_WATCHED])
+    same_suburb = F.col("locality").eqNullSafe(F.col("_locality")) & F.col("state").eqNullSafe(F.col("_state"))
+    is_new = F.col("_total_listings").isNull()
+    moved = F.lit(False)
+    for name in CHANGE_WATCHED:
+        moved = moved | ~F.col(name).eqNullSafe(F.col(f"_{name}"))
+    return after.join(old, same_suburb, "left").where(is_new | moved).select(
+        "locality",
+        "state",
+        F.when(is_new, F.lit("new")).otherwise(F.lit("changed")).alias("change"),
+        (F.col("total_listings") - F.coalesce("_total_listings", F.lit(0))).alias("listings_added"),
+        F.col("_avg_weekly_rent").alias("avg_weekly_rent_before"),
+        F.col("avg_weekly_rent").alias("avg_weekly_rent_after"),
+        F.col("_market_signal").alias("market_signal_before"),
+        F.col("market_signal").alias("market_signal_after"),
+        F.col("_rent_rank_in_state").alias("rent_rank_before"),
+        F.col("rent_rank_in_state").alias("rent_rank_after"),
+    )
+
+
 def property_type_summary(silver: DataFrame) -> DataFrame:
     """One row per (property_type, state) of valid listings with a type."""
     rows = valid_listings(silver).where(F.col("property_type").isNotNull())

@@ -14,6 +14,8 @@ from rentlake.functions.parsing import (
     parse_count,
     parse_iso_date,
     parse_price,
+    parse_written_date,
+    parse_written_price,
     price_tier,
     starts_with_digit,
 )
@@ -116,6 +118,19 @@ def silver_rows(bronze: DataFrame, keep: tuple[str, ...] = (), strict: bool = Fa
     )
 
 
+def recovered_values(bronze: DataFrame) -> DataFrame:
+    """Rent and listing date of every Silver row, read from other notations
+    where Silver has none; values that Silver has stay as they are."""
+    price, listed = F.col("price_display_raw"), F.col("listed_date_raw")
+    return bronze.where(has_locality(F.col("locality"))).select(
+        "_source_file",
+        "price_display_raw",
+        F.coalesce(parse_price(price), parse_written_price(price)).alias("weekly_rent"),
+        "listed_date_raw",
+        F.coalesce(parse_iso_date(listed), parse_written_date(listed)).alias("listed_date"),
+    )
+
+
 def dropped_rows(bronze: DataFrame) -> DataFrame:
     """Bronze rows that Silver drops, with the reason: a NULL locality
     ('null_locality') or one that is blank after trimming ('blank_locality')."""

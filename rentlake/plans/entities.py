@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.operators import clusters
+from rentlake.operators import clusters, matched
 from rentlake.operators.market import agency_key
 from rentlake.operators.sketches import heavy_hitters
 from rentlake.plans.common import open_feed, silver_frame
@@ -38,3 +38,9 @@ def cross_posted_adverts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of advert ids for one property, with how many agencies posted them."""
     feed = open_feed(spark, tables_dir)
     return clusters.cross_posted_adverts(feed.lines, feed.drops)
+
+
+def suburb_property_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suburb rents with repeated and cross-posted adverts of a property counted once."""
+    feed = open_feed(spark, tables_dir)
+    return matched.suburb_property_summary(silver_frame(feed, keep=matched.SIGHTING), clusters.advert_clusters(feed.lines))

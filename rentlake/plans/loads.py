@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.operators import quality
-from rentlake.operators.bronze import bronze_columns, load_bronze, timestamp_literal
+from rentlake.operators.bronze import IngestGateError, bronze_columns, load_bronze, timestamp_literal
 from rentlake.operators.incremental import refresh_touched_states
 from rentlake.operators.silver import silver_rows
 from rentlake.operators.gold import property_type_summary, state_summary, suburb_summary
@@ -50,6 +50,30 @@ def bronze_append_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.read(BRONZE, spec.bronze_table)
 
 
+def bronze_ingest_all_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the feed once for every configured dataset, each in its own Bronze
+    table by its own column map and rules, and return all stored rows.
+
+    A dataset that a gate refuses is logged and leaves its table unwritten;
+    the others are loaded all the same.
+    """
+    feed = open_feed(spark, tables_dir)
+    lake = fresh_lake(spark, "datasets")
+    landed = None
+    for name in sorted(row[0] for row in feed.column_map.select("dataset").distinct().collect()):
+        spec = feed_spec(feed, name, bronze_table=name)
+        rows = bronze_frame(feed, spec)
+        try:
+            load_bronze(rows, spec, lake, TRUNCATE_AND_INSERT)
+            rows = lake.read(BRONZE, name)
+        except IngestGateError as err:
+            log.error("dataset %s not loaded: %s", name, err)
+            rows = rows.where("false")
+        named = rows.select(F.lit(name).alias("dataset"), *bronze_columns(spec))
+        landed = named if landed is None else landed.unionByName(named, allowMissingColumns=True)
+    return landed
+
+
 def bronze_upsert_rejected(spark: SparkSession, tables_dir: str, strategy: str = "upsert") -> DataFrame:
     """A load with an unsupported strategy fails and leaves Bronze as it was."""
     feed = open_feed(spark, tables_dir)

@@ -659,7 +659,88 @@ WHERE c.cluster_size >= 2
 GROUP BY c.cluster_id""",
 )
 
+LEGACY_COLUMNS = ", ".join(f"NULL AS {t}" if t in ("property_type", "listed_date_raw") else t for _, t in MAPPED)
+
+BRONZE_INGEST_ALL_DATASETS = WITH_BRONZE + f"""
+SELECT 'rental_listings' AS dataset, {BRONZE_COLS} FROM bronze
+UNION ALL
+SELECT 'rental_listings_legacy', {LEGACY_COLUMNS}, _ingested_at, _source_file, _pipeline_run_id,
+       concat_ws('|', CASE WHEN locality IS NULL THEN 'WARN:not_null_locality:null_locality' END,
+                 CASE WHEN state IS NULL OR trim(state, {WS}) = '' THEN 'WARN:state_not_empty:empty_state' END)
+FROM bronze"""
+
+SUBURBS = GOLD_SUBURB_SUMMARY.removeprefix(WITH_SILVER)
+
+GOLD_CHANGE_REPORT = WITH_SILVER_DATED + f""", newest AS (
+  SELECT max(snapshot_date) AS day FROM listing_drops WHERE drop_id IN (SELECT drop_id FROM rental_listings)),
+new AS ({SUBURBS}),
+old AS ({SUBURBS.replace("FROM silver WHERE", "FROM silver WHERE snapshot_date < (SELECT day FROM newest) AND")})
+SELECT new.locality, new.state, CASE WHEN old.locality IS NULL THEN 'new' ELSE 'changed' END AS change,
+       new.total_listings - coalesce(old.total_listings, 0) AS listings_added,
+       old.avg_weekly_rent AS avg_weekly_rent_before, new.avg_weekly_rent AS avg_weekly_rent_after,
+       old.market_signal AS market_signal_before, new.market_signal AS market_signal_after,
+       old.rent_rank_in_state AS rent_rank_before, new.rent_rank_in_state AS rent_rank_after
+FROM new LEFT JOIN old ON new.locality = old.locality AND new.state IS NOT DISTINCT FROM old.state
+WHERE (old.total_listings, old.avg_weekly_rent, old.market_signal, old.rent_rank_in_state)
+  IS DISTINCT FROM (new.total_listings, new.avg_weekly_rent, new.market_signal, new.rent_rank_in_state)"""
+
+# Prices and dates with all white space around their parts removed or made one space.
+PRICE_TEXT = "lower(trim(regexp_replace(price_display_raw, '\\s+', ' ', 'g')))"
+PRICE_AMOUNT = "\\$? ?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\\.[0-9]+)? ?"
+PRICE_NUMBER = f"TRY_CAST(regexp_replace({PRICE_TEXT}, '[^0-9.]', '', 'g') AS DECIMAL(18,4))"
+DATE_TEXT = "regexp_replace(listed_date_raw, '\\s*([/-])\\s*', '\\1', 'g')"
+
+SILVER_RECOVERED_VALUES = WITH_BRONZE + f"""
+SELECT _source_file, price_display_raw,
+       coalesce({price_parse('price_display_raw')},
+         CASE WHEN regexp_full_match({PRICE_TEXT}, '{PRICE_AMOUNT}(pw|per week|/ ?week)?') THEN {PRICE_NUMBER}
+              WHEN regexp_full_match({PRICE_TEXT}, '{PRICE_AMOUNT}(pm|per month|/ ?month)')
+              THEN CAST(CAST((24 * CAST({PRICE_NUMBER} * 10000 AS HUGEINT) + 52) // 104 AS DOUBLE) / 10000 AS DECIMAL(18,4)) END) AS weekly_rent,
+       listed_date_raw,
+       coalesce(CASE WHEN regexp_matches(trim(listed_date_raw, ' '), '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                     THEN TRY_CAST(substr(trim(listed_date_raw, ' '), 1, 10) AS DATE) END,
+         CASE WHEN regexp_full_match({DATE_TEXT}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+              THEN CAST(try_strptime({DATE_TEXT}, '%d/%m/%Y') AS DATE)
+              WHEN regexp_full_match({DATE_TEXT}, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+              THEN CAST(try_strptime({DATE_TEXT}, '%Y-%m-%d') AS DATE) END) AS listed_date
+FROM bronze WHERE locality IS NOT NULL AND trim(locality, ' ') <> ''"""
+
+SIGHTING_COLUMNS = ", listingId, snapshot_date, delivered_at, drop_id, line_no"
+WITH_SILVER_SEEN = (
+    f"WITH bronze AS ({warned(bronze_select(extra=', l.listingId, d.snapshot_date, d.delivered_at, l.drop_id, l.line_no'))}),\n"
+    f"silver AS ({silver_select(extra=SIGHTING_COLUMNS)})\n"
+)
+LATEST_FIRST = "ORDER BY snapshot_date DESC NULLS LAST, delivered_at DESC NULLS LAST, drop_id DESC, line_no DESC"
+
+MATCHED_RENT_INDEX = WITH_SILVER_SEEN + f""", monthly AS (
+  SELECT listingId, state, CAST(date_trunc('month', snapshot_date) AS DATE) AS month, weekly_rent
+  FROM silver WHERE {VALID} AND trim(state, ' ') <> '' AND snapshot_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY listingId, date_trunc('month', snapshot_date) {LATEST_FIRST}) = 1),
+links AS (
+  SELECT now.state, now.month, count(past.weekly_rent) AS matched_adverts,
+         exp(avg(ln(CAST(now.weekly_rent AS DOUBLE) / CAST(past.weekly_rent AS DOUBLE)))) AS link
+  FROM monthly now LEFT JOIN monthly past ON now.listingId = past.listingId AND past.month = now.month - INTERVAL 1 MONTH
+  GROUP BY now.state, now.month)
+SELECT a.state, a.month, a.matched_adverts, a.link, 100 * coalesce(product(b.link), 1) AS rent_index
+FROM links a LEFT JOIN links b ON a.state = b.state AND b.month <= a.month
+  AND b.month > (SELECT min(month) FROM links c WHERE c.state = a.state)
+GROUP BY a.state, a.month, a.matched_adverts, a.link"""
+
+SUBURB_PROPERTY_SUMMARY = WITH_SILVER_SEEN + f""", clusters AS ({ADVERT_CLUSTERS}),
+lines AS (SELECT s.*, c.cluster_id FROM silver s JOIN clusters c ON s.listingId = c.listingId WHERE {VALID}),
+properties AS (
+  SELECT locality, state, weekly_rent, count(*) OVER (PARTITION BY cluster_id) AS rows FROM lines
+  QUALIFY row_number() OVER (PARTITION BY cluster_id {LATEST_FIRST}) = 1)
+SELECT locality, state, count(*) AS properties, sum(rows) AS listing_rows, {mean('weekly_rent', 2)} AS avg_weekly_rent,
+       {median('weekly_rent')} AS median_weekly_rent
+FROM properties GROUP BY locality, state"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "bronze_ingest_all_datasets": BRONZE_INGEST_ALL_DATASETS,
+    "gold_change_report": GOLD_CHANGE_REPORT,
+    "silver_recovered_values": SILVER_RECOVERED_VALUES,
+    "matched_rent_index": MATCHED_RENT_INDEX,
+    "suburb_property_summary": SUBURB_PROPERTY_SUMMARY,
     "cross_posted_adverts": CROSS_POSTED_ADVERTS,
     "bronze_snapshot_partitions": BRONZE_SNAPSHOT_PARTITIONS,
     "trimmed_mean_rent_by_state": TRIMMED_MEAN_RENT_BY_STATE,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.operators import market
+from rentlake.operators import market, matched
 from rentlake.plans.common import open_feed, silver_frame
 
 SAMPLE_SEED = 42
@@ -102,3 +102,8 @@ def rolling_median_rent_28d(spark: SparkSession, tables_dir: str) -> DataFrame:
 def listing_age_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long adverts had been listed at their snapshot, per state."""
     return market.listing_age_by_state(_silver(spark, tables_dir, keep=("snapshot_date",)))
+
+
+def matched_rent_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly rent index per state from adverts seen in consecutive months."""
+    return matched.matched_rent_index(_silver(spark, tables_dir, matched.SIGHTING))
