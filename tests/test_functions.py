@@ -15,6 +15,8 @@ from rentlake.functions.parsing import (
     parse_count,
     parse_iso_date,
     parse_price,
+    parse_written_date,
+    parse_written_price,
     price_tier,
     starts_with_digit,
 )
@@ -103,6 +105,18 @@ def test_parse_iso_date(spark):
     ]
 
 
+def test_parse_written_price(spark):
+    values = ["$1,250 per week", " 550 PW", "2383 / month", "$2,600.00pm", "550 - 600", "1,25", "Contact agent", "", None, "99999999999999999999"]
+    expected = [Decimal("1250"), Decimal("550"), Decimal("549.9231"), Decimal("600"), *[None] * 6]
+    assert one_col(spark, values, parse_written_price) == expected
+
+
+def test_parse_written_date(spark):
+    values = ["3/2/2026", "31 / 12 / 2025", "2026-2-3", "30/02/2026", "2026-13-1", "3/2/26", "today", None]
+    expected = [dt.date(2026, 2, 3), dt.date(2025, 12, 31), dt.date(2026, 2, 3), *[None] * 5]
+    assert one_col(spark, values, parse_written_date) == expected
+
+
 def test_amenity_items(spark):
     values = ["Pool, Gym", "pool,gym,,POOL", '["Pool", "Gym"]', None, ""]
     got = one_col(spark, values, amenity_items)
