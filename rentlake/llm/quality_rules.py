@@ -7,9 +7,8 @@ boilerplate; they are removed, and a document of which little remains is
 rejected.
 
 Copies of a document repeat all of its lines without making them boilerplate.
-Each line therefore carries a signature of the rest of its document, which
-copies mostly share, and a line only exceeds the limits when the documents that
-hold it are for the most part different texts besides.
+Documents are therefore grouped by similarity first, and near-duplicates that
+hold a line count as one document.
 """
 
 from __future__ import annotations
@@ -24,46 +23,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.llm.batches import by_bytes
+from rentlake.llm.jaccard_join import near_duplicates
 from rentlake.llm.statistics import repeated_before, text_lines, text_statistics
-from rentlake.llm.words import hash_words, split_words, window_hashes
+from rentlake.llm.words import hash_words, split_words
 from rentlake.session import scratch_path
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURED = (
     "row long, doc_id long, host string, text_key long, "
     + ", ".join(f"{name} long" for name in COUNTS)
-    + ", lines array<struct<line: long, place: int, words: int, again: boolean, rest: long>>"
+    + ", lines array<struct<line: long, place: int, words: int, again: boolean>>"
 )
 
 
-def _rest_signatures(offsets: np.ndarray, word_offsets: np.ndarray, words: pa.Array) -> np.ndarray:
-    """For each line the least hash of the three-word windows in its text's other lines, 0 if there are none.
-
-    Lines with the same least hash, such as repeats, do not count as others.
-    """
-    if len(offsets) < 2 or not len(words):
-        return np.zeros(len(word_offsets) - 1, np.int64)
-    window_offsets, windows = window_hashes(word_offsets, hash_words(words), 3)
-    least = np.minimum.reduceat(windows, window_offsets[:-1])  # every line holds a word
-    begins, lines = offsets[:-1][np.diff(offsets) > 0], np.diff(offsets)[np.diff(offsets) > 0]
-    none = np.iinfo(np.uint64).max
-    first = np.repeat(np.minimum.reduceat(least, begins), lines)
-    second = np.repeat(np.minimum.reduceat(np.where(least == first, none, least), begins), lines)
-    rest = np.where(least == first, second, first)
-    return np.where(rest == none, 0, rest).astype(np.uint64).view(np.int64)
-
-
 def _line_structs(texts: pa.Array) -> pa.Array:
     offsets, places, lines = text_lines(texts)
     lines = pc.utf8_lower(lines)
     hashes = hash_words(pc.ascii_trim_whitespace(lines))
-    word_offsets, words = split_words(lines)
+    word_offsets, _ = split_words(lines)
     fields = {
         "line": pa.array(hashes.view(np.int64)),
         "place": pa.array(places, pa.int32()),
         "words": pa.array(np.diff(word_offsets), pa.int32()),
         "again": pa.array(repeated_before(offsets, hashes)),
-        "rest": pa.array(_rest_signatures(offsets, word_offsets, words)),
     }
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(list(fields.values()), list(fields)))
 
@@ -89,11 +71,17 @@ def measure(docs: DataFrame) -> DataFrame:
     ).mapInArrow(counts, MEASURED)
 
 
-def common_lines(measured: DataFrame, max_documents: int) -> DataFrame:
-    """Lines (``host``, ``line``) of over ``max_documents`` different documents of a host."""
-    lines = measured.select("host", F.explode("lines").alias("l")).where("NOT l.again")
+def common_lines(measured: DataFrame, groups: DataFrame, max_documents: int) -> DataFrame:
+    """Lines (``host``, ``line``) of over ``max_documents`` different documents of a host.
+
+    ``groups`` names the ``component_id`` of each ``doc_id``; a component counts
+    once.  Rows without a ``doc_id`` are told apart by their text.
+    """
+    groups = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    lines = measured.select("doc_id", "text_key", "host", F.filter("lines", lambda line: ~line["again"])["line"].alias("lines"))
+    held = lines.join(groups, "doc_id", "left").select("host", F.explode("lines").alias("line"), F.coalesce("component_id", "text_key").alias("document"))
     return (
-        lines.groupBy("host", "l.line", "l.rest").agg(F.count(F.lit(1)).alias("n"))
+        held.groupBy("host", "line", "document").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("documents"))
         .where((F.col("texts") > max_documents) & (2 * F.col("texts") > F.col("documents")))
         .select("host", "line")
@@ -119,7 +107,7 @@ def apply_rules(
     measured = spark.read.schema(MEASURED).parquet(path)
     lines = measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.place", "l.words")
     removed = (
-        lines.join(common_lines(measured, max_documents), ["host", "line"])
+        lines.join(common_lines(measured, near_duplicates(docs), max_documents), ["host", "line"])
         .groupBy("row").agg(F.sum("words").alias("n_removed_words"), F.collect_list("place").alias("removed"))
     )
     words, repeats = F.col("n_words"), F.col("n_repeat_words")

@@ -87,3 +87,18 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert kept[101].endswith(notice) and kept[200] == copied
     assert clean_documents(docs).columns == docs.columns
     assert apply_rules(docs.where("false")).count() == 0
+
+
+def test_pages_of_mostly_shared_lines_are_rejected(spark):
+    rng = random.Random(6)
+
+    def prose(n: int) -> str:
+        return " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+
+    # Made-up hosts: 2 to 10 lines with five sixths of the words stand on every page.
+    shared = {n: [prose(100 // n) for _ in range(n)] for n in (2, 4, 10)}
+    rows = [(1000 * n + k, "\n".join([prose(20), *lines]), f"host{n}") for n, lines in shared.items() for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = apply_rules(docs).collect()
+    assert len(found) == len(rows)
+    assert all(not row.kept and not row.base_failed and len(row.removed) == row.doc_id // 1000 for row in found)
