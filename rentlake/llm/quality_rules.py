@@ -80,12 +80,8 @@ def common_lines(measured: DataFrame, groups: DataFrame, max_documents: int) ->
     groups = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     lines = measured.select("doc_id", "text_key", "host", F.filter("lines", lambda line: ~line["again"])["line"].alias("lines"))
     held = lines.join(groups, "doc_id", "left").select("host", F.explode("lines").alias("line"), F.coalesce("component_id", "text_key").alias("document"))
-    return (
-        held.groupBy("host", "line", "document").agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("documents"))
-        .where((F.col("texts") > max_documents) & (2 * F.col("texts") > F.col("documents")))
-        .select("host", "line")
-    )
+    counted = held.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+    return counted.where(F.col("documents") > max_documents).select("host", "line")
 
 
 def apply_rules(

@@ -102,3 +102,16 @@ def test_pages_of_mostly_shared_lines_are_rejected(spark):
     found = apply_rules(docs).collect()
     assert len(found) == len(rows)
     assert all(not row.kept and not row.base_failed and len(row.removed) == row.doc_id // 1000 for row in found)
+
+
+def test_copies_of_a_page_do_not_hide_its_footer(spark):
+    rng = random.Random(8)
+
+    def prose(n: int) -> str:
+        return " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+
+    footer, copied = prose(15), prose(80)  # a made-up footer under different pages and many copies of one more
+    rows = [(k, f"{prose(80)}\n{footer}", "a") for k in range(12)] + [(100 + k, f"{copied} {k}\n{footer}", "a") for k in range(40)]
+    found = apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert len(found) == len(rows)
+    assert all(row.kept and row.removed == [1] for row in found)
