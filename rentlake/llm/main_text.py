@@ -4,7 +4,7 @@ A page is read into its block elements.  Every paragraph earns points for its
 length and its commas and passes them to its parent in full and to its
 grandparent by half; a container's points are discounted by the share of its
 text that sits in links.  The best container is the article, and siblings that
-score well enough belong to it.  Page furniture (menus, forms, adverts,
+score well enough or hold running text with few links belong to it.  Page furniture (menus, forms, adverts,
 comments and the like) is known by its element or by its class, id or role and
 never counts.
 """
@@ -43,6 +43,7 @@ TOKEN = re.compile(
 )
 NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
+PROSE_CHARS = 80
 
 
 class Element:
@@ -55,6 +56,10 @@ class Element:
         self.score = self.chars = self.link_chars = 0.0
         self.within, self.branch = False, None
 
+    def is_prose(self) -> bool:
+        """Whether it holds running text: long enough, or a paragraph of any length, and hardly any links."""
+        return (self.chars >= PROSE_CHARS or self.tag == "p") and 4 * self.link_chars < self.chars
+
     def worth(self) -> float:
         """Points, discounted by the share of the text that is links."""
         return self.score * (1 - min(1.0, self.link_chars / max(self.chars, 1)))
@@ -155,7 +160,7 @@ def main_text(page: str | None) -> str:
     best.within = True
     return "\n\n".join(
         text for element, text, _ in blocks
-        if element.within or not whole and element.branch is not None and element.branch.worth() >= enough
+        if element.within or not whole and element.branch is not None and (element.branch.worth() >= enough or element.branch.is_prose())
     )
 
 

@@ -16,6 +16,17 @@ def test_article_without_furniture():
     assert main_text(None) == main_text("") == main_text("<p>") == ""
 
 
+def test_text_beside_the_best_container_stays():
+    # Made-up pages without <article>.
+    long = [f"Sentence {k} goes on without any comma " * 9 for k in range(8)]
+    body = "".join(f"<p>{text}</p>" for text in long[:6])
+    menu = "<div><a href='/'>" + "More of our pages " * 9 + "</a></div>"
+    page = f"<body>{menu}<div><p>A short intro.</p><div class=body>{body}</div><p>{long[6]}</p></div></body>"
+    assert main_text(page).split("\n\n") == ["A short intro.", *(text.strip() for text in long[:7])]
+    page = f"<body>{menu}<section>{body}</section><section><p>{long[6]}</p><p>{long[7]}</p></section></body>"
+    assert main_text(page).split("\n\n") == [text.strip() for text in long]
+
+
 def test_longest_rule_wins(spark):
     urls = ["http://WWW.example.com/en/1?x", "http://m.example.com/en/1", "http://a.com", "http://b.net/fr/#a", "odd", None, "http://b.net/de/"]
     pages = spark.createDataFrame([(k, url, 0) for k, url in enumerate(urls)], "page_id long, url string, rule int")
