@@ -6,7 +6,8 @@ grandparent by half; a container's points are discounted by the share of its
 text that sits in links.  The best container is the article, and siblings that
 score well enough or hold running text with few links belong to it.  Page furniture (menus, forms, adverts,
 comments and the like) is known by its element or by its class, id or role and
-never counts.
+never counts.  A name alone does not discard a container that holds the page's
+<article>, <main> or most of its paragraphs.
 """
 
 from __future__ import annotations
@@ -33,9 +34,12 @@ TEXT_ELEMENTS = {"p", "pre", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that a new one of the same kind closes.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+# Whole names only: "site-footer" and "comment-list" are furniture, "has-sidebar" is not.
 NAMED_FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav\w*|"
-    r"newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|\s)(?:(?:article|global|main|page|post|site)[_-])?"
+    r"(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav\w*|"
+    r"newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
+    r"(?:[_-](?:area|bar|block|body|box|buttons?|container|items?|links?|list|menu|posts?|section|widget|wrapper|\d+))*(?:$|\s)",
     re.IGNORECASE,
 )
 TOKEN = re.compile(
@@ -49,10 +53,10 @@ PROSE_CHARS = 80
 class Element:
     """An element of the page, its points and how much text it holds."""
 
-    __slots__ = ("tag", "parent", "furniture", "score", "chars", "link_chars", "within", "branch")
+    __slots__ = ("tag", "parent", "furniture", "name", "score", "chars", "link_chars", "within", "branch")
 
-    def __init__(self, tag: str, parent: Element | None, furniture: bool):
-        self.tag, self.parent, self.furniture = tag, parent, furniture
+    def __init__(self, tag: str, parent: Element | None, furniture: bool, name: str = ""):
+        self.tag, self.parent, self.furniture, self.name = tag, parent, furniture, name
         self.score = self.chars = self.link_chars = 0.0
         self.within, self.branch = False, None
 
@@ -65,16 +69,38 @@ class Element:
         return self.score * (1 - min(1.0, self.link_chars / max(self.chars, 1)))
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
+def _furniture(tag: str, attributes: str) -> tuple[bool, str]:
+    """Whether the element is page furniture for certain, and the name that suggests so."""
     if tag in FURNITURE:
-        return True
+        return True, ""
     if not attributes.strip():
-        return False
+        return False, ""
+    suggested = ""
     for name, *values in NAMES.findall(attributes):
         value = "".join(values)
-        if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value == "true") or NAMED_FURNITURE.search(value):
-            return tag not in ("html", "body", "article", "main")
-    return False
+        if name.lower() == "hidden" or (name.lower() == "aria-hidden" and value == "true"):
+            return tag not in ("html", "body", "article", "main"), ""
+        if found := NAMED_FURNITURE.search(value):
+            suggested = suggested or found[1].lower()
+    return False, suggested
+
+
+def _discard_named(elements: list[Element], blocks: list[tuple[Element, str, int]]) -> None:
+    """Mark what lies in containers named as furniture, unless they hold the article."""
+    if not any(element.name for element in elements):
+        return
+    holds, prose = set(), dict.fromkeys(elements, 0)
+    for element, text, _ in blocks:
+        prose[element] += len(text) if element.tag == "p" else 0
+    for element in reversed(elements[1:]):
+        prose[element.parent] += prose[element]
+        if element in holds or element.tag in ("article", "main") and not element.name and not element.furniture:
+            holds.add(element.parent)
+    for element in elements[1:]:
+        named = element.name and element.tag not in ("html", "body", "article", "main")
+        # Comments may well outweigh an article.
+        most = 2 * prose[element] > prose[elements[0]] and not element.name.startswith(("comment", "disqus"))
+        element.furniture |= element.parent.furniture or bool(named and element not in holds and not most)
 
 
 def read_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str, int]]]:
@@ -108,7 +134,7 @@ def read_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str, int]
             linked = 0 if end else 1
         elif tag == "br":
             add(" ")
-        elif tag in BLOCKS or tag in FURNITURE or _is_furniture(tag, attributes):
+        elif tag in BLOCKS or tag in FURNITURE or any(_furniture(tag, attributes)):
             close_block()
             if end:
                 open_one = inside
@@ -118,13 +144,15 @@ def read_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str, int]
             elif tag not in VOID:
                 if inside.tag in SELF_CLOSING.get(tag, ()) or (inside.tag == "p" and tag in BLOCKS):
                     inside = inside.parent
-                inside = Element(tag, inside, inside.furniture or _is_furniture(tag, attributes))
+                certain, name = _furniture(tag, attributes)
+                inside = Element(tag, inside, inside.furniture or certain, name)
                 elements.append(inside)
         elif end and inside.tag == tag:  # the end of an inline element that was taken for furniture
             inside = inside.parent
     add(page[at:])
     close_block()
-    return elements, blocks
+    _discard_named(elements, blocks)
+    return elements, [block for block in blocks if not block[0].furniture]
 
 
 def main_text(page: str | None) -> str:

@@ -27,6 +27,16 @@ def test_text_beside_the_best_container_stays():
     assert main_text(page).split("\n\n") == [text.strip() for text in long]
 
 
+def test_a_class_name_does_not_discard_the_article():
+    text = "Words of the article, and more of them, go on here. " * 5
+    note = "<div class='site-footer'><p>Made-up, small, print</p></div><div class='comment-list'><p>I, too, agree</p></div>"
+    for name in ("content has-sidebar", "no-sidebar", "sidebar", "page-header widget"):
+        for tag in ("article", "main", "div"):
+            assert main_text(f"<body><div class='{name}'><{tag}><p>{text}</p></{tag}></div>{note}</body>") == text.strip()
+    comments = f"<div class='comments'><p>{text * 3}</p></div>"
+    assert main_text(f"<body><div><p>{text}</p></div>{comments}</body>") == text.strip()
+
+
 def test_longest_rule_wins(spark):
     urls = ["http://WWW.example.com/en/1?x", "http://m.example.com/en/1", "http://a.com", "http://b.net/fr/#a", "odd", None, "http://b.net/de/"]
     pages = spark.createDataFrame([(k, url, 0) for k, url in enumerate(urls)], "page_id long, url string, rule int")
