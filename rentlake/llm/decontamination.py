@@ -10,9 +10,10 @@ unscored.  Most passages cannot reach it for any item: the maxima of their
 terms over each range of items are added up in numpy for all passages of a
 batch, and only where a sum is high enough does the search begin.
 
-A hit is then verified word by word: both the question (all sentences but the
-last) and the answer (the last one) must largely occur in the passage in their
-own word order.
+Passages are wide enough for the longest item.  A hit is therefore verified word
+by word in windows of about the item's own length: one of them must reach the
+threshold by itself and largely hold both the question (all sentences but the
+last) and the answer (the last one) in their own word order.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from rentlake.llm.words import split_words
 K1, B = 1.2, 0.75
 POSTINGS_A_BLOCK = 32
 ITEM_RANGES = 64
+SHORTEST_STEP = 16
 LEAKS = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double, first_word long"
 _EDGES = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _SENTENCE = re.compile(r"(?<=[.?!])\s+")
@@ -92,17 +94,33 @@ class BenchmarkIndex:
         for k, postings in enumerate(self.postings):
             ranges = np.array(postings.items) * ITEM_RANGES // len(items)
             np.maximum.at(self.range_most[k], ranges, np.array(postings.weights, np.float32))
+        self.weights: list[dict[str, float]] = [{} for _ in items]
+        for term, postings in found.items():
+            for item, weight in zip(*postings, strict=True):
+                self.weights[item][term] = weight
+        self.lengths = [len(terms) for terms in texts]
         self.parts = []
         for _, text in items:
             sentences = [terms for sentence in _SENTENCE.split(text) if (terms := _text_terms(sentence))]
             question = [term for terms in sentences[:-1] or sentences for term in terms]
             self.parts.append((_pairs(question), _pairs(sentences[-1]) if len(sentences) > 1 else set()))
-        self.longest = max(map(len, texts), default=0)
+        self.longest = max(self.lengths, default=0)
 
     def range_start(self, k: int) -> int:
         """First item of range ``k``."""
         return -(-k * len(self.item_ids) // ITEM_RANGES)
 
+    def windows(self, item: int, terms: list[str]) -> Iterator[tuple[float, float, float, int]]:
+        """Score, question overlap, answer overlap and first term of the windows of ``terms`` that an item of this length fits into."""
+        step = max(self.lengths[item], SHORTEST_STEP)
+        for begin in range(0, max(1, len(terms) - step), step):
+            said = terms[begin : begin + 2 * step]
+            distinct = set(said)
+            score = sum(weight for term, weight in self.weights[item].items() if term in distinct)
+            pairs = _pairs(said) | {(term,) for term in said}
+            question, answer = (len(part & pairs) / len(part) if part else 1.0 for part in self.parts[item])
+            yield score, question, answer, begin
+
     def above(self, query: list[int], threshold: float, first: int = 0, last: int | None = None) -> Iterator[tuple[int, float]]:
         """(item, score) of the items from ``first`` up to ``last`` (exclusive) that reach
         ``threshold`` for the distinct terms of ``query``."""
@@ -167,7 +185,7 @@ def find_leaks(
 
 
 def _search(docs: DataFrame, index: BenchmarkIndex, threshold: float, overlap: float) -> DataFrame:
-    step = max(index.longest, 16)  # passages of two steps: every item fits whole into one
+    step = max(index.longest, SHORTEST_STEP)  # passages of two steps: every item fits whole into one
 
     def passages(offsets: np.ndarray, term: np.ndarray) -> Iterator[tuple[int, int, int, list[int]]]:
         """(text, first word, last word, ranges) of the passages whose maxima reach the threshold for some range of items."""
@@ -202,13 +220,13 @@ def _search(docs: DataFrame, index: BenchmarkIndex, threshold: float, overlap: f
                 hits = [hit for k in ranges for hit in index.above(query, threshold, index.range_start(k), index.range_start(k + 1))]
                 if not hits:
                     continue
-                said_terms = [term for term in names.take(coded.indices[begin:end]).to_pylist() if term]
-                said = _pairs(said_terms) | {(term,) for term in said_terms}
-                for item, score in hits:
-                    question, answer = (len(part & said) / len(part) if part else 1.0 for part in index.parts[item])
-                    if min(question, answer) >= overlap:
-                        row = (score, question, answer, begin - int(offsets[text]))
-                        best[text, item] = max(row, best.get((text, item), row))
+                said = [(k, term) for k, term in enumerate(names.take(coded.indices[begin:end]).to_pylist(), begin - int(offsets[text])) if term]
+                said_terms = [term for _, term in said]
+                for item, _ in hits:
+                    for score, question, answer, first in index.windows(item, said_terms):
+                        if score >= threshold - 1e-9 and min(question, answer) >= overlap:
+                            row = (score, question, answer, said[first][0])
+                            best[text, item] = max(row, best.get((text, item), row))
             if best:
                 doc_ids = batch.column("doc_id").take(pa.array([text for text, _ in best]))
                 columns = [pa.array(column) for column in zip(*best.values(), strict=True)]

@@ -44,3 +44,16 @@ def test_planted_leaks_are_found_and_clean_documents_stay(spark):
     assert sorted(row.doc_id for row in without_leaks(docs, benchmark).collect()) == [row[0] for row in rows]
     assert find_leaks(docs, benchmark.where("false")).count() == 0
     assert find_leaks(docs.where("false"), benchmark).count() == 0
+
+
+def test_a_long_item_does_not_widen_the_search_for_short_ones(spark):
+    rng = random.Random(7)
+    short, long = "a1 a2 a3 a4 a5 a6 a7 a8 a9. b1 b2 b3 b4 b5.", sentences(rng, 2000)
+    terms = short.replace(".", "").split()
+    # Made-up documents: the short item's word pairs far apart, the item as it is, and the long item.
+    scattered = " ".join(f"{one} {two} {sentences(rng, 100)}" for one, two in zip(terms, terms[1:], strict=False))
+    whole = f"{sentences(rng, 700)} {short} {sentences(rng, 700)}"
+    docs = spark.createDataFrame([(1, scattered), (2, whole), (3, f"{sentences(rng, 900)} {long}")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, short), (2, long)], "item_id long, text string")
+    found = {(row.doc_id, row.item_id) for row in find_leaks(docs, benchmark).collect()}
+    assert (1, 1) not in found and {(2, 1), (3, 2)} <= found
