@@ -39,6 +39,7 @@ FLUSH_NGRAMS = 2_000_000  # n-grams a task counts before it hands them on
 WORD_BYTES, COUNT_BYTES = 5, 6  # width of word numbers and counts between tasks
 CELL_BITS = 12
 BEGIN, END = np.uint64(0), np.uint64(1)  # words are numbered from 2
+FREQUENT_WORDS, SAMPLE_BYTES = 1 << 16, 64_000_000  # words with short numbers, and the text sampled to find them
 # What a level knows of an n-gram: its count (below the longest n-grams: the
 # different words seen before it), its occurrences in the texts, and, as a
 # context, the sum of its followers' counts and how many have a count of 1, 2 and more.
@@ -56,14 +57,51 @@ def ngram_keys(words: list[np.ndarray], n: int) -> np.ndarray:
     return key
 
 
-def token_sequences(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class WordNumbers:
+    """Numbers words: the most frequent ones by rank, all others by hash.
+
+    Small numbers pack well.  Which words have them changes nothing else, so a
+    bounded sample is enough to find them.
+    """
+
+    hashes: np.ndarray  # ascending
+    ranks: np.ndarray
+
+    def __call__(self, words: pa.Array) -> np.ndarray:
+        coded = words.dictionary_encode()
+        own = hash_words(coded.dictionary)
+        numbers = own >> np.uint64(65 - 8 * WORD_BYTES) | np.uint64(1 << (8 * WORD_BYTES - 1))
+        if len(self.hashes):
+            place = np.minimum(np.searchsorted(self.hashes, own), len(self.hashes) - 1)
+            numbers = np.where(self.hashes[place] == own, self.ranks[place] + np.uint64(2), numbers)
+        return numbers[coded.indices.to_numpy()]
+
+
+def number_words(texts: DataFrame, size: int) -> WordNumbers:
+    """Short numbers for the FREQUENT_WORDS most frequent words in a sample of ``texts``, which hold ``size`` bytes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "text", 8_000_000):
+            _, words = split_words(pc.ascii_lower(batch.column("text")))
+            found, counts = np.unique(hash_words(words), return_counts=True)
+            most = np.argsort(-counts, kind="stable")[:FREQUENT_WORDS]
+            yield pa.RecordBatch.from_arrays([pa.array(found[most].view(np.int64)), pa.array(counts[most])], ["word", "n"])
+
+    sample = texts.sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=0).mapInArrow(count, "word long, n long")
+    ranked = sample.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
+    hashes = np.array([row["word"] for row in ranked.collect()], np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return WordNumbers(hashes[order], order.astype(np.uint64))
+
+
+def token_sequences(texts: pa.Array, order: int, number: WordNumbers) -> tuple[np.ndarray, np.ndarray]:
     """Offsets and word numbers of all texts: ``order`` - 1 begin marks, the words with A-Z lower-cased, an end mark."""
     offsets, words = split_words(pc.ascii_lower(pc.fill_null(texts, "")))
-    numbers = np.maximum(hash_words(words) >> np.uint64(64 - 8 * WORD_BYTES), np.uint64(2))
     placed = offsets + np.arange(len(offsets)) * order
     sequence = np.full(placed[-1], BEGIN)
     text = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    sequence[np.arange(len(numbers)) + text * order + order - 1] = numbers
+    sequence[np.arange(len(words)) + text * order + order - 1] = number(words)
     sequence[placed[1:] - 1] = END
     return placed, sequence
 
@@ -124,8 +162,9 @@ def _write_slice(path: str, keys: np.ndarray, fields: list[np.ndarray]) -> None:
     low = keys & np.uint64((1 << 44) - 1)
     order = np.argsort(low)
     low, cells = low[order], np.arange((1 << CELL_BITS) + 1, dtype=np.uint64) << np.uint64(32)
-    rows, codes = np.unique(np.stack(fields, 1)[order], axis=0, return_inverse=True)
-    codes = codes.ravel().astype(np.min_scalar_type(max(len(rows) - 1, 0)))
+    _, first, codes = np.unique(ngram_keys(fields, len(low)), return_index=True, return_inverse=True)
+    rows = np.stack([field[first] for field in fields], 1)
+    codes = codes[order].astype(np.min_scalar_type(max(len(rows) - 1, 0)))
     head = np.array([len(low), len(rows), codes.itemsize], "<u8")
     store, name = file_system(path)
     store.create_dir(name.rpartition("/")[0], recursive=True)
@@ -180,6 +219,7 @@ class LanguageModel:
 
     path: str
     order: int
+    number: WordNumbers
     slice_bits: int
     discounts: tuple[tuple[float, float, float, float], ...]
     empty: tuple[int, ...]  # FIELDS of the empty n-gram
@@ -212,6 +252,7 @@ def train_model(texts: DataFrame, path: str, order: int = 3) -> LanguageModel:
     texts = texts.select(F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(20, max(0, math.ceil(math.log2(max(size, 1) / SLICE_BYTES))))
+    number = number_words(texts, size)
     types = pa.schema([("slice", pa.int32()), ("level", pa.int32()), ("data", pa.binary()), ("totals", pa.list_(pa.int64()))])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +265,7 @@ def train_model(texts: DataFrame, path: str, order: int = 3) -> LanguageModel:
                 yield pa.RecordBatch.from_pylist(list(_messages(words, [np.ones(len(words[0]), np.uint64)], bits)), types)
 
         for batch in by_bytes(batches, "text"):
-            offsets, sequence = token_sequences(batch.column("text"), order)
+            offsets, sequence = token_sequences(batch.column("text"), order, number)
             last = np.ones(len(sequence), bool)
             for k in range(order - 1):
                 last[offsets[:-1] + k] = False
@@ -271,7 +312,7 @@ def train_model(texts: DataFrame, path: str, order: int = 3) -> LanguageModel:
     totals = counted.groupBy("level").agg(F.array(*(F.sum(F.get("totals", F.lit(k))) for k in range(6))).alias("totals"))
     found = {row["level"]: row["totals"] for row in totals.collect()}  # one row a level
     by_length = tuple(discounts(*found.get(n, [0] * 6)[:4]) for n in range(1, order + 1))
-    return LanguageModel(path, order, bits, by_length, tuple(found.get(0, [0] * 6)))
+    return LanguageModel(path, order, number, bits, by_length, tuple(found.get(0, [0] * 6)))
 
 
 class _Lookup:
@@ -330,7 +371,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = _Lookup(model)
         for batch in by_bytes(batches, "text", 4_000_000):
-            offsets, sequence = token_sequences(batch.column("text"), model.order)
+            offsets, sequence = token_sequences(batch.column("text"), model.order, model.number)
             last = np.ones(len(sequence), bool)
             for k in range(model.order - 1):
                 last[offsets[:-1] + k] = False
