@@ -39,7 +39,7 @@ FLUSH_NGRAMS = 2_000_000  # n-grams a task counts before it hands them on
 WORD_BYTES, COUNT_BYTES = 5, 6  # width of word numbers and counts between tasks
 CELL_BITS = 12
 BEGIN, END = np.uint64(0), np.uint64(1)  # words are numbered from 2
-FREQUENT_WORDS, SAMPLE_BYTES = 1 << 16, 64_000_000  # words with short numbers, and the text sampled to find them
+FREQUENT_WORDS, SAMPLE_BYTES = 1 << 19, 64_000_000  # words with short numbers, and the text sampled to find them
 # What a level knows of an n-gram: its count (below the longest n-grams: the
 # different words seen before it), its occurrences in the texts, and, as a
 # context, the sum of its followers' counts and how many have a count of 1, 2 and more.
@@ -74,7 +74,7 @@ class WordNumbers:
         numbers = own >> np.uint64(65 - 8 * WORD_BYTES) | np.uint64(1 << (8 * WORD_BYTES - 1))
         if len(self.hashes):
             place = np.minimum(np.searchsorted(self.hashes, own), len(self.hashes) - 1)
-            numbers = np.where(self.hashes[place] == own, self.ranks[place] + np.uint64(2), numbers)
+            numbers = np.where(self.hashes[place] == own, self.ranks[place].astype(np.uint64) + np.uint64(2), numbers)
         return numbers[coded.indices.to_numpy()]
 
 
@@ -90,9 +90,9 @@ def number_words(texts: DataFrame, size: int) -> WordNumbers:
 
     sample = texts.sample(min(1.0, SAMPLE_BYTES / max(size, 1)), seed=0).mapInArrow(count, "word long, n long")
     ranked = sample.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    hashes = np.array([row["word"] for row in ranked.collect()], np.int64).view(np.uint64)
+    hashes = ranked.select("word").toArrow()["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return WordNumbers(hashes[order], order.astype(np.uint64))
+    return WordNumbers(hashes[order], order.astype(np.uint32))
 
 
 def token_sequences(texts: pa.Array, order: int, number: WordNumbers) -> tuple[np.ndarray, np.ndarray]:
