@@ -1,4 +1,4 @@
-"""Previous and next values along an ordered key without per-key windows.
+"""Previous, next and latest earlier values along an ordered key without per-key windows.
 
 ``Window.partitionBy(key)`` sends every row of a key to one task, so one key
 holding a third of all rows would hold a third of the data in one task.  The
@@ -84,3 +84,32 @@ def with_neighbours(
         (~F.col("_last_here") | F.coalesce(after_same, F.lit(False))).alias("has_next"),
     )
     return out
+
+
+def as_of_join(left: DataFrame, right: DataFrame, keys: list[str], time: str, partitions: int | None = None) -> DataFrame:
+    """Every row of ``left`` with ``found``: the latest row of ``right`` with equal
+    ``keys`` (NULL equals NULL) and a strictly earlier ``time``, else NULL.
+
+    ``found`` is a struct of ``time`` and the other columns of ``right``.  Both
+    sides are sorted together by key and time, over ranges, so that a key with
+    very many rows spans several tasks.  The last value is carried along inside
+    a range; what a range inherits from those before it comes from one row per
+    range.  Rows of ``right`` are unique in ``keys`` and ``time``.
+    """
+    key = F.struct(*keys).alias("_key")
+    values = F.struct(time, *(c for c in right.columns if c not in (*keys, time)))
+    row = F.struct(*left.columns)
+    # At one time, left rows come first: they do not see right rows of that time.
+    sides = left.select(key, F.col(time).alias("_time"), F.lit(0).alias("_side"), F.xxhash64(row).alias("_spread"), row.alias("_row"))
+    known = right.select(key, F.col(time).alias("_time"), F.lit(1).alias("_side"), F.lit(0).cast("long").alias("_spread"), values.alias("_found"))
+    ranged = _ranged(sides.unionByName(known, allowMissingColumns=True), "_key", ["_time", "_side", "_spread"], partitions)
+
+    ends = ranged.where("_side = 1").groupBy("_p").agg(F.max(F.struct("_key", "_time", "_found")).alias("end"))
+    ends = ranged.select("_p").distinct().join(ends, "_p", "left")
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    inherited = ends.select("_p", F.max("end").over(before).alias("_before"))
+    so_far = Window.partitionBy("_p", "_key").orderBy("_time", "_side").rowsBetween(Window.unboundedPreceding, 0)
+    carried = ranged.withColumn("_last", F.last("_found", ignorenulls=True).over(so_far)).where("_side = 0")
+    joined = carried.join(F.broadcast(inherited), "_p")
+    same_key = F.col("_before").isNotNull() & F.col("_before._key").eqNullSafe(F.col("_key"))
+    return joined.select("_row.*", F.coalesce("_last", F.when(same_key, F.col("_before._found"))).alias("found"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.operators import adverts
+from rentlake.operators import adverts, nearby
 from rentlake.operators.deliveries import arrival_waves
 from rentlake.plans.common import open_feed
 from rentlake.session import ensure_checkpoint_dir, fresh_lake
@@ -87,3 +87,9 @@ def days_on_market_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_new_adverts_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Adverts first seen in each week, by state."""
     return adverts.weekly_new_adverts(_seen(spark, tables_dir, "state"))
+
+
+def nearby_comparables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each advert's rent against its five nearest comparable adverts."""
+    seen = _seen(spark, tables_dir, "price_display", "propertyType", "bedrooms", "latitude", "longitude")
+    return nearby.nearby_comparables(nearby.located_adverts(seen))

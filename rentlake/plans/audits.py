@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rentlake.operators import deliveries, profiling, quality
+from rentlake.operators import deliveries, profiling, quality, redeliveries
 from rentlake.operators.bronze import load_bronze
 from rentlake.operators.silver import dropped_rows
 from rentlake.plans.common import DEFAULT_AS_OF, bronze_frame, feed_spec, open_feed, silver_frame
@@ -134,6 +134,12 @@ def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliveries.redelivered_files(feed.drops, feed.lines)
 
 
+def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each re-delivered file changed against its previous delivery."""
+    feed = open_feed(spark, tables_dir)
+    return redeliveries.redelivery_changes(feed.lines, feed.drops)
+
+
 def exact_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines written more than once in the same file."""
     return deliveries.exact_duplicate_lines(open_feed(spark, tables_dir).lines)

@@ -735,6 +735,56 @@ SELECT locality, state, count(*) AS properties, sum(rows) AS listing_rows, {mean
        {median('weekly_rent')} AS median_weekly_rent
 FROM properties GROUP BY locality, state"""
 
+NEARBY_COMPARABLES = "WITH " + SIGHTINGS.rstrip() + f""",
+latest AS (
+  SELECT DISTINCT ON (listingId) listingId, {price_parse('price_display', WS)} AS weekly_rent,
+         lower(trim({clean('propertyType')}, ' ')) AS property_type, {count_parse(clean('bedrooms'))} AS bedrooms,
+         CASE WHEN regexp_full_match(trim(latitude, {WS}), '-?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(latitude, {WS}) AS DOUBLE) END AS lat,
+         CASE WHEN regexp_full_match(trim(longitude, {WS}), '-?[0-9]+(\\.[0-9]+)?') THEN CAST(trim(longitude, {WS}) AS DOUBLE) END AS lon
+  FROM sightings ORDER BY listingId, snapshot_date DESC, delivered_at DESC, drop_id DESC, line_no DESC),
+adverts AS (SELECT * FROM latest WHERE weekly_rent > 0 AND trim(property_type, ' ') <> '' AND bedrooms IS NOT NULL
+            AND abs(lat) <= 90 AND abs(lon) <= 180),
+pairs AS (
+  SELECT a.listingId, b.listingId AS other, b.weekly_rent AS rent,
+         CAST(round(2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+              + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2))))) AS BIGINT) AS metres
+  FROM adverts a JOIN adverts b ON a.property_type = b.property_type AND a.bedrooms = b.bedrooms AND a.listingId <> b.listingId),
+nearest AS (SELECT * FROM pairs WHERE metres <= 5000
+            QUALIFY row_number() OVER (PARTITION BY listingId ORDER BY metres, other) <= 5),
+compared AS (SELECT listingId, count(*) AS n, max(metres) AS farthest_m, median(CAST(rent AS DOUBLE)) AS median_rent FROM nearest GROUP BY listingId)
+SELECT listingId, weekly_rent, CAST(coalesce(n, 0) AS INTEGER) AS comparables, farthest_m, median_rent,
+       (CAST(weekly_rent AS DOUBLE) / median_rent - 1) * 100 AS gap_pct
+FROM adverts LEFT JOIN compared USING (listingId)"""
+
+RENT_VS_PRIOR_MARKET = WITH_SILVER_SEEN + """, valid AS (SELECT * FROM silver WHERE has_valid_price),
+market AS (SELECT locality, state, snapshot_date, median(CAST(weekly_rent AS DOUBLE)) AS m FROM valid GROUP BY ALL),
+prior AS (SELECT locality, state, snapshot_date,
+                 lag(snapshot_date) OVER w AS prior_date, lag(m) OVER w AS prior_median
+          FROM market WINDOW w AS (PARTITION BY locality, state ORDER BY snapshot_date))
+SELECT v.drop_id, v.line_no, v.snapshot_date, v.locality, v.state, v.weekly_rent, prior_date, prior_median,
+       (CAST(v.weekly_rent AS DOUBLE) / prior_median - 1) * 100 AS gap_pct
+FROM valid v JOIN prior p ON v.locality = p.locality AND v.state IS NOT DISTINCT FROM p.state AND v.snapshot_date = p.snapshot_date"""
+
+CONTENT_COLUMNS = ("listingId", "price_display", "propertyType", "locality", "state", "postcode", "bedrooms", "bathrooms", "parking",
+                   "amenities", "description", "listedDate", "agencyName", "url", "latitude", "longitude")
+SIDE_VALUES = ", ".join(f"list_sort(list(DISTINCT [{c}])) AS v_{c}" for c in CONTENT_COLUMNS)
+
+REDELIVERY_CHANGES = f"""WITH pairs AS (
+  SELECT drop_id, file_name, lag(drop_id) OVER (PARTITION BY file_name ORDER BY delivered_at, drop_id) AS previous_drop_id FROM listing_drops),
+adverts AS (SELECT drop_id, listingId, count(*) AS n, list_sort(list([{", ".join(CONTENT_COLUMNS)}])) AS lines, {SIDE_VALUES}
+            FROM rental_listings GROUP BY drop_id, listingId),
+b AS (SELECT p.drop_id AS later, a.* FROM pairs p JOIN adverts a ON a.drop_id = p.previous_drop_id),
+a AS (SELECT a.* FROM pairs p JOIN adverts a ON a.drop_id = p.drop_id WHERE previous_drop_id IS NOT NULL),
+joined AS (SELECT coalesce(a.drop_id, b.later) AS drop_id, coalesce(a.listingId, b.listingId) AS listingId,
+       CASE WHEN b.n IS NULL THEN 'added' WHEN a.n IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       coalesce(b.n, 0) AS lines_before, coalesce(a.n, 0) AS lines_after,
+       concat_ws(',', {", ".join(f"CASE WHEN a.v_{c} IS DISTINCT FROM b.v_{c} THEN '{c}' END" for c in CONTENT_COLUMNS)}) AS columns
+  FROM a FULL JOIN b ON a.drop_id = b.later AND a.listingId = b.listingId
+  WHERE a.lines IS DISTINCT FROM b.lines)
+SELECT j.drop_id, listingId, file_name, previous_drop_id, change, lines_before, lines_after,
+       CASE WHEN change = 'changed' THEN columns END AS changed_columns
+FROM joined j JOIN pairs USING (drop_id)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bronze_ingest_all_datasets": BRONZE_INGEST_ALL_DATASETS,
     "gold_change_report": GOLD_CHANGE_REPORT,
@@ -782,6 +832,9 @@ REFERENCE_SQL: dict[str, str] = {
     "listing_date_coverage": LISTING_DATE_COVERAGE,
     "file_completeness": FILE_COMPLETENESS,
     "config_column_mapping": CONFIG_COLUMN_MAPPING,
+    "nearby_comparables": NEARBY_COMPARABLES,
+    "rent_vs_prior_market": RENT_VS_PRIOR_MARKET,
+    "redelivery_changes": REDELIVERY_CHANGES,
     "advert_current_upsert": ADVERT_CURRENT_UPSERT,
     "advert_price_history": ADVERT_PRICE_HISTORY,
     "advert_price_changes": ADVERT_PRICE_CHANGES,

@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rentlake.operators import market, matched
+from rentlake.operators import market, matched, prior_market
+from rentlake.operators import rent_cube as cube
+from rentlake.operators.deliveries import arrival_waves
 from rentlake.plans.common import open_feed, silver_frame
+from rentlake.session import fresh_lake, stored
+from rentlake.sources.lake import GOLD
 
 SAMPLE_SEED = 42
 
@@ -107,3 +112,20 @@ def listing_age_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 def matched_rent_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly rent index per state from adverts seen in consecutive months."""
     return matched.matched_rent_index(_silver(spark, tables_dir, matched.SIGHTING))
+
+
+def rent_vs_prior_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Asking rents against the suburb's latest earlier market."""
+    return prior_market.rent_vs_prior_market(_silver(spark, tables_dir, keep=("drop_id", "line_no", "snapshot_date")))
+
+
+def rent_cube(spark: SparkSession, tables_dir: str, loads: int = 2) -> DataFrame:
+    """Rents per month and market level, from daily summaries stored in ``loads`` loads of arriving files."""
+    lake = fresh_lake(spark, "rent-cube")
+    feed = open_feed(spark, tables_dir)
+    arrivals = stored(arrival_waves(feed.drops, loads), "arrivals")
+    listings = silver_frame(feed, keep=("drop_id", "snapshot_date"))
+    for load in range(1, loads + 1):
+        arrived = arrivals.where(F.col("wave") == load)
+        cube.add_daily_summaries(listings.join(arrived, "drop_id", "left_semi"), lake, load)
+    return cube.rent_cube(lake.read(GOLD, cube.SUMMARIES))
