@@ -42,6 +42,7 @@ from rentlake.session import stored
 
 CELL_BITS, CELL_ROWS = 21, 64
 BLOCK = 2048
+PAIRS = 500_000  # candidate pairs a task holds at once
 FILTER_BITS = 1 << 23
 FREQUENT = 1_000_000
 SETS = "row long, doc_id long, n int, set_high long, set_low long, prefix array<long>, bits binary"
@@ -210,6 +211,15 @@ def candidate_pairs(blocks: DataFrame, members: DataFrame, percent: int, most: i
     ``token`` and ``a``.
     """
 
+    def pair_batch(pairs: list[np.ndarray]) -> pa.RecordBatch:
+        """The different pairs found so far, which are then forgotten."""
+        a, b = np.concatenate(pairs, axis=1)
+        pairs.clear()
+        order = np.lexsort((b, a))
+        a, b = a[order], b[order]
+        new = np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])))
+        return pa.RecordBatch.from_arrays([pa.nulls(int(new.sum()), pa.int64()), pa.array(a[new]), pa.array(b[new])], ["token", "a", "b"])
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
         for batch in chain(batches, [None]):  # a block may span batches; None closes the last one
@@ -222,18 +232,25 @@ def candidate_pairs(blocks: DataFrame, members: DataFrame, percent: int, most: i
             rest = table.slice(edges[-1]).combine_chunks().to_batches()
             doc_id, component, n = (table[name].to_numpy() for name in ("doc_id", "component", "n"))
             bits = table["bits"].slice(0, edges[-1]).to_pylist()
-            rows: list[tuple[int | None, int, int | None]] = []
+            pairs: list[np.ndarray] = []
+            held = 0
             for begin, end in zip(edges, edges[1:], strict=False):
-                if end - begin > 1:
-                    own = doc_id[begin:end]
-                    for k, others, more in _near(n[begin:end], bits[begin:end], component[begin:end], percent, most):
-                        rows += [(None, min(int(own[k]), int(o)), max(int(own[k]), int(o))) for o in own[others]]
-                        if more:
-                            rows.append((int(token[begin]), int(own[k]), None))
-            if rows:
-                rows = list(dict.fromkeys(rows))
-                columns = [pa.array(column, pa.int64()) for column in zip(*rows, strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, ["token", "a", "b"])
+                if end - begin == 1:
+                    continue
+                own, unfinished = doc_id[begin:end], []
+                for k, others, more in _near(n[begin:end], bits[begin:end], component[begin:end], percent, most):
+                    pairs.append(np.stack((np.minimum(own[k], own[others]), np.maximum(own[k], own[others]))))
+                    held += len(others)
+                    if more:
+                        unfinished.append(own[k])
+                    if held >= PAIRS:
+                        yield pair_batch(pairs)
+                        held = 0
+                if unfinished:
+                    rest_of = [np.full(len(unfinished), token[begin]), np.array(unfinished), pa.nulls(len(unfinished), pa.int64())]
+                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in rest_of], ["token", "a", "b"])
+            if pairs:
+                yield pair_batch(pairs)
 
     chunks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
@@ -268,7 +285,7 @@ def verified_links(pairs: DataFrame, docs: DataFrame, words: int, percent: int)
     """The pairs (``a``, ``b``) whose texts are similar enough, by their whole sets."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_bytes(batches, "text_a"):
+        for batch in by_bytes(by_bytes(batches, "text_a"), "text_b"):
             a, sets_a = shingle_sets(batch.column("text_a"), words)
             b, sets_b = shingle_sets(batch.column("text_b"), words)
             similar = []

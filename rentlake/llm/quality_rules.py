@@ -7,8 +7,10 @@ boilerplate; they are removed, and a document of which little remains is
 rejected.
 
 Copies of a document repeat all of its lines without making them boilerplate.
-Documents are therefore grouped by similarity first, and near-duplicates that
-hold a line count as one document.
+Documents with frequent lines are therefore grouped by similarity, and
+near-duplicates that hold a line count as one document.  Pages that are mostly
+one template are just as similar to each other, but each fills the same place
+with text of its own; they count one by one.
 """
 
 from __future__ import annotations
@@ -26,8 +28,10 @@ from rentlake.llm.batches import by_bytes
 from rentlake.llm.jaccard_join import near_duplicates
 from rentlake.llm.statistics import repeated_before, text_lines, text_statistics
 from rentlake.llm.words import hash_words, split_words
-from rentlake.session import scratch_path
+from rentlake.session import scratch_path, stored
 
+OWN_WORDS = 5
+UNRELATED_PCT = 12  # two texts of similarity 0.8 differ in at most a ninth of their shingles each
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURED = (
     "row long, doc_id long, host string, text_key long, "
@@ -71,17 +75,45 @@ def measure(docs: DataFrame) -> DataFrame:
     ).mapInArrow(counts, MEASURED)
 
 
-def common_lines(measured: DataFrame, groups: DataFrame, max_documents: int) -> DataFrame:
-    """Lines (``host``, ``line``) of over ``max_documents`` different documents of a host.
+def frequent_lines(lines: DataFrame, max_documents: int) -> DataFrame:
+    """Lines (``host``, ``line``) that over ``max_documents`` different texts of a host hold."""
+    held = lines.select("host", "line", "text_key").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("texts"))
+    return held.where(F.col("texts") > max_documents).select("host", "line")
 
-    ``groups`` names the ``component_id`` of each ``doc_id``; a component counts
-    once.  Rows without a ``doc_id`` are told apart by their text.
+
+def common_lines(docs: DataFrame, lines: DataFrame, max_documents: int, same_place_pct: int = 90) -> DataFrame:
+    """Boilerplate: lines (``host``, ``line``) of over ``max_documents`` different documents of a host.
+
+    ``lines`` holds every line of ``docs`` with its ``host``, ``doc_id``,
+    ``text_key`` and ``place``.  Only documents with a line of many texts are
+    grouped by similarity.  A group counts once, as copies of one document,
+    unless its members fill one template: then nearly all of them
+    (``same_place_pct``) have a line of their own at the same place, too short
+    for similar documents to owe their likeness to it.  Edits of copies are
+    scattered, or leave most of a long line as it was.  Own lines of under
+    OWN_WORDS words, such as dates and numbers, make no template.  Rows without
+    a ``doc_id`` are told apart by their text.
     """
-    groups = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    lines = measured.select("doc_id", "text_key", "host", F.filter("lines", lambda line: ~line["again"])["line"].alias("lines"))
-    held = lines.join(groups, "doc_id", "left").select("host", F.explode("lines").alias("line"), F.coalesce("component_id", "text_key").alias("document"))
-    counted = held.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
-    return counted.where(F.col("documents") > max_documents).select("host", "line")
+    frequent = stored(frequent_lines(lines, max_documents), "frequent-lines")
+    holding = lines.join(frequent, ["host", "line"], "left_semi").select("doc_id").distinct()
+    groups = near_duplicates(docs.withColumn("doc_id", F.col("doc_id").cast("long")).join(holding, "doc_id", "left_semi"))
+    groups = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    groups = stored(groups.where("component_id IS NOT NULL"), "copies")
+
+    large = groups.groupBy("component_id").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > max_documents)
+    members = groups.join(large, "component_id")
+    own = lines.select("host", "line", "place", "doc_id", "words", "n_words").join(members, "doc_id").join(frequent, ["host", "line"], "left_anti")
+    filled = own.groupBy("component_id", "members", "place").agg(
+        F.count(F.lit(1)).alias("own"), F.sum("words").alias("words"), F.sum("n_words").alias("of_words")
+    )
+    everywhere = 100 * F.col("own") >= same_place_pct * F.col("members")
+    short = (F.col("words") >= OWN_WORDS * F.col("own")) & (100 * F.col("words") <= UNRELATED_PCT * F.col("of_words"))
+    templates = filled.where(everywhere & short).select("component_id").distinct()
+    copies = groups.join(templates, "component_id", "left_anti")
+
+    held = lines.select("host", "line", "doc_id", "text_key").join(frequent, ["host", "line"], "left_semi").join(copies, "doc_id", "left")
+    counted = held.select("host", "line", F.coalesce("component_id", "text_key").alias("document")).distinct().groupBy("host", "line")
+    return counted.agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > max_documents).select("host", "line")
 
 
 def apply_rules(
@@ -101,9 +133,10 @@ def apply_rules(
     path = scratch_path(spark, "line-counts")
     measure(docs).write.parquet(path)
     measured = spark.read.schema(MEASURED).parquet(path)
-    lines = measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.place", "l.words")
+    lines = measured.select("row", "host", "doc_id", "text_key", "n_words", F.explode("lines").alias("l"))
+    lines = lines.select("row", "host", "doc_id", "text_key", "n_words", "l.line", "l.place", "l.words")
     removed = (
-        lines.join(common_lines(measured, near_duplicates(docs), max_documents), ["host", "line"])
+        lines.join(common_lines(docs, lines, max_documents), ["host", "line"])
         .groupBy("row").agg(F.sum("words").alias("n_removed_words"), F.collect_list("place").alias("removed"))
     )
     words, repeats = F.col("n_words"), F.col("n_repeat_words")

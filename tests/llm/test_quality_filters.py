@@ -115,3 +115,26 @@ def test_copies_of_a_page_do_not_hide_its_footer(spark):
     found = apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert len(found) == len(rows)
     assert all(row.kept and row.removed == [1] for row in found)
+
+
+def test_templates_are_told_from_edited_copies(spark):
+    rng = random.Random(11)
+
+    def prose(n: int) -> str:
+        return " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+
+    def edited(lines: list[str]) -> str:
+        words = [line.split() for line in lines]
+        for _ in range(2):
+            rng.choice(words)[rng.randrange(9)] = prose(1)
+        return "\n".join(map(" ".join, words))
+
+    # Made-up hosts: pages of which 92% and 96% are one template, and copies of a page with two words changed in each.
+    templates = {host: [prose(n) for _ in range(10)] for host, n in (("92", 23), ("96", 24))}
+    own = {"92": 20, "96": 10}
+    rows = [(int(host) * 100 + k, "\n".join([*lines[:4], prose(own[host]), *lines[4:]]), host) for host, lines in templates.items() for k in range(30)]
+    page = [prose(12) for _ in range(12)]
+    rows += [(k, edited(page), "copies") for k in range(40)] + [(100 + k, f"{prose(4)}\n" + "\n".join(page), "dated") for k in range(40)]
+    found = apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)).collect()
+    assert len(found) == len(rows)
+    assert {row.doc_id for row in found if row.kept} == {k for k, _, host in rows if host in ("copies", "dated")}
