@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.operators import quality
+from rentlake.operators import quality, typed_bronze, unmapped
 from rentlake.operators.bronze import IngestGateError, bronze_columns, load_bronze, timestamp_literal
 from rentlake.operators.incremental import refresh_touched_states
 from rentlake.operators.silver import silver_rows
@@ -296,3 +296,43 @@ def gold_incremental_refresh(spark: SparkSession, tables_dir: str, cutoff: date
     return lake.read(GOLD, SUBURB_TABLE, schema).select(
         "locality", "state", "total_listings", "avg_weekly_rent", "median_weekly_rent", "market_signal", "rent_rank_in_state"
     )
+
+
+def bronze_unmapped_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze stored with each line's unmapped columns, and what these hold per snapshot."""
+    feed = open_feed(spark, tables_dir)
+    spec = feed_spec(feed)
+    lines = unmapped.with_unmapped(feed.lines, spec)
+    bronze = bronze_frame(feed, spec, keep=(unmapped.UNMAPPED, "snapshot_date"), lines=lines)
+    return unmapped.unmapped_report(fresh_lake(spark, "unmapped").materialize(bronze, BRONZE, spec.bronze_table))
+
+
+# The column map lands every column as text; these types make it a contract.
+ENFORCED_TYPES = {
+    "price_display_raw": "NUMERIC",
+    "listed_date_raw": "DATE",
+    "bedrooms_raw": "INTEGER",
+    "bathrooms_raw": "INTEGER",
+    "parking_raw": "INTEGER",
+}
+
+
+def bronze_typed_quarantine(spark: SparkSession, tables_dir: str, types: dict[str, str] | None = None) -> DataFrame:
+    """Every line landed once: typed where it fits the column map, else in quarantine with its reasons."""
+    feed = open_feed(spark, tables_dir)
+    enforced = F.create_map(*(F.lit(x) for pair in (types or ENFORCED_TYPES).items() for x in pair))
+    column_map = feed.column_map.withColumn("bronze_type", F.coalesce(F.try_element_at(enforced, F.col("target_name")), "bronze_type"))
+    columns = typed_bronze.typed_columns(column_map, feed_spec(feed).name)
+    judged = typed_bronze.judged_rows(bronze_frame(feed, keep=("drop_id", "line_no")), columns)
+    landed = typed_bronze.land_typed(judged, fresh_lake(spark, "typed"))
+    return landed.select(
+        "drop_id",
+        "line_no",
+        (F.col("verdict") == typed_bronze.ACCEPTED).alias("accepted"),
+        "reasons",
+        F.col("price_display_raw").alias("weekly_rent"),
+        F.col("listed_date_raw").alias("listed_date"),
+        F.col("bedrooms_raw").alias("bedrooms"),
+        F.col("bathrooms_raw").alias("bathrooms"),
+        F.col("parking_raw").alias("parking_spaces"),
+    )

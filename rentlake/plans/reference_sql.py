@@ -785,6 +785,55 @@ SELECT j.drop_id, listingId, file_name, previous_drop_id, change, lines_before,
        CASE WHEN change = 'changed' THEN columns END AS changed_columns
 FROM joined j JOIN pairs USING (drop_id)"""
 
+UNMAPPED_CELLS = " UNION ALL ".join(
+    f"SELECT snapshot_date, '{c}' AS column_name, CASE WHEN {c} NOT IN {TOKENS} THEN nullif(trim({c}, {WS}), '') END AS t FROM days"
+    for c in ("listingId", "latitude", "longitude")
+)
+BRONZE_UNMAPPED_COLUMNS = f"""WITH days AS (SELECT l.*, snapshot_date FROM rental_listings l JOIN listing_drops USING (drop_id)),
+cells AS ({UNMAPPED_CELLS})
+SELECT snapshot_date, column_name, count(*) AS lines, count(t) AS filled,
+       CASE WHEN count(t) = 0 THEN NULL
+            WHEN bool_and(regexp_full_match(t, '-?[0-9]+')) THEN 'integer'
+            WHEN bool_and(regexp_full_match(t, '-?[0-9]+(\\.[0-9]+)?')) THEN 'decimal'
+            WHEN bool_and(regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(t AS DATE) IS NOT NULL) THEN 'date'
+            ELSE 'text' END AS value_type
+FROM cells GROUP BY ALL"""
+
+
+def whole_number(column: str) -> str:
+    return f"CASE WHEN regexp_full_match({column}, '[0-9]+') THEN TRY_CAST({column} AS INTEGER) END"
+
+
+TYPED_COLUMNS = {
+    "price_display_raw": ("weekly_rent", price_parse("price_display_raw")),
+    "bedrooms_raw": ("bedrooms", whole_number("bedrooms_raw")),
+    "bathrooms_raw": ("bathrooms", whole_number("bathrooms_raw")),
+    "parking_raw": ("parking_spaces", whole_number("parking_raw")),
+    "listed_date_raw": (
+        "listed_date",
+        "CASE WHEN regexp_matches(trim(listed_date_raw, ' '), '^[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+        "THEN TRY_CAST(substr(trim(listed_date_raw, ' '), 1, 10) AS DATE) END",
+    ),
+}
+TYPE_REASONS = ", ".join(
+    "CASE WHEN locality IS NULL THEN 'null:locality' END" if t == "locality"
+    else f"CASE WHEN {t} IS NOT NULL AND {TYPED_COLUMNS[t][0]} IS NULL THEN 'type:{t}' END"
+    for _, t in MAPPED if t == "locality" or t in TYPED_COLUMNS
+)
+BRONZE_TYPED_QUARANTINE = f"""WITH bronze AS ({bronze_select(extra=', l.drop_id, l.line_no')}),
+typed AS (SELECT *, {", ".join(f"{sql} AS {name}" for name, sql in TYPED_COLUMNS.values())} FROM bronze),
+judged AS (SELECT *, concat_ws('|', {TYPE_REASONS}) AS reasons FROM typed)
+SELECT drop_id, line_no, reasons = '' AS accepted, reasons, weekly_rent, listed_date, bedrooms, bathrooms, parking_spaces FROM judged"""
+
+SUBURB_AFFORDABILITY_SCORE = WITH_SILVER_DATED + """, valid AS (
+  SELECT locality, state, CAST(weekly_rent AS DOUBLE) AS r, snapshot_date < DATE '2026-04-01' AS early
+  FROM silver WHERE has_valid_price AND trim(state, ' ') <> ''),
+suburbs AS (SELECT locality, state, count(*) AS n, median(r) AS m, count(*) FILTER (early) AS n0, median(r) FILTER (early) AS m0 FROM valid GROUP BY ALL),
+states AS (SELECT state, median(r) AS s, median(r) FILTER (early) AS s0 FROM valid GROUP BY state)
+SELECT locality, state, n AS listings, (n * m + 4 * s) / (n + 4) AS expected_rent, s * 100 * (n + 4) / (n * m + 4 * s) AS affordability_score,
+       CASE WHEN n0 > 0 THEN (n0 * m0 + 4 * s0) / (n0 + 4) END AS backtest_rent
+FROM suburbs JOIN states USING (state)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bronze_ingest_all_datasets": BRONZE_INGEST_ALL_DATASETS,
     "gold_change_report": GOLD_CHANGE_REPORT,
@@ -832,6 +881,9 @@ REFERENCE_SQL: dict[str, str] = {
     "listing_date_coverage": LISTING_DATE_COVERAGE,
     "file_completeness": FILE_COMPLETENESS,
     "config_column_mapping": CONFIG_COLUMN_MAPPING,
+    "bronze_unmapped_columns": BRONZE_UNMAPPED_COLUMNS,
+    "bronze_typed_quarantine": BRONZE_TYPED_QUARANTINE,
+    "suburb_affordability_score": SUBURB_AFFORDABILITY_SCORE,
     "nearby_comparables": NEARBY_COMPARABLES,
     "rent_vs_prior_market": RENT_VS_PRIOR_MARKET,
     "redelivery_changes": REDELIVERY_CHANGES,

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.operators import market, matched, prior_market
+from rentlake.operators import affordability, bundles, market, matched, prior_market
 from rentlake.operators import rent_cube as cube
 from rentlake.operators.deliveries import arrival_waves
-from rentlake.plans.common import open_feed, silver_frame
+from rentlake.plans.common import DEFAULT_TRAIN_CUTOFF, open_feed, silver_frame
 from rentlake.session import fresh_lake, stored
 from rentlake.sources.lake import GOLD
 
@@ -129,3 +129,13 @@ def rent_cube(spark: SparkSession, tables_dir: str, loads: int = 2) -> DataFrame
         arrived = arrivals.where(F.col("wave") == load)
         cube.add_daily_summaries(listings.join(arrived, "drop_id", "left_semi"), lake, load)
     return cube.rent_cube(lake.read(GOLD, cube.SUMMARIES))
+
+
+def amenity_bundles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Amenities advertised together, and how well they predict each other."""
+    return bundles.amenity_bundles(_silver(spark, tables_dir))
+
+
+def suburb_affordability_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Affordability of each suburb within its state, steady for small suburbs."""
+    return affordability.affordability(_silver(spark, tables_dir, keep=("snapshot_date",)), DEFAULT_TRAIN_CUTOFF)
