@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-STATE_WEIGHT = 4  # the state's median counts as much as this many listings of the suburb
+STATE_WEIGHT = 2  # the state's median counts as much as this many listings of the suburb
 
 
 def expected_rents(listings: DataFrame, state_weight: float = STATE_WEIGHT) -> DataFrame:

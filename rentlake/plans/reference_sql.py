@@ -830,8 +830,8 @@ SUBURB_AFFORDABILITY_SCORE = WITH_SILVER_DATED + """, valid AS (
   FROM silver WHERE has_valid_price AND trim(state, ' ') <> ''),
 suburbs AS (SELECT locality, state, count(*) AS n, median(r) AS m, count(*) FILTER (early) AS n0, median(r) FILTER (early) AS m0 FROM valid GROUP BY ALL),
 states AS (SELECT state, median(r) AS s, median(r) FILTER (early) AS s0 FROM valid GROUP BY state)
-SELECT locality, state, n AS listings, (n * m + 4 * s) / (n + 4) AS expected_rent, s * 100 * (n + 4) / (n * m + 4 * s) AS affordability_score,
-       CASE WHEN n0 > 0 THEN (n0 * m0 + 4 * s0) / (n0 + 4) END AS backtest_rent
+SELECT locality, state, n AS listings, (n * m + 2 * s) / (n + 2) AS expected_rent, s * 100 * (n + 2) / (n * m + 2 * s) AS affordability_score,
+       CASE WHEN n0 > 0 THEN (n0 * m0 + 2 * s0) / (n0 + 2) END AS backtest_rent
 FROM suburbs JOIN states USING (state)"""
 
 REFERENCE_SQL: dict[str, str] = {
