@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -21,29 +22,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Elements whose content is no page text at all, up to their own end tag.
-RAW = {"script", "style", "template", "noscript", "iframe", "svg", "math", "object", "textarea", "title", "select"}
+RAW = {"script", "style", "template", "noscript", "iframe", "svg", "object", "textarea", "title", "select"}
 # Elements that hold page furniture.
-FURNITURE = {"nav", "footer", "header", "aside", "form", "menu", "dialog", "button", "head", "figcaption"}
+FURNITURE = {"nav", "footer", "header", "aside", "form", "menu", "dialog", "button", "head"}
 # Elements that begin a new block of text.
 BLOCKS = {
-    "address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figure",
+    "address", "article", "blockquote", "body", "center", "dd", "details", "div", "dl", "dt", "fieldset", "figcaption", "figure",
     "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre", "section", "summary", "table",
     "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
-TEXT_ELEMENTS = {"p", "pre", "li", "td", "h1", "h2", "h3", "h4", "h5", "h6"}
+TEXT_ELEMENTS = {"p", "pre", "li", "figcaption", "td", "h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that a new one of the same kind closes.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 # Whole names only: "site-footer" and "comment-list" are furniture, "has-sidebar" is not.
 NAMED_FURNITURE = re.compile(
-    r"(?:^|\s)(?:(?:article|global|main|page|post|site)[_-])?"
-    r"(ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav\w*|"
+    r"(?:^|\s)(?:(?:article|global|main|page|post|reader|site|user)[_-])?"
+    r"(ad(?:box|slot|s)?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|nav\w*|"
     r"newsletter|notice|pagination|popup|promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)"
-    r"(?:[_-](?:area|bar|block|body|box|buttons?|container|items?|links?|list|menu|posts?|section|widget|wrapper|\d+))*(?:$|\s)",
+    r"(?:[_-](?:area|articles?|banner|bar|block|body|bottom|box|buttons?|container|form|items?|left|links?|list|menu|notice|posts?|right|section|share|"
+    r"signup|slot|stories|thread|top|unit|widget|wrapper|\d+))*(?:$|\s)",
     re.IGNORECASE,
 )
 TOKEN = re.compile(
-    r"""<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.DOTALL
+    # A tag ends at the next "<" outside quotes at the latest: broken markup is never read twice.
+    r"""<!--.*?(?:-->|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>""", re.DOTALL
 )
 NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
@@ -108,6 +111,7 @@ def read_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str, int]
     root = Element("", None, False)
     elements = [root]
     inside, linked, parts, link_chars, blocks, at = root, 0, [], 0, [], 0
+    open_tags: Counter[str] = Counter()
 
     def close_block() -> None:
         nonlocal parts, link_chars
@@ -115,6 +119,11 @@ def read_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str, int]
             blocks.append((inside, text, link_chars))
         parts, link_chars = [], 0
 
+    def leave() -> None:
+        nonlocal inside
+        open_tags[inside.tag] -= 1
+        inside = inside.parent
+
     def add(text: str) -> None:
         nonlocal link_chars
         if text and not inside.furniture:
@@ -134,21 +143,25 @@ def read_blocks(page: str) -> tuple[list[Element], list[tuple[Element, str, int]
             linked = 0 if end else 1
         elif tag == "br":
             add(" ")
+        elif tag == "button" and inside.tag in TEXT_ELEMENTS:
+            continue  # part of the sentence
         elif tag in BLOCKS or tag in FURNITURE or any(_furniture(tag, attributes)):
             close_block()
             if end:
-                open_one = inside
-                while open_one.parent and open_one.tag != tag:
-                    open_one = open_one.parent
-                inside = open_one.parent or inside
+                while open_tags[tag] and inside.tag != tag:
+                    leave()
+                if open_tags[tag]:
+                    leave()
             elif tag not in VOID:
                 if inside.tag in SELF_CLOSING.get(tag, ()) or (inside.tag == "p" and tag in BLOCKS):
-                    inside = inside.parent
+                    leave()
                 certain, name = _furniture(tag, attributes)
+                certain &= tag != "header" or not open_tags["article"]  # an article's own header holds its title
                 inside = Element(tag, inside, inside.furniture or certain, name)
                 elements.append(inside)
+                open_tags[tag] += 1
         elif end and inside.tag == tag:  # the end of an inline element that was taken for furniture
-            inside = inside.parent
+            leave()
     add(page[at:])
     close_block()
     _discard_named(elements, blocks)
@@ -182,10 +195,10 @@ def main_text(page: str | None) -> str:
         best = above if above.tag in ("article", "main") else best
     whole = best.tag in ("article", "main") or not best.parent
     enough = max(10.0, best.worth() / 5)
+    best.within = True
     for element in elements[1:]:
         element.branch = element if element.parent is best.parent else element.parent.branch
         element.within = element is best or element.parent.within
-    best.within = True
     return "\n\n".join(
         text for element, text, _ in blocks
         if element.within or not whole and element.branch is not None and (element.branch.worth() >= enough or element.branch.is_prose())

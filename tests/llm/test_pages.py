@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from rentlake.llm.main_text import main_text
+import time
+
+import pytest
+
+from rentlake.llm.main_text import extract_main_text, main_text
 from rentlake.llm.url_filter import RULES, judge_urls
 
 
@@ -37,6 +41,43 @@ def test_a_class_name_does_not_discard_the_article():
     assert main_text(f"<body><div><p>{text}</p></div>{comments}</body>") == text.strip()
 
 
+FURNITURE = (
+    "user-comments reader-comments comment-thread cookie-notice cookie-banner ad-slot advert-top adbox related-articles "
+    "newsletter-signup social-share sidebar-right"
+).split()
+
+
+@pytest.mark.parametrize("name", FURNITURE)
+def test_named_furniture_goes(name):
+    text = "Words of the article, and more of them, go on here. " * 5
+    assert main_text(f"<body><article><p>{text}</p><div class='{name}'><p>Made-up, other, text</p></div></article></body>") == text.strip()
+
+
+def test_captions_titles_and_inline_text_stay():
+    page = (
+        "<body><header><p>Site, name</p></header><article><header><h1>Title</h1></header><p>Press <button>OK</button> if <math><mi>x</mi></math> is 1.</p>"
+        "<figure><img src=a><figcaption>A caption</figcaption></figure></article></body>"
+    )
+    assert main_text(page).split("\n\n") == ["Title", "Press OK if x is 1.", "A caption"]
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a '", '<a "x" ', "<!", "<div>", "</p><div>", "<b class='", "<p", "<script"])
+def test_broken_markup_takes_linear_time(broken):
+    # Made-up pages of up to a megabyte that never close what they open.
+    start = time.perf_counter()
+    main_text("<p>text</p>" + broken * (300_000 // len(broken)))
+    assert time.perf_counter() - start < 10
+
+
+def test_odd_pages(spark):
+    rows = [(1, "u", None, 0), (1, "u", "", 0), (2, None, "<p>a</p>", 0), (2, None, "<p>a</p>", 0), (None, "v", "no tags &lt; here", 0)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text int")
+    found = sorted(map(tuple, extract_main_text(pages).collect()), key=repr)
+    none = [(1, "u", "", 0)] * 2
+    assert found == sorted([*none, *[(2, None, "a", 1)] * 2, (None, "v", "no tags < here", 14)], key=repr)
+    assert extract_main_text(pages.where("false")).count() == 0
+
+
 def test_longest_rule_wins(spark):
     urls = ["http://WWW.example.com/en/1?x", "http://m.example.com/en/1", "http://a.com", "http://b.net/fr/#a", "odd", None, "http://b.net/de/"]
     pages = spark.createDataFrame([(k, url, 0) for k, url in enumerate(urls)], "page_id long, url string, rule int")
