@@ -39,8 +39,11 @@ _SPELLING = _byte_letters()
 _SPACE = chr(_SPELLING[0x20])
 
 
-def _pieces(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Pieces of all texts in order, and the number of pieces before each text."""
+def _pieces(texts: pa.Array, special: list[bytes]) -> tuple[np.ndarray, pa.Array]:
+    """Pieces of all texts in order, and the number of pieces before each text.
+
+    Strings of special tokens are pieces of their own.
+    """
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
     first, last = int(offsets[0]), int(offsets[-1])
     data = np.frombuffer(texts.buffers()[2], np.uint8)[first:last] if last > first else np.zeros(0, np.uint8)
@@ -55,6 +58,15 @@ def _pieces(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     before, second = data[mark - 1], data[mark - 2]
     accented = (second == 0xC3) & (before >= 0x80) & (before != 0x97) & (before != 0xB7)
     cut[mark] = _ASCII_LETTER[before] | accented
+    raw = data.tobytes() if special else b""
+    for string in special:
+        begin = raw.find(string)
+        while begin >= 0:
+            end = begin + len(string)
+            if np.searchsorted(edges, begin, "right") == np.searchsorted(edges, end, "left"):  # not across two texts
+                cut[begin + 1 : end] = False
+                cut[[begin, end]] = True
+            begin = raw.find(string, end)
     cut[edges] = True
     cut[len(data)] = False
     starts = np.flatnonzero(cut)
@@ -70,13 +82,13 @@ class TextEncoder:
 
     ``keep`` bounds the remembered pieces of a task; beyond it they are
     forgotten and encoded anew, so memory stays bounded and ids never change.
-    Strings of special tokens inside a text are ordinary text.
+    Strings of special tokens inside a text have the special token's id, as in the library.
     """
 
     def __init__(self, path: str, keep: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._model = self._tokenizer.model
         self._keep = keep
         self._forget()
@@ -109,7 +121,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Offsets and flat ids of all texts; each text ends with END_ID, null counts as empty."""
         texts = pc.fill_null(texts.cast(pa.string()), "")
-        before, pieces = _pieces(texts)
+        before, pieces = _pieces(texts, self._special)
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self._place) > self._keep:

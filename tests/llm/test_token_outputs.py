@@ -18,13 +18,12 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Made-up texts: white space of all kinds, marks, a control string, repeats, a long text.
 TEXTS = [
     None, "", " ", "a", " a b", "it's  ok\n\n x  y é é　 z  w", "\t\t", "don't <|endoftext|> 12 34!! ..  ",
-    "x \x1c y\x85 z \r\n", "ñ   a×, é÷.", "same words", "same words", "Long text, with 3 marks! " * 4000,
+    "x \x1c y\x85 z \r\n", "ñ   a×, é÷.", "a <|endoftext|> b", "x<|endoftext|><|endoftext|>", "cut <|endof", "text|> off  <|endoftext|>\n y", "same words", "same words", "Long text, with 3 marks! " * 4000,
 ]
 
 
 def expected(text: str | None) -> np.ndarray:
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
 
 
@@ -40,6 +39,11 @@ def test_encoder_gives_the_library_ids():
         assert ids[offsets[k] : offsets[k + 1]].tolist() == expected(text).tolist()
 
 
+def test_special_strings_have_their_own_id():
+    _, ids = TextEncoder(PATH).encode(pa.array(["a <|endoftext|> b"]))
+    assert ids.tolist() == [64, 220, 50256, 275, 0]
+
+
 def test_token_files_round_trip(spark, docs, tmp_path):
     manifest = token_files.write_token_files(docs, f"file://{tmp_path}/files", PATH)
     rows = token_files.token_digests(manifest, read_bytes=100).orderBy("start").collect()
