@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from rentlake.llm.batches import by_bytes
 from rentlake.llm.words import split_words
+from rentlake.session import stored
 
 K1, B = 1.2, 0.75
 POSTINGS_A_BLOCK = 32
@@ -66,19 +67,48 @@ class Postings:
     most: float
 
 
+@dataclass(frozen=True)
+class ItemStatistics:
+    """What term weights need to know of all benchmark items, however they are split into indexes."""
+
+    items: int
+    mean: float  # terms an item
+    longest: int
+    frequency: dict[str, int]  # items that hold a term; only the terms of one index
+
+
+def count_items(items: DataFrame, passes: int) -> Iterator[tuple[list[tuple[int, str]], ItemStatistics]]:
+    """The items of each pass with the statistics of all of them."""
+
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_text_terms(text) for text in batch.column("text").to_pylist()]
+            arrays = [batch.column("part"), pa.array([sorted(set(own)) for own in found], pa.list_(pa.string())), pa.array(map(len, found), pa.int64())]
+            yield pa.RecordBatch.from_arrays(arrays, ["part", "terms", "length"])
+
+    parted = items.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(passes)).cast("int"))
+    counted = stored(parted.select("part", "text").mapInArrow(terms, "part int, terms array<string>, length long"), "benchmark-terms")
+    n, total, longest = counted.agg(F.count(F.lit(1)), F.sum("length"), F.max("length")).first()
+    frequency = counted.select("part", F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"), F.collect_set("part").alias("parts"))
+    for part in range(passes):
+        own = parted.where(F.col("part") == part).orderBy("item_id", "text").collect()
+        known = frequency.where(F.array_contains("parts", part)).collect()
+        statistics = ItemStatistics(n, (total or 0) / max(1, n), longest or 0, {row["term"]: row["n"] for row in known})
+        yield [(row["item_id"], row["text"]) for row in own], statistics
+
+
 class BenchmarkIndex:
     """Inverted index of benchmark items; its memory is in proportion to their words."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], statistics: ItemStatistics):
         items = sorted(items, key=lambda item: (len(item[1]), item))  # items of like length have like weights
         self.item_ids, texts = [item_id for item_id, _ in items], [_text_terms(text) for _, text in items]
-        frequency = Counter(term for terms in texts for term in set(terms))
-        mean = sum(map(len, texts)) / max(1, len(texts))
+        frequency, mean = statistics.frequency, statistics.mean
         found: dict[str, tuple[list[int], list[float]]] = {}
         for k, terms in enumerate(texts):
             weights = {}
             for term, n in Counter(terms).items():
-                rarity = np.log(1 + (len(texts) - frequency[term] + 0.5) / (frequency[term] + 0.5))
+                rarity = np.log(1 + (statistics.items - frequency[term] + 0.5) / (frequency[term] + 0.5))
                 weights[term] = rarity * n * (K1 + 1) / (n + K1 * (1 - B + B * len(terms) / mean))
             own = sum(weights.values())
             for term, weight in weights.items():
@@ -104,7 +134,7 @@ class BenchmarkIndex:
             sentences = [terms for sentence in _SENTENCE.split(text) if (terms := _text_terms(sentence))]
             question = [term for terms in sentences[:-1] or sentences for term in terms]
             self.parts.append((_pairs(question), _pairs(sentences[-1]) if len(sentences) > 1 else set()))
-        self.longest = max(self.lengths, default=0)
+        self.longest = statistics.longest
 
     def range_start(self, k: int) -> int:
         """First item of range ``k``."""
@@ -171,15 +201,14 @@ def find_leaks(
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id``
     and ``text``; other columns are ignored.  The documents are read once for
     every ``items_a_pass`` items, so an index that travels to the tasks has a
-    bounded size.  Documents and items without words match nothing; repeated
+    bounded size; the number of passes changes no leak and no score.  Documents and items without words match nothing; repeated
     document rows are searched each, repeated items once.
     """
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select(F.col("item_id").cast("long"), "text").distinct()
     passes = max(1, -(-items.count() // items_a_pass))
     found = None
-    for k in range(passes):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).orderBy("item_id", "text").collect()
-        leaks = _search(docs, BenchmarkIndex([(row["item_id"], row["text"]) for row in own]), threshold, overlap)
+    for own, statistics in count_items(items, passes):
+        leaks = _search(docs, BenchmarkIndex(own, statistics), threshold, overlap)
         found = leaks if found is None else found.union(leaks)
     return found
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
 from rentlake.llm import decontamination
-from rentlake.llm.decontamination import BenchmarkIndex, find_leaks, without_leaks
+from rentlake.llm.decontamination import BenchmarkIndex, ItemStatistics, find_leaks, without_leaks
 
 
 def sentences(rng, n):
@@ -19,7 +20,10 @@ def sentences(rng, n):
 def test_wand_finds_what_plain_scoring_finds(monkeypatch, threshold):
     monkeypatch.setattr(decontamination, "POSTINGS_A_BLOCK", 3)
     rng = random.Random(2)
-    index = BenchmarkIndex([(k, sentences(rng, rng.randrange(3, 60))) for k in range(200)])
+    items = [(k, sentences(rng, rng.randrange(3, 60))) for k in range(200)]
+    terms = [text.replace(".", "").split() for _, text in items]
+    frequency = Counter(term for own in terms for term in set(own))
+    index = BenchmarkIndex(items, ItemStatistics(200, sum(map(len, terms)) / 200, max(map(len, terms)), frequency))
     for _ in range(60):
         query = sorted(rng.sample(range(len(index.terms)), rng.randrange(1, 90)))
         plain = {}
@@ -57,3 +61,20 @@ def test_a_long_item_does_not_widen_the_search_for_short_ones(spark):
     benchmark = spark.createDataFrame([(1, short), (2, long)], "item_id long, text string")
     found = {(row.doc_id, row.item_id) for row in find_leaks(docs, benchmark).collect()}
     assert (1, 1) not in found and {(2, 1), (3, 2)} <= found
+
+
+def test_splitting_the_benchmark_changes_nothing(spark):
+    rng = random.Random(12)
+    items = [(k, sentences(rng, rng.randrange(5, 80))) for k in range(60)]
+    # Made-up documents that repeat items with a growing share of changed words: some just miss the threshold.
+    texts = []
+    for k, text in items:
+        words = text.split()
+        for place in rng.sample(range(len(words)), len(words) * k // 100):
+            words[place] = f"x{rng.randrange(99)}"
+        texts.append((k, f"{sentences(rng, 40)} {' '.join(words)} {sentences(rng, 300)}"))
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(2)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = [{(row.doc_id, row.item_id): row.score for row in find_leaks(docs, benchmark, items_a_pass=n).collect()} for n in (60, 10)]
+    assert 20 < len(found[0]) < 60
+    assert found[0] == pytest.approx(found[1])
