@@ -41,10 +41,12 @@ def coordinate(text: Column, limit: int) -> Column:
     return F.when(F.abs(value) <= limit, value)
 
 
+RAW_COLUMNS = ("price_display", "propertyType", "bedrooms", "latitude", "longitude")
+
+
 def located_adverts(seen: DataFrame) -> DataFrame:
-    """Current adverts with a rent, type, bedroom count and place, from sightings with those raw columns."""
-    raw = ["price_display", "propertyType", "bedrooms", "latitude", "longitude"]
-    last = seen.groupBy("listingId").agg(F.max(order_key(*(F.col(c) for c in raw))).alias("last")).select("listingId", "last.*")
+    """Current adverts with a rent and a place, from sightings with ``RAW_COLUMNS``."""
+    last = seen.groupBy("listingId").agg(F.max(order_key(*(F.col(c) for c in RAW_COLUMNS))).alias("last")).select("listingId", "last.*")
     return last.select(
         "listingId",
         parsed_price(F.col("price_display")).alias("weekly_rent"),
@@ -52,7 +54,7 @@ def located_adverts(seen: DataFrame) -> DataFrame:
         parse_count(clean_cell(F.col("bedrooms"))).alias("bedrooms"),
         coordinate(F.col("latitude"), 90).alias("latitude"),
         coordinate(F.col("longitude"), 180).alias("longitude"),
-    ).where("weekly_rent > 0 AND trim(property_type) != '' AND bedrooms IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
+    ).where("weekly_rent > 0 AND latitude IS NOT NULL AND longitude IS NOT NULL")
 
 
 def distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
@@ -102,9 +104,10 @@ def nearby_comparables(adverts: DataFrame, nearest: int = 5, within_m: int = 500
     """Each advert's rent against the median of its ``nearest`` comparable adverts.
 
     Comparable adverts have the same type and bedrooms and lie at most
-    ``within_m`` away; ties in distance go to the lower id.
+    ``within_m`` away; ties in distance go to the lower id.  Adverts without a
+    type or bedroom count are left out.
     """
-    adverts = stored(adverts, "adverts")
+    adverts = stored(adverts.where("trim(property_type) != '' AND bedrooms IS NOT NULL"), "adverts")
     others = F.slice(F.filter("found", lambda other: other["listingId"] != F.col("listingId")), 1, nearest)
     compared = adverts.join(nearest_adverts(adverts, nearest, within_m), PLACE).withColumn("others", others)
     rents = F.array_sort(F.transform("others", lambda other: other["weekly_rent"].cast("double")))

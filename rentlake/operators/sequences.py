@@ -113,3 +113,29 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: list[str], time: str, pa
     joined = carried.join(F.broadcast(inherited), "_p")
     same_key = F.col("_before").isNotNull() & F.col("_before._key").eqNullSafe(F.col("_key"))
     return joined.select("_row.*", F.coalesce("_last", F.when(same_key, F.col("_before._found"))).alias("found"))
+
+
+def nearest_values(df: DataFrame, key: str, order: list[str], columns: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` with every NULL in ``columns`` filled from the nearest earlier row
+    of the same ``key`` that has a value, else from the nearest later one.
+
+    Works over ranges like ``as_of_join``: what a range needs from others is one
+    row per range and side.  Rows with equal ``order`` are copies.
+    """
+    ranged = _ranged(df, key, order, partitions)
+    held = {c: F.when(F.col(c).isNotNull(), F.struct(F.col(key).alias("k"), *order, F.col(c).alias("value"))) for c in columns}
+    edges = ranged.groupBy("_p").agg(*(F.max(h).alias(f"_max_{c}") for c, h in held.items()), *(F.min(h).alias(f"_min_{c}") for c, h in held.items()))
+    earlier = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.orderBy("_p").rowsBetween(1, Window.unboundedFollowing)
+    edges = edges.select(
+        "_p", *(F.max(f"_max_{c}").over(earlier).alias(f"_before_{c}") for c in columns), *(F.min(f"_min_{c}").over(later).alias(f"_after_{c}") for c in columns)
+    )
+    forward = Window.partitionBy("_p", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    backward = Window.partitionBy("_p", key).orderBy(*(F.desc(c) for c in order)).rowsBetween(Window.unboundedPreceding, 0)
+    seen = ranged.select("*", *(F.last(c, ignorenulls=True).over(w).alias(f"_{name}_{c}") for name, w in (("prev", forward), ("next", backward)) for c in columns))
+
+    def across(edge: str) -> Column:
+        return F.when(F.col(f"{edge}.k") == F.col(key), F.col(f"{edge}.value"))
+
+    filled = {c: F.coalesce(f"_prev_{c}", across(f"_before_{c}"), f"_next_{c}", across(f"_after_{c}")) for c in columns}
+    return seen.join(F.broadcast(edges), "_p").select(*((filled[c].alias(c) if c in filled else F.col(c)) for c in df.columns))

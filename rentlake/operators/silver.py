@@ -20,6 +20,7 @@ from rentlake.functions.parsing import (
     starts_with_digit,
 )
 from rentlake.functions.text import title_case_words
+from rentlake.operators.sequences import nearest_values
 
 SILVER_COLUMNS = (
     "_pipeline_run_id",
@@ -141,3 +142,30 @@ def dropped_rows(bronze: DataFrame) -> DataFrame:
         "locality",
         F.when(loc.isNull(), F.lit("null_locality")).otherwise(F.lit("blank_locality")).alias("reason"),
     )
+
+
+FILLED_COLUMNS = ("locality", "state", "property_type", "bedrooms", "weekly_rent")
+
+
+def filled_listings(bronze: DataFrame) -> DataFrame:
+    """Every Bronze row with its gaps filled from other sightings of the same advert.
+
+    ``bronze`` also has ``listingId`` and the columns of a sighting's order.  A
+    gap (NULL, blank text or a rent of 0) takes the nearest earlier value, else
+    the nearest later one, each column on its own.  ``filled`` names the
+    columns that received a value.
+    """
+    rent = parse_price(F.col("price_display_raw"))
+    texts = {
+        "locality": normalize_locality(F.col("locality")),
+        "state": normalize_state(F.col("state")),
+        "property_type": normalize_property_type(F.col("property_type")),
+    }
+    values = [F.when(F.trim(text) != "", text).alias(name) for name, text in texts.items()]
+    values += [parse_count(F.col("bedrooms_raw")).alias("bedrooms"), F.when(rent != 0, rent).alias("weekly_rent")]
+    order = ["snapshot_date", "delivered_at", "drop_id", "line_no"]
+    delivered = bronze.select("listingId", *order, *values)
+    delivered = delivered.withColumn("_delivered", F.array(*(F.col(c).isNotNull() for c in FILLED_COLUMNS)))
+    full = nearest_values(delivered, "listingId", order, list(FILLED_COLUMNS))
+    filled = [F.when(~F.col("_delivered")[k] & F.col(c).isNotNull(), F.lit(c)) for k, c in enumerate(FILLED_COLUMNS)]
+    return full.select("drop_id", "line_no", "listingId", *FILLED_COLUMNS, F.concat_ws(",", *filled).alias("filled"))

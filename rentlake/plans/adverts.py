@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rentlake.operators import adverts, nearby
+from rentlake.operators import adverts, map_tiles, nearby
 from rentlake.operators.deliveries import arrival_waves
 from rentlake.plans.common import open_feed
 from rentlake.session import ensure_checkpoint_dir, fresh_lake
@@ -91,5 +91,9 @@ def weekly_new_adverts_by_state(spark: SparkSession, tables_dir: str) -> DataFra
 
 def nearby_comparables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each advert's rent against its five nearest comparable adverts."""
-    seen = _seen(spark, tables_dir, "price_display", "propertyType", "bedrooms", "latitude", "longitude")
-    return nearby.nearby_comparables(nearby.located_adverts(seen))
+    return nearby.nearby_comparables(nearby.located_adverts(_seen(spark, tables_dir, *nearby.RAW_COLUMNS)))
+
+
+def rent_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current rents per map tile at every zoom level."""
+    return map_tiles.rent_map_tiles(nearby.located_adverts(_seen(spark, tables_dir, *nearby.RAW_COLUMNS)))

@@ -830,10 +830,39 @@ SUBURB_AFFORDABILITY_SCORE = WITH_SILVER_DATED + """, valid AS (
   FROM silver WHERE has_valid_price AND trim(state, ' ') <> ''),
 suburbs AS (SELECT locality, state, count(*) AS n, median(r) AS m, count(*) FILTER (early) AS n0, median(r) FILTER (early) AS m0 FROM valid GROUP BY ALL),
 states AS (SELECT state, median(r) AS s, median(r) FILTER (early) AS s0 FROM valid GROUP BY state)
-SELECT locality, state, n AS listings, (n * m + 2 * s) / (n + 2) AS expected_rent, s * 100 * (n + 2) / (n * m + 2 * s) AS affordability_score,
-       CASE WHEN n0 > 0 THEN (n0 * m0 + 2 * s0) / (n0 + 2) END AS backtest_rent
+SELECT locality, state, n AS listings, s + n / (n + 2.0::DOUBLE) * (m - s) AS expected_rent,
+       s / (s + n / (n + 2.0::DOUBLE) * (m - s)) * 100 AS affordability_score,
+       CASE WHEN n0 > 0 THEN s0 + n0 / (n0 + 2.0::DOUBLE) * (m0 - s0) END AS backtest_rent
 FROM suburbs JOIN states USING (state)"""
 
+FILLED_VALUES = {
+    "locality": f"nullif({title_case("trim(locality, ' ')")}, '')",
+    "state": "nullif(upper(trim(state, ' ')), '')",
+    "property_type": "nullif(lower(trim(property_type, ' ')), '')",
+    "bedrooms": count_parse("bedrooms_raw"),
+    "weekly_rent": f"nullif({price_parse('price_display_raw')}, 0)",
+}
+NEAREST = ", ".join(
+    f"coalesce({c}, last_value({c} IGNORE NULLS) OVER (PARTITION BY listingId ORDER BY snapshot_date, delivered_at, drop_id, line_no "
+    f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), first_value({c} IGNORE NULLS) OVER (PARTITION BY listingId "
+    f"ORDER BY snapshot_date, delivered_at, drop_id, line_no ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS f_{c}"
+    for c in FILLED_VALUES
+)
+SILVER_FILLED_LISTINGS = f"""WITH bronze AS ({bronze_select(extra=', l.listingId, d.snapshot_date, d.delivered_at, l.drop_id, l.line_no')}),
+delivered AS (SELECT listingId, snapshot_date, delivered_at, drop_id, line_no, {", ".join(f"{sql} AS {c}" for c, sql in FILLED_VALUES.items())} FROM bronze),
+full_rows AS (SELECT *, {NEAREST} FROM delivered)
+SELECT drop_id, line_no, listingId, {", ".join(f"f_{c} AS {c}" for c in FILLED_VALUES)},
+       concat_ws(',', {", ".join(f"CASE WHEN {c} IS NULL AND f_{c} IS NOT NULL THEN '{c}' END" for c in FILLED_VALUES)}) AS filled
+FROM full_rows"""
+
+RENT_MAP_TILES = NEARBY_COMPARABLES[: NEARBY_COMPARABLES.index("adverts AS (")] + """placed AS (
+  SELECT weekly_rent, lat, lon, unnest(range(4, 15)) AS zoom FROM latest WHERE weekly_rent > 0 AND abs(lat) <= 90 AND abs(lon) <= 180)
+SELECT CAST(zoom AS INTEGER) AS zoom,
+       CAST(least(greatest(floor((lon + 180) / 360 * pow(2, zoom)), 0), pow(2, zoom) - 1) AS BIGINT) AS x,
+       CAST(least(greatest(floor((1 - asinh(tan(radians(lat))) / pi()) / 2 * pow(2, zoom)), 0), pow(2, zoom) - 1) AS BIGINT) AS y,
+       count(*) AS adverts, median(CAST(weekly_rent AS DOUBLE)) AS median_weekly_rent
+FROM placed GROUP BY ALL"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bronze_ingest_all_datasets": BRONZE_INGEST_ALL_DATASETS,
     "gold_change_report": GOLD_CHANGE_REPORT,
@@ -884,6 +913,8 @@ REFERENCE_SQL: dict[str, str] = {
     "bronze_unmapped_columns": BRONZE_UNMAPPED_COLUMNS,
     "bronze_typed_quarantine": BRONZE_TYPED_QUARANTINE,
     "suburb_affordability_score": SUBURB_AFFORDABILITY_SCORE,
+    "silver_filled_listings": SILVER_FILLED_LISTINGS,
+    "rent_map_tiles": RENT_MAP_TILES,
     "nearby_comparables": NEARBY_COMPARABLES,
     "rent_vs_prior_market": RENT_VS_PRIOR_MARKET,
     "redelivery_changes": REDELIVERY_CHANGES,
