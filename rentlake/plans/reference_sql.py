@@ -863,6 +863,17 @@ SELECT CAST(zoom AS INTEGER) AS zoom,
        count(*) AS adverts, median(CAST(weekly_rent AS DOUBLE)) AS median_weekly_rent
 FROM placed GROUP BY ALL"""
 
+GOLD_STATE_HISTORY = WITH_SILVER_SEEN + f""",
+runs AS (SELECT DISTINCT CAST(CAST(delivered_at + INTERVAL 1 HOUR - INTERVAL 1 MICROSECOND AS DATE) AS TIMESTAMP) + INTERVAL 23 HOUR AS run_at
+         FROM listing_drops),
+published AS (SELECT run_at, state, count(*) AS total_listings, count(DISTINCT locality) AS unique_localities,
+                     {mean('weekly_rent', 2)} AS avg_weekly_rent, {median('weekly_rent')} AS median_weekly_rent
+              FROM runs JOIN silver ON delivered_at <= run_at WHERE {VALID} AND trim(state, ' ') <> '' GROUP BY run_at, state)
+SELECT run_at, state, total_listings, unique_localities, avg_weekly_rent, median_weekly_rent,
+       rank() OVER (PARTITION BY run_at ORDER BY avg_weekly_rent DESC) AS national_rent_rank,
+       {pct('total_listings', 'sum(total_listings) OVER (PARTITION BY run_at)')} AS pct_of_national_market
+FROM published"""
+
 REFERENCE_SQL: dict[str, str] = {
     "bronze_ingest_all_datasets": BRONZE_INGEST_ALL_DATASETS,
     "gold_change_report": GOLD_CHANGE_REPORT,
@@ -915,6 +926,7 @@ REFERENCE_SQL: dict[str, str] = {
     "suburb_affordability_score": SUBURB_AFFORDABILITY_SCORE,
     "silver_filled_listings": SILVER_FILLED_LISTINGS,
     "rent_map_tiles": RENT_MAP_TILES,
+    "gold_state_history": GOLD_STATE_HISTORY,
     "nearby_comparables": NEARBY_COMPARABLES,
     "rent_vs_prior_market": RENT_VS_PRIOR_MARKET,
     "redelivery_changes": REDELIVERY_CHANGES,
