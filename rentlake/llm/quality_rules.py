@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.llm.batches import by_bytes
-from rentlake.llm.jaccard_join import near_duplicates
+from rentlake.llm.jaccard_join import likely_rows, near_duplicates
 from rentlake.llm.statistics import repeated_before, text_lines, text_statistics
 from rentlake.llm.words import hash_words, split_words
 from rentlake.session import scratch_path, stored
@@ -96,7 +96,10 @@ def common_lines(docs: DataFrame, lines: DataFrame, max_documents: int, same_pla
     """
     frequent = stored(frequent_lines(lines, max_documents), "frequent-lines")
     holding = lines.join(frequent, ["host", "line"], "left_semi").select("doc_id").distinct()
-    groups = near_duplicates(docs.withColumn("doc_id", F.col("doc_id").cast("long")).join(holding, "doc_id", "left_semi"))
+    holding = stored(holding.where("doc_id IS NOT NULL"), "holding-frequent-lines")
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    # Sifted at the scan, so that the join shuffles few texts; stored, as the grouping reads them several times.
+    groups = near_duplicates(stored(likely_rows(texts, holding).join(holding, "doc_id", "left_semi"), "texts-with-frequent-lines"))
     groups = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     groups = stored(groups.where("component_id IS NOT NULL"), "copies")
 
