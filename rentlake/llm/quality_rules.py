@@ -98,8 +98,8 @@ def common_lines(docs: DataFrame, lines: DataFrame, max_documents: int, same_pla
     holding = lines.join(frequent, ["host", "line"], "left_semi").select("doc_id").distinct()
     holding = stored(holding.where("doc_id IS NOT NULL"), "holding-frequent-lines")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    # Sifted at the scan, so that the join shuffles few texts; stored, as the grouping reads them several times.
-    groups = near_duplicates(stored(likely_rows(texts, holding).join(holding, "doc_id", "left_semi"), "texts-with-frequent-lines"))
+    # Sifted at the scan: no text is shuffled.  Some more documents may pass, which only adds groups of their own.
+    groups = near_duplicates(likely_rows(texts, holding))
     groups = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     groups = stored(groups.where("component_id IS NOT NULL"), "copies")
 
