@@ -52,8 +52,8 @@ def advert_state(seen: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(current: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Merge the state of newly arrived sightings into the current state.
+def merged_state(states: DataFrame) -> DataFrame:
+    """One state per advert from the states of different files.
 
     The merge is associative and commutative: the latest sighting wins by
     sighting order (a late file with an older snapshot never overwrites a
@@ -61,7 +61,7 @@ def merge_state(current: DataFrame, arriving: DataFrame) -> DataFrame:
     files in any delivery order gives the same table.  Each file must be
     merged once; callers keep the merged file ids to resume safely.
     """
-    return current.unionByName(advert_state(arriving)).groupBy("listingId").agg(
+    return states.groupBy("listingId").agg(
         F.max("last").alias("last"),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.operators import adverts, map_tiles, nearby
 from rentlake.operators.deliveries import arrival_waves
 from rentlake.plans.common import open_feed
-from rentlake.session import ensure_checkpoint_dir, fresh_lake
+from rentlake.session import fresh_lake, stored
 from rentlake.sources.lake import GOLD, Lake
 
 
@@ -18,40 +20,71 @@ def _seen(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
 
 
 STATE_TABLE = "advert_state"
-LEDGER_TABLE = "advert_merged_files"
+FILES_TABLE = "advert_merged_files"
+MERGES_TABLE = "advert_merges"
+MERGES = "merge int, part string, whole boolean, adverts bigint"
 ARRIVAL_WAVES = 3
 
 
+def _merges(lake: Lake) -> DataFrame:
+    """The confirmed parts from the last whole one on; ``merge`` numbers them."""
+    if not lake.exists(GOLD, MERGES_TABLE):
+        return lake.spark.createDataFrame([], MERGES)
+    merges = lake.read(GOLD, MERGES_TABLE)
+    last = merges.where("whole").agg(F.max("merge").alias("last"))
+    return merges.join(F.broadcast(last), F.col("merge") >= F.col("last")).drop("last")
+
+
+def _add_part(lake: Lake, table: str, part: str, rows: DataFrame) -> DataFrame:
+    path = f"{lake.path(GOLD, table)}/part={part}"
+    rows.write.parquet(path)
+    return lake.spark.read.schema(rows.schema).parquet(path)
+
+
+def _confirm(lake: Lake, part: str, whole: bool, adverts_in_part: int) -> None:
+    """Make a part count: one row in one file, which appears at once or not at all."""
+    number = (_merges(lake).agg(F.max("merge")).first()[0] or 0) + 1
+    row = lake.spark.createDataFrame([(number, part, whole, adverts_in_part)], MERGES)
+    row.coalesce(1).write.mode("append").parquet(lake.path(GOLD, MERGES_TABLE))
+
+
+def stored_state(lake: Lake) -> DataFrame:
+    """The state of every advert, merged from the parts that make it up."""
+    parts = lake.read(GOLD, STATE_TABLE).join(F.broadcast(_merges(lake).select("part")), "part", "left_semi")
+    return adverts.merged_state(parts.drop("part"))
+
+
 def merge_arrivals(feed, lake: Lake, drop_ids: DataFrame) -> DataFrame:
-    """Merge the sightings of the files in ``drop_ids`` into the stored
-    advert state and return the new state.
-
-    The state is versioned: batch ``k`` is a partition holding the whole
-    state after the k-th merge, and the ledger records ``(drop_id, batch)``
-    for every merged file.  The current state is the newest batch the
-    ledger confirms.  A merge writes batch ``k+1`` first and appends its
-    ledger rows last, so a run stopped between the two leaves an
-    unconfirmed partition that the next run simply rewrites: files already
-    in the ledger are skipped and no file is ever merged twice."""
-    spark = lake.spark
-    ensure_checkpoint_dir(spark)
-    state_path, ledger_path = lake.path(GOLD, STATE_TABLE), lake.path(GOLD, LEDGER_TABLE)
-    current, batch = None, 0
-    if lake.exists(GOLD, LEDGER_TABLE):
-        ledger = lake.read(GOLD, LEDGER_TABLE)
-        batch = ledger.agg(F.max("batch")).first()[0] or 0
-        drop_ids = drop_ids.join(ledger.select("drop_id"), "drop_id", "left_anti")
-        if batch:
-            current = spark.read.parquet(state_path).where(F.col("batch") == F.lit(batch)).drop("batch")
-    fresh = adverts.sightings(feed.lines.join(drop_ids, "drop_id", "left_semi"), feed.drops, "price_display")
-    merged = adverts.merge_state(current, fresh) if current is not None else adverts.advert_state(fresh)
-    nxt = batch + 1
-    # Cut the lineage to the stored state before writing the next version.
-    merged.checkpoint().withColumn("batch", F.lit(nxt)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("batch").parquet(state_path)
-    drop_ids.select("drop_id", F.lit(nxt).alias("batch")).write.mode("append").parquet(ledger_path)
-    return spark.read.parquet(state_path).where(F.col("batch") == F.lit(nxt)).drop("batch")
+    """Merge the files in ``drop_ids`` into the stored advert state and return the new state.
+
+    A merge writes only the state of the arriving adverts, as a part of its
+    own; readers merge the parts.  Once the parts since the last whole one
+    hold more adverts than it does, all are rewritten as one, so over time the
+    writing stays in proportion to what arrives.
+
+    A part counts from the moment its row is in the table of merges, which is
+    written last.  A run stopped at any point before leaves a part that nobody
+    reads, and its files are merged by the next run.  Files merged before are
+    skipped.  One run at a time may merge.
+    """
+    part = f"p{uuid.uuid4().hex}"
+    first = not lake.exists(GOLD, MERGES_TABLE)
+    new = drop_ids.select("drop_id").distinct()
+    if not first:
+        confirmed = lake.read(GOLD, MERGES_TABLE).select("part")
+        merged = lake.read(GOLD, FILES_TABLE).join(confirmed, "part", "left_semi")
+        new = new.join(merged, "drop_id", "left_anti")
+    files = _add_part(lake, FILES_TABLE, part, new)
+    fresh = adverts.sightings(feed.lines.join(files, "drop_id", "left_semi"), feed.drops, "price_display")
+    state = _add_part(lake, STATE_TABLE, part, adverts.advert_state(fresh))
+    _confirm(lake, part, first, state.count())
+
+    held = _merges(lake).agg(F.sum(F.when(F.col("whole"), F.col("adverts"))), F.sum(F.when(~F.col("whole"), F.col("adverts"))))
+    whole, since = held.first()
+    if (since or 0) > whole:
+        part = f"p{uuid.uuid4().hex}"
+        _confirm(lake, part, True, _add_part(lake, STATE_TABLE, part, stored_state(lake)).count())
+    return stored_state(lake)
 
 
 def advert_current_upsert(spark: SparkSession, tables_dir: str, waves: int = ARRIVAL_WAVES) -> DataFrame:
@@ -61,10 +94,9 @@ def advert_current_upsert(spark: SparkSession, tables_dir: str, waves: int = ARR
     arrival, as successive runs would merge them."""
     feed = open_feed(spark, tables_dir)
     lake = fresh_lake(spark, "current-adverts")
-    arrivals = arrival_waves(feed.drops, waves).checkpoint()
-    state = None
+    arrivals = stored(arrival_waves(feed.drops, waves), "arrivals")
     for wave in range(1, waves + 1):
-        state = merge_arrivals(feed, lake, arrivals.where(F.col("wave") == wave).select("drop_id"))
+        state = merge_arrivals(feed, lake, arrivals.where(F.col("wave") == wave))
     return adverts.current_adverts(state)
 
 

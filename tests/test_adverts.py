@@ -6,6 +6,8 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rentlake.operators import adverts
@@ -39,15 +41,35 @@ def test_merge_order_and_resume(spark, data_dir, tmp_path):
     assert state.agg(F.sum("sightings")).first()[0] == seen.count()
 
 
-def test_stop_before_ledger_write_is_redone(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("stopped_at", range(1, 6))
+def test_merge_stopped_at_any_write_is_redone(spark, data_dir, tmp_path, monkeypatch, stopped_at):
     feed = open_feed(spark, os.path.join(data_dir, "odd"))
     one_shot = bag(adverts.advert_state(adverts.sightings(feed.lines, feed.drops, "price_display")))
-    ids = [r.drop_id for r in feed.drops.select("drop_id").collect()]
     lake = Lake(spark, str(tmp_path / f"lake-{uuid.uuid4().hex}"))
-    everything = spark.createDataFrame([(v,) for v in ids], "drop_id bigint")
-    merge_arrivals(feed, lake, everything.limit(1))
-    # Simulate a stop after the state of batch 2 was written but before its ledger rows.
-    unconfirmed = adverts.advert_state(adverts.sightings(feed.lines, feed.drops, "price_display")).withColumn("batch", F.lit(2))
-    unconfirmed.write.mode("append").partitionBy("batch").parquet(lake.path("gold", "advert_state"))
-    state = merge_arrivals(feed, lake, everything)
-    assert bag(state) == one_shot
+    everything = feed.drops.select("drop_id").distinct()
+    one = everything.orderBy("drop_id").limit(1)
+    writes, parquet = [], DataFrameWriter.parquet
+
+    def stops(writer, path, *args, **kwargs):
+        writes.append(path)
+        if len(writes) == 3 + stopped_at:  # the first merge writes three times, the second five times
+            raise KeyboardInterrupt
+        return parquet(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", stops)
+    merge_arrivals(feed, lake, one)
+    with pytest.raises(KeyboardInterrupt):
+        merge_arrivals(feed, lake, everything)
+    assert bag(merge_arrivals(feed, lake, everything)) == one_shot
+
+
+def test_merge_writes_what_arrives(spark, data_dir, tmp_path):
+    feed = open_feed(spark, os.path.join(data_dir, "odd"))
+    lake = Lake(spark, str(tmp_path / "lake"))
+    last = feed.drops.agg(F.max("drop_id").alias("drop_id"))
+    merge_arrivals(feed, lake, feed.drops.join(last, "drop_id", "left_anti"))
+    merge_arrivals(feed, lake, last)
+    arrived = feed.lines.join(last, "drop_id", "left_semi").select("listingId").distinct().count()
+    merges = lake.read("gold", "advert_merges").orderBy("merge").collect()
+    assert [(m.merge, m.whole) for m in merges] == [(1, True), (2, False)]
+    assert merges[1].adverts == arrived < merges[0].adverts
