@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rentlake.operators import adverts, map_tiles, nearby
@@ -26,32 +26,27 @@ MERGES = "merge int, part string, whole boolean, adverts bigint"
 ARRIVAL_WAVES = 3
 
 
-def _merges(lake: Lake) -> DataFrame:
-    """The confirmed parts from the last whole one on; ``merge`` numbers them."""
-    if not lake.exists(GOLD, MERGES_TABLE):
-        return lake.spark.createDataFrame([], MERGES)
-    merges = lake.read(GOLD, MERGES_TABLE)
-    last = merges.where("whole").agg(F.max("merge").alias("last"))
-    return merges.join(F.broadcast(last), F.col("merge") >= F.col("last")).drop("last")
+def _merges(lake: Lake) -> list[Row]:
+    """Every confirmed part in order; the table has one row for each run that added a part."""
+    return lake.read(GOLD, MERGES_TABLE).orderBy("merge").collect() if lake.exists(GOLD, MERGES_TABLE) else []
 
 
-def _add_part(lake: Lake, table: str, part: str, rows: DataFrame) -> DataFrame:
-    path = f"{lake.path(GOLD, table)}/part={part}"
-    rows.write.parquet(path)
-    return lake.spark.read.schema(rows.schema).parquet(path)
+def _read_parts(lake: Lake, table: str, merges: list[Row]) -> DataFrame:
+    return lake.spark.read.parquet(*[f"{lake.path(GOLD, table)}/{m.part}" for m in merges])
 
 
-def _confirm(lake: Lake, part: str, whole: bool, adverts_in_part: int) -> None:
-    """Make a part count: one row in one file, which appears at once or not at all."""
-    number = (_merges(lake).agg(F.max("merge")).first()[0] or 0) + 1
-    row = lake.spark.createDataFrame([(number, part, whole, adverts_in_part)], MERGES)
-    row.coalesce(1).write.mode("append").parquet(lake.path(GOLD, MERGES_TABLE))
+def _add_part(lake: Lake, merges: list[Row], part: str, state: DataFrame) -> list[Row]:
+    """Store a part of the state and confirm it: one row in one file, which appears at once or not at all."""
+    counted = Observation()
+    state.observe(counted, F.count(F.lit(1)).alias("adverts")).write.parquet(f"{lake.path(GOLD, STATE_TABLE)}/{part}")
+    row = Row(merge=len(merges) + 1, part=part, whole=not merges or part.startswith("whole"), adverts=counted.get["adverts"])
+    lake.spark.createDataFrame([row], MERGES).coalesce(1).write.mode("append").parquet(lake.path(GOLD, MERGES_TABLE))
+    return [*merges, row]
 
 
-def stored_state(lake: Lake) -> DataFrame:
-    """The state of every advert, merged from the parts that make it up."""
-    parts = lake.read(GOLD, STATE_TABLE).join(F.broadcast(_merges(lake).select("part")), "part", "left_semi")
-    return adverts.merged_state(parts.drop("part"))
+def _live(merges: list[Row]) -> list[Row]:
+    """The parts that make up the state: the last whole one and those after it."""
+    return merges[max(k for k, merge in enumerate(merges) if merge.whole) :]
 
 
 def merge_arrivals(feed, lake: Lake, drop_ids: DataFrame) -> DataFrame:
@@ -67,24 +62,22 @@ def merge_arrivals(feed, lake: Lake, drop_ids: DataFrame) -> DataFrame:
     reads, and its files are merged by the next run.  Files merged before are
     skipped.  One run at a time may merge.
     """
-    part = f"p{uuid.uuid4().hex}"
-    first = not lake.exists(GOLD, MERGES_TABLE)
+    merges, part = _merges(lake), f"merge-{uuid.uuid4().hex}"
     new = drop_ids.select("drop_id").distinct()
-    if not first:
-        confirmed = lake.read(GOLD, MERGES_TABLE).select("part")
-        merged = lake.read(GOLD, FILES_TABLE).join(confirmed, "part", "left_semi")
-        new = new.join(merged, "drop_id", "left_anti")
-    files = _add_part(lake, FILES_TABLE, part, new)
+    loaded = [merge for merge in merges if merge.part.startswith("merge")]
+    if loaded:
+        new = new.join(_read_parts(lake, FILES_TABLE, loaded), "drop_id", "left_anti")
+    files_path = f"{lake.path(GOLD, FILES_TABLE)}/{part}"
+    new.write.parquet(files_path)
+    files = lake.spark.read.schema(new.schema).parquet(files_path)
     fresh = adverts.sightings(feed.lines.join(files, "drop_id", "left_semi"), feed.drops, "price_display")
-    state = _add_part(lake, STATE_TABLE, part, adverts.advert_state(fresh))
-    _confirm(lake, part, first, state.count())
-
-    held = _merges(lake).agg(F.sum(F.when(F.col("whole"), F.col("adverts"))), F.sum(F.when(~F.col("whole"), F.col("adverts"))))
-    whole, since = held.first()
-    if (since or 0) > whole:
-        part = f"p{uuid.uuid4().hex}"
-        _confirm(lake, part, True, _add_part(lake, STATE_TABLE, part, stored_state(lake)).count())
-    return stored_state(lake)
+    merges = _add_part(lake, merges, part, adverts.advert_state(fresh))
+
+    whole, *since = _live(merges)
+    if sum(merge.adverts for merge in since) > whole.adverts:
+        state = adverts.merged_state(_read_parts(lake, STATE_TABLE, [whole, *since]))
+        merges = _add_part(lake, merges, f"whole-{uuid.uuid4().hex}", state)
+    return adverts.merged_state(_read_parts(lake, STATE_TABLE, _live(merges)))
 
 
 def advert_current_upsert(spark: SparkSession, tables_dir: str, waves: int = ARRIVAL_WAVES) -> DataFrame:
