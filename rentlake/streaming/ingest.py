@@ -12,20 +12,17 @@ no file is processed twice and none is skipped.
 * ``lines_by_state_day`` -- running line counts per (state, snapshot day),
   with no watermark, so late files still add to their day.
 * ``first_sightings`` -- each advert once, from its earliest-arriving line,
-  with the set of seen adverts kept in the state store.
+  with the table of emitted adverts as the record of those seen.
 * ``late_file_alerts`` -- a stateless filter over arriving manifest rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import datetime
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from rentlake.operators.bronze import bronze_columns, bronze_rows
@@ -89,37 +86,17 @@ def lines_by_state_day(lines: DataFrame, table_path: str, checkpoint: str, run_o
     return _start(counts, checkpoint, run_once, output_mode="complete", foreach_batch=publish)
 
 
+ARRIVAL_ORDER = ("delivered_at", "drop_id", "line_no")
 FIRST_SIGHTING_SCHEMA = (
-    "listingId string, drop_id bigint, line_no bigint, price_display string, url string, first_delivered_at timestamp"
+    "listingId string, drop_id bigint, line_no bigint, price_display string, url string, "
+    "first_delivered_at timestamp, batch bigint"
 )
-SEEN_SCHEMA = "seen boolean"
 
 
-ARRIVAL_ORDER = ["delivered_at", "drop_id", "line_no"]
-
-
-def _first_of_advert(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an advert's earliest line of this micro-batch unless it was seen.
-
-    The group's rows arrive in chunks; only the earliest row so far is kept,
-    so memory stays constant however many lines an advert has."""
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    best = None
-    for frame in frames:
-        if not len(frame):
-            continue
-        head = frame.sort_values(ARRIVAL_ORDER, kind="stable").head(1)
-        if best is None or tuple(head[ARRIVAL_ORDER].iloc[0]) < tuple(best[ARRIVAL_ORDER].iloc[0]):
-            best = head
-    if best is None:
-        return
-    state.update((True,))
-    yield best.rename(columns={"delivered_at": "first_delivered_at"})[
-        ["listingId", "drop_id", "line_no", "price_display", "url", "first_delivered_at"]
-    ]
+def replace_batch(rows: DataFrame, path: str, batch: int) -> None:
+    """Store the rows of one micro-batch under its number; a repeated batch replaces what it had stored."""
+    writer = rows.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
 
 def first_sightings(lines: DataFrame, table_path: str, checkpoint: str, run_once: bool = True) -> StreamingQuery:
@@ -127,14 +104,22 @@ def first_sightings(lines: DataFrame, table_path: str, checkpoint: str, run_once
 
     Files arrive in delivery order, so an advert's first micro-batch holds
     its first sighting; within that batch the earliest line by (arrival
-    time, file id, line number) wins.  Seen adverts are kept per key in the
-    state store, so re-listings, repeated lines and re-delivered files emit
-    nothing, across restarts too."""
-    picked = lines.select("listingId", "drop_id", "line_no", "price_display", "url", "delivered_at")
-    emitted = picked.groupBy("listingId").applyInPandasWithState(
-        _first_of_advert, FIRST_SIGHTING_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return _start(emitted, checkpoint, run_once, format="parquet", path=table_path, output_mode="append")
+    time, file id, line number) wins.  The table itself, partitioned by
+    ``batch``, is the record of seen adverts, so re-listings, repeated lines
+    and re-delivered files emit nothing, across restarts too."""
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        line = F.struct(*ARRIVAL_ORDER, "price_display", "url")
+        first = batch.groupBy("listingId").agg(F.min(line).alias("line")).select(
+            "listingId", "line.drop_id", "line.line_no", "line.price_display", "line.url",
+            F.col("line.delivered_at").alias("first_delivered_at"),
+        )
+        if batch_id > 0:
+            stored = batch.sparkSession.read.schema(FIRST_SIGHTING_SCHEMA).parquet(table_path)
+            first = first.join(stored.where(F.col("batch") < batch_id), "listingId", "left_anti")
+        replace_batch(first, table_path, batch_id)
+
+    return _start(lines, checkpoint, run_once, foreach_batch=emit)
 
 
 def late_file_alerts(drops: DataFrame, table_path: str, checkpoint: str, run_once: bool = True) -> StreamingQuery:
