@@ -22,7 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rentlake.operators.deliveries import running_max_before
+from rentlake.session import stored
 from rentlake.sources.lake import GOLD, Lake
+from rentlake.streaming.ingest import replace_batch
 
 GAP_DAYS, LATE_DAYS = 14, 7
 CAMPAIGNS, LATE_LINES = "listing_campaigns", "late_lines"
@@ -51,25 +53,21 @@ def merged_campaigns(spells: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
     ).drop("campaign")
 
 
-def _replace_batch(rows: DataFrame, lake: Lake, table: str, batch: int) -> None:
-    writer = rows.withColumn("batch", F.lit(batch).cast("long")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("batch").parquet(lake.path(GOLD, table))
-
-
 def _state_before(lake: Lake, batch: int | None) -> DataFrame | None:
     """Campaigns still open after the newest batch (before ``batch``, where given)."""
     if not lake.exists(GOLD, CAMPAIGNS):
         return None
-    stored = lake.read(GOLD, CAMPAIGNS)
+    campaigns = lake.read(GOLD, CAMPAIGNS)
     if batch is not None:
-        stored = stored.where(F.col("batch") < batch)
-    newest = stored.agg(F.max("batch")).first()[0]
-    return None if newest is None else stored.where((F.col("batch") == newest) & F.col("is_open")).drop("batch", "is_open")
+        campaigns = campaigns.where(F.col("batch") < batch)
+    newest = campaigns.agg(F.max("batch")).first()[0]
+    return None if newest is None else campaigns.where((F.col("batch") == newest) & F.col("is_open")).drop("batch", "is_open")
 
 
 def add_batch(lines: DataFrame, late: DataFrame, lake: Lake, batch: int) -> None:
     """Merge one micro-batch of whole files into the stored campaigns; ``late`` names the late files."""
-    _replace_batch(lines.join(late, "drop_id", "left_semi"), lake, LATE_LINES, batch)
+    late = stored(late, "late-files")  # one small row a file: the lines are not shuffled to meet it
+    replace_batch(lines.join(late, "drop_id", "left_semi"), lake.path(GOLD, LATE_LINES), batch)
     punctual = lines.join(late, "drop_id", "left_anti").select("drop_id", "line_no", "listingId", "snapshot_date").dropDuplicates(["drop_id", "line_no"])
     spells = punctual.groupBy("listingId", F.col("snapshot_date").alias("started")).agg(F.count(F.lit(1)).alias("sightings"))
     spells = spells.select("listingId", "started", F.col("started").alias("ended"), "sightings")
@@ -79,7 +77,7 @@ def add_batch(lines: DataFrame, late: DataFrame, lake: Lake, batch: int) -> None
     if newest is None:
         return  # only late lines: the state stays as it is
     open_still = F.datediff(F.lit(newest), "ended") <= GAP_DAYS + LATE_DAYS
-    _replace_batch(merged.withColumn("is_open", open_still), lake, CAMPAIGNS, batch)
+    replace_batch(merged.withColumn("is_open", open_still), lake.path(GOLD, CAMPAIGNS), batch)
 
 
 def listing_campaigns(lake: Lake) -> DataFrame:
