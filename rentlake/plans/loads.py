@@ -197,7 +197,7 @@ def load_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = open_feed(spark, tables_dir)
     spec = feed_spec(feed)
     lake = fresh_lake(spark, "reconcile")
-    bronze = bronze_frame(feed, spec)
+    bronze = stored(bronze_frame(feed, spec), "bronze-rows")  # cleaned once for all three loads
     results = [
         load_bronze(bronze, spec, lake, strategy).load
         for strategy in (TRUNCATE_AND_INSERT, TRUNCATE_AND_INSERT, APPEND)
