@@ -116,3 +116,11 @@ def test_bronze_freshness_and_ordered_reports(spark, small_feed):
         if report != "gold_property_type":
             rents = [r.avg_weekly_rent for r in own if r.avg_weekly_rent is not None]
             assert rents == sorted(rents, reverse=True)
+
+
+def test_reconciled_loads_share_the_clean_rows(spark, data_dir, monkeypatch):
+    sources, load = [], loads.load_bronze
+    monkeypatch.setattr(loads, "load_bronze", lambda bronze, *args: sources.append(set(bronze.inputFiles())) or load(bronze, *args))
+    rows = loads.load_reconcile(spark, f"{data_dir}/sf0.001").collect()
+    assert [row.target_rows // row.rows_written for row in rows] == [1, 1, 2]
+    assert len(sources) == 3 and all("/bronze-rows-" in path for files in sources for path in files)
