@@ -58,3 +58,17 @@ def test_batches_and_stops_change_nothing(spark, monkeypatch, files_a_batch):
         campaigns.add_batch(arriving, late_drops, lake, batch)
     assert {tuple(row) for row in campaigns.listing_campaigns(lake).collect()} == expected
     assert lake.read(GOLD, campaigns.LATE_LINES).count() == sum(drop_id in late for drop_id, *_ in lines)
+
+
+def test_late_files_are_known_before_lines_are_joined(spark, monkeypatch):
+    plans, replace = [], campaigns.replace_batch
+    monkeypatch.setattr(
+        campaigns, "replace_batch",
+        lambda rows, *args: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or replace(rows, *args),
+    )
+    # Made-up deliveries: the second file is a month late.
+    files = [(1, datetime(2026, 2, 1), date(2026, 2, 1)), (2, datetime(2026, 2, 2), date(2026, 1, 2))]
+    drops = spark.createDataFrame(files, "drop_id long, delivered_at timestamp, snapshot_date date")
+    lines = spark.createDataFrame([(1, 1, "a"), (2, 1, "b")], "drop_id long, line_no long, listingId string").join(drops, "drop_id")
+    campaigns.add_batch(lines, campaigns.late_files(drops), fresh_lake(spark, "campaigns"), 0)
+    assert "Window" not in plans[0]
