@@ -37,3 +37,19 @@ def test_crowded_and_lonely_places(spark, monkeypatch):
         if others:
             middle = median(other[2] for other in others)
             assert (row.median_rent, row.gap_pct) == (middle, pytest.approx((rent / middle - 1) * 100))
+
+
+def test_every_advert_is_stored_a_few_times_only(spark, monkeypatch):
+    rows_stored, stored = [], nearby.stored
+
+    def counted(df, purpose):
+        kept = stored(df, purpose)
+        rows_stored.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(nearby, "stored", counted)
+    rng = random.Random(5)
+    rows = [(f"id{k}", 500.0, "flat", 2, -33.9 + rng.gauss(0, 0.01), 151.2 + rng.gauss(0, 0.01)) for k in range(200)]  # made-up adverts
+    schema = "listingId string, weekly_rent double, property_type string, bedrooms int, latitude double, longitude double"
+    assert nearby.nearby_comparables(spark.createDataFrame(rows, schema)).count() == len(rows)
+    assert sum(rows_stored) <= 3 * len(rows)
