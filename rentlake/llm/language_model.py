@@ -184,7 +184,7 @@ class _Slice:
         if store.get_file_info(name).type == fs.FileType.NotFound:
             return  # no n-gram fell into this slice
         if isinstance(store, fs.LocalFileSystem):
-            data = np.memmap(name, np.uint8, "r")
+            data = np.asarray(np.memmap(name, np.uint8, "r"))  # a plain array is faster to index
         else:
             with store.open_input_file(name) as stream:
                 data = np.frombuffer(stream.read(), np.uint8)
@@ -343,9 +343,13 @@ def _probabilities(model: LanguageModel, find: _Lookup, sequence: np.ndarray, la
     occurrences = np.zeros(len(last), np.uint64)
     contexts = np.tile(np.array(model.empty, np.uint64), (len(last), 1))
     chance = np.full(len(last), 1 / (model.vocabulary + 1))
+    ends = np.zeros(len(sequence), bool)  # where n-grams end that are looked up: at a token, or as its context one place before
+    ends[last] = ends[last - 1] = True
+    row, ends = np.cumsum(ends) - 1, np.flatnonzero(ends)
     for level in range(1, model.order + 1):
-        words = [sequence[last - k] for k in reversed(range(level))]
-        counts = find(level, ngram_keys(words, len(last)))
+        at = ends if level < model.order else last
+        found = find(level, ngram_keys([sequence[at - k] for k in reversed(range(level))], len(at)))
+        counts = found[row[last]] if level < model.order else found
         if level == 1:
             occurrences = counts[:, OCCURRENCES]
         discount = np.array(model.discounts[level - 1])
@@ -354,7 +358,7 @@ def _probabilities(model: LanguageModel, find: _Lookup, sequence: np.ndarray, la
         freed = contexts[:, ONES:] @ discount[1:]
         chance = np.where(total > 0, (kept + freed * chance) / np.maximum(total, 1), chance)
         if level < model.order:
-            contexts = find(level, ngram_keys([sequence[last - k] for k in reversed(range(1, level + 1))], len(last)))
+            contexts = found[row[last - 1]]
     return chance, occurrences
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,3 +75,16 @@ def test_no_training_rows(spark):
     assert (model.train_tokens, model.vocabulary) == (0, 0)
     assert score_texts(docs, model).select("n_known", "score").first() == (0, 0.0)
     assert score_texts(docs.where(F.lit(False)), model).count() == 0
+
+
+def test_contexts_are_looked_up_with_the_ngrams():
+    lengths = []
+
+    def find(length, keys):
+        lengths.append(length)
+        return np.ones((len(keys), 6), np.uint64)
+
+    model = language_model.LanguageModel("", 3, None, 0, ((0.0, 0.5, 1.0, 1.5),) * 3, (1,) * 6)
+    sequence = np.array([0, 0, 5, 6, 1], np.uint64)  # two begin marks, two words, an end mark
+    chance, _ = language_model._probabilities(model, find, sequence, np.array([2, 3, 4]))
+    assert len(chance) == 3 and lengths == [1, 2, 3]
