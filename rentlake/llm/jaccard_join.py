@@ -15,7 +15,9 @@ n - ceil(t n) + 1, its prefix.  The join runs in these steps:
    out dissimilar pairs without the texts.
 4. What remains is verified on the texts, nearest candidates first.  Members
    already linked are not compared again, so a group of n near copies costs
-   about n verifications instead of n squared.  Rounds repeat, each with eight
+   about n verifications instead of n squared.  The first two rounds search one
+   block of each member, so that near copies are linked before the many blocks
+   they share are searched.  Rounds over all blocks repeat, each with eight
    times as many candidates a member, until none is left unverified.
 
 Blocks of over BLOCK members are cut into chunks that meet pairwise in
@@ -43,6 +45,7 @@ from rentlake.session import stored
 CELL_BITS, CELL_ROWS = 21, 64
 BLOCK = 2048
 PAIRS = 500_000  # candidate pairs a task holds at once
+FIRST_CANDIDATES = 8  # of each member, in the single blocks that are searched first
 FILTER_BITS = 1 << 23
 FREQUENT = 1_000_000
 SETS = "row long, doc_id long, n int, set_high long, set_low long, prefix array<long>, bits binary"
@@ -196,11 +199,18 @@ def _near(n: np.ndarray, bits: list[bytes], component: np.ndarray, percent: int,
 
 
 def open_blocks(blocks: DataFrame) -> DataFrame:
-    """The rows of ``blocks`` (``token``, ``doc_id``, ``component``) whose block spans several components, with its ``size``."""
+    """The rows of ``blocks`` (``token``, ``doc_id``, ``component``) whose block spans several components, with its ``size``.
+
+    Similar documents share many shingles and so meet in many blocks.  Of blocks
+    with the same members, told by sums of their hashes, one is enough.
+    """
+    member = F.xxhash64("doc_id")
     sizes = blocks.groupBy("token").agg(
-        F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high")
+        F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"),
+        F.sum(F.shiftrightunsigned(member, 32)).alias("upper"), F.sum(member.bitwiseAND(F.lit(0xFFFFFFFF))).alias("lower"),
     )
-    return blocks.join(sizes.where("low != high").select("token", "size"), "token")
+    different = sizes.where("low != high").groupBy("size", "upper", "lower").agg(F.min("token").alias("token"))
+    return blocks.join(different.select("token", "size"), "token")
 
 
 def candidate_pairs(blocks: DataFrame, members: DataFrame, percent: int, most: int) -> DataFrame:
@@ -327,20 +337,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     met = distinct.select("doc_id", "row").join(blocks.select("doc_id").distinct(), "doc_id")
     members = stored(likely_rows(sets.select("row", "n", "bits"), met, "row").join(met, "row").select("doc_id", "n", "bits"), "members")
 
-    # Every member starts alone.  Labels are links to the least member, so each round adds its links to them.
-    labels, most = stored(distinct.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("component")).where("false"), "labels"), 1
-    opened = open_blocks(blocks.withColumn("component", F.col("doc_id")))
-    while True:
+    def labelled(rows: DataFrame) -> DataFrame:
+        known = rows.select("token", "doc_id").join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        return known.select("token", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+
+    def candidates(opened: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+        """The candidate pairs, and the labels once the similar ones among them are linked."""
         found = stored(candidate_pairs(opened, members, percent, most), "candidates")
         similar = stored(verified_links(found.where("b IS NOT NULL").select("a", "b").distinct(), texts, words, percent), "links")
-        if not similar.isEmpty():
-            labels = edge_components(similar.union(labels))
+        return found, labels if similar.isEmpty() else edge_components(similar.union(labels))
+
+    # Every member starts alone.  Labels are links to the least member, so each round adds its links to them.
+    labels = stored(distinct.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("component")).where("false"), "labels")
+    opened, most = stored(open_blocks(labelled(blocks)), "blocks"), 1
+    # Near copies meet in most of their blocks.  One open block a member links nearly all of them, a second one most of the rest.
+    for _ in range(2):
+        one_each = opened.groupBy("doc_id").agg(F.min("token").alias("token"))
+        _, labels = candidates(open_blocks(labelled(one_each)), FIRST_CANDIDATES)
+        opened = stored(open_blocks(labelled(opened)), "blocks")
+    while not opened.isEmpty():
+        found, labels = candidates(opened, most)
         rest = found.where("b IS NULL").select("token", F.col("a").alias("doc_id")).distinct()
-        rest = rest.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-        opened = stored(open_blocks(rest.select("token", "doc_id", F.coalesce("component", "doc_id").alias("component"))), "blocks")
-        if opened.isEmpty():
-            break
-        most *= 8
+        opened, most = stored(open_blocks(labelled(rest)), "blocks"), most * 8
 
     named = distinct.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     named = named.select(*same, F.coalesce("component", "doc_id").alias("component"))

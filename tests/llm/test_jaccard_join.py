@@ -9,6 +9,7 @@ import pytest
 
 from rentlake.llm import jaccard_join
 from rentlake.operators.graph import edge_components
+from rentlake.session import stored
 
 
 def brute_force(rows, words, percent):
@@ -62,6 +63,25 @@ def test_groups_match_all_pairs(spark, rows, monkeypatch, words, percent, block)
     assert found == brute_force(rows, words, percent)
 
 
+def test_near_copies_are_not_compared_in_every_block_they_share(spark, monkeypatch):
+    """Made-up near copies, each with one word of its own, share some 40 blocks."""
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(10_000)}" for _ in range(200)]
+    texts = [" ".join([*base[: k % 200], f"own{k}", *base[k % 200 + 1 :]]) for k in range(300)]
+    found = []
+
+    def counted(df, purpose):
+        rows = stored(df, purpose)
+        if purpose == "candidates":
+            found.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    groups = jaccard_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {row.component_id for row in groups.collect()} == {0}
+    assert sum(found) <= 20 * len(texts)
+
+
 def test_odd_rows(spark):
     text = "a b c d e f g h"
     docs = spark.createDataFrame([(7, text), (7, text), (None, text), (3, None), (3, None)], "doc_id long, text string")
