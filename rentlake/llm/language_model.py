@@ -37,7 +37,8 @@ from rentlake.session import scratch_path
 SLICE_BYTES = 8_000_000  # text per slice of the model
 FLUSH_NGRAMS = 2_000_000  # n-grams a task counts before it hands them on
 WORD_BYTES, COUNT_BYTES = 5, 6  # width of word numbers and counts between tasks
-CELL_BITS = 12
+CELL_BITS, KEY_BITS = 12, np.uint64(44)  # of an n-gram's hash: for its cell in a slice, and for its place there
+SPREAD_WORDS = np.uint64(256)  # words with lower numbers are too frequent to keep their followers together
 BEGIN, END = np.uint64(0), np.uint64(1)  # words are numbered from 2
 FREQUENT_WORDS, SAMPLE_BYTES = 1 << 19, 64_000_000  # words with short numbers, and the text sampled to find them
 # What a level knows of an n-gram: its count (below the longest n-grams: the
@@ -57,6 +58,20 @@ def ngram_keys(words: list[np.ndarray], n: int) -> np.ndarray:
     return key
 
 
+def placed_keys(words: list[np.ndarray], n: int) -> np.ndarray:
+    """The hash under which an n-gram is stored; its highest bits decide the slice.
+
+    Long n-grams with the same context lie in one slice, which then tells the
+    level below about the context once.  Contexts of the most frequent words
+    only may have very many followers; these are spread.
+    """
+    keys = ngram_keys(words, n)
+    if len(words) < 3:
+        return keys
+    spread = np.logical_and.reduce([word < SPREAD_WORDS for word in words[:-1]])
+    return np.where(spread, keys, ngram_keys(words[:-1], n)) >> KEY_BITS << KEY_BITS | keys & ((np.uint64(1) << KEY_BITS) - np.uint64(1))
+
+
 @dataclass(frozen=True)
 class WordNumbers:
     """Numbers words: the most frequent ones by rank, all others by hash.
@@ -125,7 +140,7 @@ def _unpack(data: bytes, widths: list[int]) -> list[np.ndarray]:
 
 def _merged(words: list[np.ndarray], fields: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
     """Equal n-grams added up: keys in ascending order, words and fields."""
-    keys = ngram_keys(words, len(fields[0]))
+    keys = placed_keys(words, len(fields[0]))
     order = np.argsort(keys)
     keys = keys[order]
     first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
@@ -133,7 +148,7 @@ def _merged(words: list[np.ndarray], fields: list[np.ndarray]) -> tuple[np.ndarr
 
 
 def _slices(keys: np.ndarray, bits: int) -> np.ndarray:
-    return (keys >> np.uint64(44)) >> np.uint64(20 - bits)
+    return (keys >> KEY_BITS) >> np.uint64(20 - bits)
 
 
 def _messages(words: list[np.ndarray], fields: list[np.ndarray], bits: int) -> Iterator[dict]:
@@ -142,8 +157,8 @@ def _messages(words: list[np.ndarray], fields: list[np.ndarray], bits: int) -> I
     if not len(keys):
         return
     own = _slices(keys, bits)
-    if words:  # ascending first words: their differences are small
-        order = np.argsort((own << np.uint64(8 * WORD_BYTES)) | words[0])
+    if words:  # ascending first words: their differences are small; ascending second ones repeat their high bytes
+        order = np.lexsort((*words[1:2], (own << np.uint64(8 * WORD_BYTES)) | words[0]))
         own, words, fields = own[order], [word[order] for word in words], [f[order] for f in fields]
     edges = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1], [True])))
     for begin, end in zip(edges, edges[1:], strict=False):
@@ -159,7 +174,7 @@ def _write_slice(path: str, keys: np.ndarray, fields: list[np.ndarray]) -> None:
 
     A repeated task writes the same bytes, and a file appears under its name only when whole.
     """
-    low = keys & np.uint64((1 << 44) - 1)
+    low = keys & ((np.uint64(1) << KEY_BITS) - np.uint64(1))
     order = np.argsort(low)
     low, cells = low[order], np.arange((1 << CELL_BITS) + 1, dtype=np.uint64) << np.uint64(32)
     _, first, codes = np.unique(ngram_keys(fields, len(low)), return_index=True, return_inverse=True)
@@ -348,7 +363,7 @@ def _probabilities(model: LanguageModel, find: _Lookup, sequence: np.ndarray, la
     row, ends = np.cumsum(ends) - 1, np.flatnonzero(ends)
     for level in range(1, model.order + 1):
         at = ends if level < model.order else last
-        found = find(level, ngram_keys([sequence[at - k] for k in reversed(range(level))], len(at)))
+        found = find(level, placed_keys([sequence[at - k] for k in reversed(range(level))], len(at)))
         counts = found[row[last]] if level < model.order else found
         if level == 1:
             occurrences = counts[:, OCCURRENCES]

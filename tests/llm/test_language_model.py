@@ -88,3 +88,12 @@ def test_contexts_are_looked_up_with_the_ngrams():
     sequence = np.array([0, 0, 5, 6, 1], np.uint64)  # two begin marks, two words, an end mark
     chance, _ = language_model._probabilities(model, find, sequence, np.array([2, 3, 4]))
     assert len(chance) == 3 and lengths == [1, 2, 3]
+
+
+def test_followers_of_a_context_share_a_slice_unless_it_is_very_frequent():
+    followers = np.arange(2, 502, dtype=np.uint64)
+    slices = [
+        len(set(language_model._slices(language_model.placed_keys([np.full(500, w, np.uint64), np.full(500, 9, np.uint64), followers], 500), 7)))
+        for w in (5000, 5)
+    ]
+    assert slices[0] == 1 and slices[1] > 100
