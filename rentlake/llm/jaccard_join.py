@@ -17,7 +17,7 @@ n - ceil(t n) + 1, its prefix.  The join runs in these steps:
    already linked are not compared again, so a group of n near copies costs
    about n verifications instead of n squared.  The first two rounds search one
    block of each member, so that near copies are linked before the many blocks
-   they share are searched.  Rounds over all blocks repeat, each with eight
+   they share are searched.  Rounds over all blocks repeat, each with 32
    times as many candidates a member, until none is left unverified.
 
 Blocks of over BLOCK members are cut into chunks that meet pairwise in
@@ -27,7 +27,7 @@ separate tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -169,8 +169,8 @@ def postings(leaders: DataFrame, frequencies: np.ndarray, percent: int) -> DataF
     return posted.repartition("token", "salt").sortWithinPartitions("token", "n").mapInArrow(keep, "token long, grp long")
 
 
-def _near(n: np.ndarray, bits: list[bytes], component: np.ndarray, percent: int, most: int) -> Iterator[tuple[int, np.ndarray, bool]]:
-    """For each member of a block its nearest candidates in other components, and whether it has more."""
+def _near(n: np.ndarray, bits: list[bytes], component: np.ndarray, percent: int, most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, bool]]:
+    """For each member of a block its nearest candidates in other components, how far apart they are, and whether it has more."""
     order = np.argsort(n, kind="stable")
     n, component, bits = n[order].astype(np.int64), component[order], [bits[k] for k in order]
     widths = np.array([len(b) for b in bits])
@@ -193,9 +193,22 @@ def _near(n: np.ndarray, bits: list[bytes], component: np.ndarray, percent: int,
             for width, part in ((widths[k] // 2, others[:split]), (widths[k], others[split:])) if len(part)
         ])
         close = apart * (100 + percent) <= (100 - percent) * (n[others] + n[k])
-        found = others[close][np.argsort(apart[close], kind="stable")]
-        if len(found):
-            yield int(order[k]), order[found[:most]], len(found) > most
+        nearest = np.argsort(apart[close], kind="stable")
+        if len(nearest):
+            yield int(order[k]), order[others[close][nearest[:most]]], apart[close][nearest[:most]], len(nearest) > most
+
+
+def _few_between(pairs: np.ndarray, apart: np.ndarray, component: np.ndarray, most: int) -> tuple[np.ndarray, bool]:
+    """The nearest ``most`` different ``pairs`` (two rows of places in ``component``) between the same two components, and whether there are more."""
+    pairs = np.sort(pairs, axis=0)
+    _, first = np.unique(pairs[0] * len(component) + pairs[1], return_index=True)
+    pairs = pairs[:, first]
+    low, high = np.sort(component[pairs], axis=0)
+    order = np.lexsort((apart[first], high, low))
+    low, high = low[order], high[order]
+    begin = np.flatnonzero(np.concatenate(([True], (low[1:] != low[:-1]) | (high[1:] != high[:-1]))))
+    rank = np.arange(len(order)) - np.repeat(begin, np.diff(np.append(begin, len(order))))
+    return pairs[:, order[rank < most]], bool(rank.max() >= most)
 
 
 def open_blocks(blocks: DataFrame) -> DataFrame:
@@ -216,9 +229,10 @@ def open_blocks(blocks: DataFrame) -> DataFrame:
 def candidate_pairs(blocks: DataFrame, members: DataFrame, percent: int, most: int) -> DataFrame:
     """Nearest unlinked candidates of each block's members.
 
-    ``blocks`` comes from ``open_blocks``.  Returns ``a``, ``b`` for a candidate
-    pair and, where a member has candidates beyond ``most``, a row with its
-    ``token`` and ``a``.
+    ``blocks`` comes from ``open_blocks``.  One link joins two components, so a
+    block names only the nearest ``most`` ** 2 pairs between the same two.
+    Returns ``a``, ``b`` for a candidate pair and a row with the ``token`` of
+    each block that has more candidates.
     """
 
     def pair_batch(pairs: list[np.ndarray]) -> pa.RecordBatch:
@@ -243,24 +257,30 @@ def candidate_pairs(blocks: DataFrame, members: DataFrame, percent: int, most: i
             doc_id, component, n = (table[name].to_numpy() for name in ("doc_id", "component", "n"))
             bits = table["bits"].slice(0, edges[-1]).to_pylist()
             pairs: list[np.ndarray] = []
+            open_tokens: list[int] = []
             held = 0
             for begin, end in zip(edges, edges[1:], strict=False):
                 if end - begin == 1:
                     continue
-                own, unfinished = doc_id[begin:end], []
-                for k, others, more in _near(n[begin:end], bits[begin:end], component[begin:end], percent, most):
-                    pairs.append(np.stack((np.minimum(own[k], own[others]), np.maximum(own[k], own[others]))))
-                    held += len(others)
-                    if more:
-                        unfinished.append(own[k])
+                own, of, unfinished = doc_id[begin:end], component[begin:end], False
+                found = _near(n[begin:end], bits[begin:end], of, percent, most)
+                while some := list(islice(found, max(1, PAIRS // most))):
+                    members, others, apart, more = zip(*some, strict=True)
+                    places = np.stack((np.repeat(members, [len(o) for o in others]), np.concatenate(others)))
+                    few, left = _few_between(places, np.concatenate(apart), of, most**2)
+                    unfinished |= left or any(more)
+                    pairs.append(np.sort(own[few], axis=0))
+                    held += few.shape[1]
                     if held >= PAIRS:
                         yield pair_batch(pairs)
                         held = 0
                 if unfinished:
-                    rest_of = [np.full(len(unfinished), token[begin]), np.array(unfinished), pa.nulls(len(unfinished), pa.int64())]
-                    yield pa.RecordBatch.from_arrays([pa.array(column) for column in rest_of], ["token", "a", "b"])
+                    open_tokens.append(token[begin])
             if pairs:
                 yield pair_batch(pairs)
+            if open_tokens:
+                none = pa.nulls(len(open_tokens), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(open_tokens, pa.int64()), none, none], ["token", "a", "b"])
 
     chunks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
@@ -270,7 +290,7 @@ def candidate_pairs(blocks: DataFrame, members: DataFrame, percent: int, most: i
     dealt = (
         blocks.withColumn("chunks", chunks).select("token", "doc_id", "component", F.explode(meets).alias("part"))
         .join(members.select("doc_id", "n", "bits"), "doc_id")
-        .repartition("token", "part").sortWithinPartitions("token", "part")
+        .repartition("token", "part").sortWithinPartitions("token", "part", "doc_id")  # so that equal blocks name equal pairs
     )
     return dealt.mapInArrow(search, "token long, a long, b long")
 
@@ -357,8 +377,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         opened = stored(open_blocks(labelled(opened)), "blocks")
     while not opened.isEmpty():
         found, labels = candidates(opened, most)
-        rest = found.where("b IS NULL").select("token", F.col("a").alias("doc_id")).distinct()
-        opened, most = stored(open_blocks(labelled(rest)), "blocks"), most * 8
+        rest = opened.join(found.where("b IS NULL").select("token").distinct(), "token", "left_semi")
+        opened, most = stored(open_blocks(labelled(rest)), "blocks"), most * 32
 
     named = distinct.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     named = named.select(*same, F.coalesce("component", "doc_id").alias("component"))

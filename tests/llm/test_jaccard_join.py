@@ -8,6 +8,7 @@ import re
 import pytest
 
 from rentlake.llm import jaccard_join
+from rentlake.operators import graph
 from rentlake.operators.graph import edge_components
 from rentlake.session import stored
 
@@ -82,6 +83,15 @@ def test_near_copies_are_not_compared_in_every_block_they_share(spark, monkeypat
     assert sum(found) <= 20 * len(texts)
 
 
+def test_two_groups_are_not_compared_member_by_member(spark):
+    """Made-up members of one block: two linked groups whose bitmaps are all alike."""
+    members = spark.range(200).selectExpr("id AS doc_id", "100 AS n", "unhex(repeat('0f', 32)) AS bits")
+    blocks = spark.range(200).selectExpr("7L AS token", "id AS doc_id", "id % 2 AS component", "200L AS size")
+    found = jaccard_join.candidate_pairs(blocks, members, 80, 1).collect()
+    assert len([row for row in found if row.b is not None]) == 1
+    assert [(row.token, row.a) for row in found if row.b is None] == [(7, None)]
+
+
 def test_odd_rows(spark):
     text = "a b c d e f g h"
     docs = spark.createDataFrame([(7, text), (7, text), (None, text), (3, None), (3, None)], "doc_id long, text string")
@@ -96,3 +106,19 @@ def test_long_chain_is_one_component(spark):
     found = edge_components(chain)
     assert found.count() == 599
     assert found.where("component != 0").count() == 0
+
+
+@pytest.mark.parametrize("joined", [500_000, 50])
+def test_components_of_names_and_numbers(spark, monkeypatch, joined):
+    monkeypatch.setattr(graph, "JOINED_EDGES", joined)
+    edges = spark.range(1, 400).where("id % 100 != 0").selectExpr("id AS a", "id - 1 AS b").repartition(4)
+    edges = edges.union(edges)
+    found = {row.id: row.component for row in edge_components(edges).collect()}
+    assert found == {k: k // 100 * 100 for k in range(400) if k % 100}
+    named = edge_components(edges.selectExpr("format_string('%04d', a) AS a", "format_string('%04d', b) AS b")).collect()
+    assert {int(row.id): int(row.component) for row in named} == found and len(named) == len(found)
+
+
+def test_small_graphs_need_no_round(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_contract", None)
+    assert edge_components(spark.range(1, 600).selectExpr("id AS a", "id - 1 AS b")).count() == 599
