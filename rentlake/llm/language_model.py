@@ -216,15 +216,17 @@ class _Slice:
         if self.codes is None:
             return found
         cell = ((keys >> np.uint64(32)) & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64)
-        wanted, low, high = keys.astype(np.uint32), self.cells[cell].astype(np.int64), self.cells[cell + 1].astype(np.int64)
-        end = high.copy()
-        while (open_ := low < high).any():  # all keys at once, halving each key's own range
-            middle = (low + high) // 2
-            less = open_ & (self.low[np.minimum(middle, len(self.low) - 1)] < wanted)
-            low, high = np.where(less, middle + 1, low), np.where(open_ & ~less, middle, high)
-        hit = np.flatnonzero(low < end)
-        hit = hit[self.low[low[hit]] == wanted[hit]]
-        found[hit] = self.rows[self.codes[low[hit]]]
+        wanted, place, end = keys.astype(np.uint32), self.cells[cell].astype(np.int32), self.cells[cell + 1].astype(np.int32)
+        step = 1 << int((end - place).max(initial=0)).bit_length() >> 1
+        while step:  # all keys at once, each in its own range: on by a step while what lies before is smaller
+            ahead = place + np.int32(step)
+            on = ahead <= end
+            on &= self.low[np.minimum(ahead, len(self.low)) - 1] < wanted
+            np.copyto(place, ahead, where=on)
+            step >>= 1
+        hit = np.flatnonzero(place < end)
+        hit = hit[self.low[place[hit]] == wanted[hit]]
+        found[hit] = self.rows[self.codes[place[hit]]]
         return found
 
 
@@ -338,10 +340,10 @@ class _Lookup:
         self._open: OrderedDict[tuple[int, int], _Slice] = OrderedDict()
 
     def __call__(self, level: int, keys: np.ndarray) -> np.ndarray:
-        distinct, place = np.unique(keys, return_inverse=True)
-        own = _slices(distinct, self._model.slice_bits).astype(np.int64)
+        """What the level knows of each of the ascending ``keys``."""
+        own = _slices(keys, self._model.slice_bits).astype(np.int64)
         edges = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1], [True]))) if len(own) else []
-        found = np.zeros((len(distinct), 6), np.uint64)
+        found = np.zeros((len(keys), 6), np.uint64)
         for begin, end in zip(edges, edges[1:], strict=False):
             name = (level, int(own[begin]))
             if name not in self._open:
@@ -349,31 +351,33 @@ class _Lookup:
                 if len(self._open) > self._keep:
                     self._open.popitem(last=False)
             self._open.move_to_end(name)
-            found[begin:end] = self._open[name].find(distinct[begin:end])
-        return found[place]
+            found[begin:end] = self._open[name].find(keys[begin:end])
+        return found
 
 
 def _probabilities(model: LanguageModel, find: _Lookup, sequence: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probability of the token at each place in ``last`` after its context, and its occurrences in training."""
     occurrences = np.zeros(len(last), np.uint64)
-    contexts = np.tile(np.array(model.empty, np.uint64), (len(last), 1))
+    contexts, context = np.array([model.empty], np.uint64), np.zeros(len(last), np.int64)
     chance = np.full(len(last), 1 / (model.vocabulary + 1))
     ends = np.zeros(len(sequence), bool)  # where n-grams end that are looked up: at a token, or as its context one place before
     ends[last] = ends[last - 1] = True
     row, ends = np.cumsum(ends) - 1, np.flatnonzero(ends)
+    stored_bits = ~(np.uint64((1 << (20 - model.slice_bits)) - 1) << KEY_BITS)  # without the others, ascending keys follow the order of the files
     for level in range(1, model.order + 1):
         at = ends if level < model.order else last
-        found = find(level, placed_keys([sequence[at - k] for k in reversed(range(level))], len(at)))
-        counts = found[row[last]] if level < model.order else found
+        keys = placed_keys([sequence[at - k] for k in reversed(range(level))], len(at)) & stored_bits
+        keys, place = np.unique(keys, return_inverse=True)
+        found = find(level, keys)  # all that follows from an n-gram alone is worked out once for its many places
+        own = place[row[last]] if level < model.order else place
         if level == 1:
-            occurrences = counts[:, OCCURRENCES]
+            occurrences = found[:, OCCURRENCES][own]
         discount = np.array(model.discounts[level - 1])
-        count, total = counts[:, COUNT].astype(float), contexts[:, SUM].astype(float)
-        kept = count - discount[np.minimum(counts[:, COUNT], np.uint64(3)).astype(np.int64)]
-        freed = contexts[:, ONES:] @ discount[1:]
-        chance = np.where(total > 0, (kept + freed * chance) / np.maximum(total, 1), chance)
+        kept = found[:, COUNT].astype(float) - discount[np.minimum(found[:, COUNT], np.uint64(3)).astype(np.int64)]
+        total, freed = contexts[:, SUM].astype(float)[context], (contexts[:, ONES:] @ discount[1:])[context]
+        chance = np.where(total > 0, (kept[own] + freed * chance) / np.maximum(total, 1), chance)
         if level < model.order:
-            contexts = found[row[last - 1]]
+            contexts, context = found, place[row[last - 1]]
     return chance, occurrences
 
 

@@ -97,3 +97,19 @@ def test_followers_of_a_context_share_a_slice_unless_it_is_very_frequent():
         for w in (5000, 5)
     ]
     assert slices[0] == 1 and slices[1] > 100
+
+
+def test_repeated_ngrams_are_looked_up_once_in_file_order():
+    asked = []
+
+    def find(length, keys):
+        asked.append(keys)
+        return np.ones((len(keys), 6), np.uint64)
+
+    model = language_model.LanguageModel("", 3, None, 5, ((0.0, 0.5, 1.0, 1.5),) * 3, (1,) * 6)
+    sequence = np.array([0, 0, *[5, 6, 7] * 100, 1], np.uint64)
+    language_model._probabilities(model, find, sequence, np.arange(2, len(sequence)))
+    assert [len(keys) for keys in asked] == [5, 6, 6]
+    for keys in asked:
+        places = language_model._slices(keys, 5) << np.uint64(44) | keys & np.uint64((1 << 44) - 1)
+        assert (places[1:] > places[:-1]).all()
